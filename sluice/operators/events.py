@@ -120,20 +120,38 @@ def duplicate_events(events: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity.
-
-    ``session_end`` is the last event time plus the gap.  Spark's session
-    window joins events whose distance equals the gap, so the window is given a
-    gap one microsecond shorter and the end is restated.  Works on batch and
-    streaming DataFrames.
+def merge_sessions(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Merge per-user activity intervals into sessions split by ``gap_minutes`` or more of inactivity.
+
+    ``intervals`` has ``user_id, first, last, events, total_amount``; an event
+    is an interval with ``first == last``, a stored session one spanning its
+    events.  Spark's session window runs with a per-row gap: the interval's
+    own length plus the inactivity gap.  Spark joins rows whose distance equals
+    the gap, so the gap is one microsecond shorter than ``gap_minutes``;
+    ``session_end`` is the last event time plus the full gap.  The merge is
+    partial in every task before the shuffle by user, so a very active user
+    ships sessions, not events.
     """
-    gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
-    return (events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-            .groupBy("user_id", F.session_window("event_time", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.sum("amount").alias("total_amount"),
-                 F.max("event_time").alias("_last"))
-            .select("user_id", F.col("s.start").alias("session_start"),
+    span = F.unix_micros("last") - F.unix_micros("first") + (gap_minutes * 60_000_000 - 1)
+    gap = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
+                          (span / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return (intervals.groupBy("user_id", F.session_window("first", gap).alias("s"))
+            .agg(F.sum("events").alias("events"),
+                 F.sum("total_amount").alias("total_amount"),
+                 F.min("first").alias("session_start"),
+                 F.max("last").alias("_last"))
+            .select("user_id", "session_start",
                     (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-                    "events", "total_amount"))
+                    F.col("events").cast("bigint").alias("events"), "total_amount"))
+
+
+def event_intervals(events: DataFrame) -> DataFrame:
+    """Each event with a user and a time as a one-point activity interval."""
+    return (events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+            .select("user_id", F.col("event_time").alias("first"), F.col("event_time").alias("last"),
+                    F.lit(1).cast("bigint").alias("events"), F.col("amount").alias("total_amount")))
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity."""
+    return merge_sessions(event_intervals(events), gap_minutes)
