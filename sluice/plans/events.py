@@ -174,3 +174,211 @@ def warehouse_facts_dedup(spark: SparkSession, tables_dir: str, root: str | None
     facts = read_table(spark, tables_dir, "warehouse_facts")
     sink_parquet(reconcile.first_loads_only(facts), f"{root}/warehouse_facts")
     return spark.read.parquet(f"{root}/warehouse_facts").select(*facts.columns)
+
+
+# Reference SQL (DuckDB) for the event jobs, over the raw tables registered as views.
+
+# Half-up mean of a decimal(10,2) column to 6 places, in exact integers.
+def _mean_half_up_6(col: str) -> str:
+    cents = f"CAST(sum({col} * 100) AS HUGEINT)"
+    n = f"count({col})"
+    return (f"CAST(CAST(CASE WHEN {cents} >= 0 THEN (2 * {cents} * 10000 + {n}) // (2 * {n}) "
+            f"ELSE -((2 * (-{cents}) * 10000 + {n}) // (2 * {n})) END AS DECIMAL(38,0)) * 0.000001 "
+            f"AS DECIMAL(14,6))")
+
+
+# Event records decoded into typed events (the rows of events_decode).
+DECODED_EVENTS_CTE = r"""
+WITH event_text AS (
+  SELECT "partition", "offset", "timestamp" AS broker_time, try(decode(value)) AS t
+  FROM event_records WHERE value IS NOT NULL
+), event_objects AS (
+  SELECT *, trim(json_extract_string(t, '$.amount'), ' ') AS a, trim(json_extract_string(t, '$.timestamp'), ' ') AS ts
+  FROM event_text WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+), ev AS (
+  SELECT "partition", "offset",
+    json_extract_string(t, '$.event_id') AS event_id,
+    json_extract_string(t, '$.user_id') AS user_id,
+    json_extract_string(t, '$.event_type') AS event_type,
+    CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(round(TRY_CAST(a AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS amount,
+    CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+         THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(ts, '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN ts ELSE ts || 'Z' END
+                                       AS TIMESTAMPTZ)) END AS event_time,
+    timezone('UTC', broker_time) AS broker_time
+  FROM event_objects
+)
+"""
+
+EVENTS_DECODE_SQL = DECODED_EVENTS_CTE + """
+SELECT "partition", "offset", event_id, user_id, event_type, amount, event_time, broker_time FROM ev
+"""
+
+EVENTS_SILVER_BY_DAY_SQL = DECODED_EVENTS_CTE + """
+SELECT "partition", "offset", event_id, user_id, event_type, amount, event_time, broker_time,
+  CAST(event_time AS DATE) AS ds FROM ev
+"""
+
+_WINDOWED = """
+, windowed AS (
+  SELECT make_timestamp((epoch_us(event_time) // 300000000) * 300000000) AS start, event_type, amount, event_time
+  FROM ev WHERE event_time IS NOT NULL
+), windows AS (
+  SELECT start, start + INTERVAL 5 MINUTE AS "end", event_type, count(*) AS event_count,
+    """ + _mean_half_up_6("amount") + """ AS avg_amount,
+    CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+  FROM windowed GROUP BY start, event_type
+)
+"""
+
+# Every 5-minute window per event type, late rows included.
+EVENT_WINDOWS_BATCH_SQL = DECODED_EVENTS_CTE + _WINDOWED + """
+SELECT start, "end", event_type, event_count, avg_amount, total_amount FROM windows
+"""
+
+# Windows closed by the watermark (largest event time minus 10 minutes) when all rows arrive in one batch.
+REALTIME_EVENT_WINDOWS_SQL = DECODED_EVENTS_CTE + _WINDOWED + """
+SELECT start, "end", event_type, event_count, avg_amount, total_amount FROM windows
+WHERE "end" <= (SELECT max(event_time) FROM ev) - INTERVAL 10 MINUTE
+"""
+
+EVENT_TYPE_DAILY_TOTALS_SQL = DECODED_EVENTS_CTE + """
+SELECT CAST(event_time AS DATE) AS day, event_type, count(*) AS events, count(DISTINCT user_id) AS users,
+  CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM ev WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+_USER_ACTIVITY = """
+, activity AS (
+  SELECT user_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+    CAST(sum(amount) FILTER (WHERE event_type = 'purchase') AS DECIMAL(20,2)) AS revenue,
+    min(event_time) AS first_seen, max(event_time) AS last_seen
+  FROM ev WHERE user_id IS NOT NULL GROUP BY user_id
+)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = DECODED_EVENTS_CTE + _USER_ACTIVITY + """
+SELECT user_id, events, purchases, revenue, first_seen, last_seen FROM activity
+"""
+
+TOP_USERS_BY_REVENUE_SQL = DECODED_EVENTS_CTE + _USER_ACTIVITY + """
+SELECT CAST(rank AS INTEGER) AS rank, user_id, revenue FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC, user_id ASC) AS rank, user_id, revenue
+  FROM activity WHERE revenue IS NOT NULL)
+WHERE rank <= 100
+"""
+
+LATE_EVENT_REPORT_SQL = DECODED_EVENTS_CTE + """
+SELECT CAST(broker_time AS DATE) AS day, event_type, count(*) AS events,
+  count(*) FILTER (WHERE epoch_us(broker_time) - epoch_us(event_time) > 600000000) AS late_events,
+  max(epoch_us(broker_time) - epoch_us(event_time)) / 1000000.0 AS max_delay_seconds
+FROM ev WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+EVENT_DUPLICATES_SQL = DECODED_EVENTS_CTE + """
+SELECT event_id, count(*) AS copies, count(DISTINCT "partition") AS partitions,
+  min("offset") AS first_offset, max("offset") AS last_offset
+FROM ev WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+"""
+
+APPROX_HEAVY_HITTER_USERS_SQL = DECODED_EVENTS_CTE + """
+SELECT user_id, CAST(count(*) AS DOUBLE) AS est_rows FROM ev WHERE user_id IS NOT NULL
+GROUP BY user_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM ev WHERE user_id IS NOT NULL)
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH per_key AS (
+  SELECT decode(key) AS key, count(*) AS records FROM event_records WHERE key IS NOT NULL GROUP BY 1
+)
+SELECT CAST(rank AS INTEGER) AS rank, key, records, records / (SELECT count(*) FROM event_records) AS share FROM (
+  SELECT row_number() OVER (ORDER BY records DESC, key ASC) AS rank, key, records FROM per_key)
+WHERE rank <= 10
+"""
+
+EVENT_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', timezone('UTC', "timestamp")) AS minute, count(*) AS records,
+  count(*) FILTER (WHERE value IS NULL) AS null_values, count(DISTINCT key) AS distinct_keys
+FROM event_records GROUP BY 1
+"""
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH r AS (SELECT * FROM event_records UNION ALL SELECT * FROM change_records)
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+  max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+  count(*) FILTER (WHERE value IS NULL) AS null_values, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+  timezone('UTC', min("timestamp")) AS first_time, timezone('UTC', max("timestamp")) AS last_time
+FROM r GROUP BY topic, "partition"
+"""
+
+CONSUMER_LAG_REPORT_SQL = """
+WITH r AS (SELECT topic, "partition", "offset" FROM event_records
+           UNION ALL SELECT topic, "partition", "offset" FROM change_records),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r GROUP BY ALL),
+c AS (SELECT group_id, topic, "partition", max(committed_offset) AS committed_offset,
+             timezone('UTC', max(committed_at)) AS last_commit FROM consumer_offsets GROUP BY ALL)
+SELECT c.group_id, c.topic, c."partition", e.end_offset, c.committed_offset,
+  e.end_offset - c.committed_offset AS lag, c.last_commit
+FROM c LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
+
+EVENTS_HEALTH_CHECK_SQL = """
+SELECT (SELECT count(*) FROM event_records) AS topic_events, (SELECT count(*) FROM warehouse_facts) AS sink_rows,
+  (SELECT count(*) FROM event_records) - (SELECT count(*) FROM warehouse_facts) AS lag
+"""
+
+RECONCILE_DAILY_COUNTS_SQL = DECODED_EVENTS_CTE + """
+, t AS (SELECT CAST(event_time AS DATE) AS day, count(*) AS n FROM ev WHERE event_time IS NOT NULL GROUP BY 1),
+f AS (SELECT ds AS day, count(*) AS n FROM warehouse_facts WHERE ds IS NOT NULL GROUP BY 1)
+SELECT coalesce(t.day, f.day) AS day, coalesce(t.n, 0) AS topic_events, coalesce(f.n, 0) AS fact_rows,
+  coalesce(t.n, 0) - coalesce(f.n, 0) AS diff
+FROM t FULL OUTER JOIN f ON t.day = f.day
+"""
+
+FACTS_MISSING_EVENTS_SQL = DECODED_EVENTS_CTE + """
+, t AS (SELECT DISTINCT event_id FROM ev WHERE event_id IS NOT NULL),
+f AS (SELECT DISTINCT event_id FROM warehouse_facts WHERE event_id IS NOT NULL)
+SELECT coalesce(t.event_id, f.event_id) AS event_id,
+  CASE WHEN f.event_id IS NULL THEN 'topic_only' ELSE 'facts_only' END AS side
+FROM t FULL OUTER JOIN f ON t.event_id = f.event_id
+WHERE t.event_id IS NULL OR f.event_id IS NULL
+"""
+
+FACTS_DUPLICATE_LOADS_SQL = """
+SELECT batch_id, count(DISTINCT loaded_at) AS loads, count(*) AS rows,
+  timezone('UTC', min(loaded_at)) AS first_loaded_at, timezone('UTC', max(loaded_at)) AS last_loaded_at
+FROM warehouse_facts GROUP BY batch_id HAVING count(DISTINCT loaded_at) >= 2
+"""
+
+WAREHOUSE_FACTS_DEDUP_SQL = """
+SELECT event_id, user_id, event_type, amount, timezone('UTC', event_time) AS event_time, ds, batch_id,
+  timezone('UTC', loaded_at) AS loaded_at
+FROM warehouse_facts w
+WHERE loaded_at = (SELECT min(loaded_at) FROM warehouse_facts x WHERE x.batch_id = w.batch_id)
+"""
+
+EVENTS_ARCHIVE_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM event_records
+"""
+
+# First copy of each event id by (partition, offset), plus every row without an id.
+EVENTS_DEDUP_SQL = DECODED_EVENTS_CTE + """
+SELECT "partition", "offset", event_id, user_id, event_type, amount, event_time, broker_time FROM ev
+WHERE event_id IS NULL
+   OR ("partition", "offset") = (SELECT min(("partition", "offset")) FROM ev e2 WHERE e2.event_id = ev.event_id)
+"""
+
+USER_SESSION_WINDOWS_SQL = DECODED_EVENTS_CTE + """
+, ordered AS (
+  SELECT user_id, event_time, amount,
+    lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+  FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+           OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+  FROM ordered
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+  count(*) AS events, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM numbered GROUP BY user_id, sid
+"""

@@ -130,3 +130,83 @@ def high_balance_customers(spark: SparkSession, tables_dir: str, threshold: floa
     use_utc(spark)
     customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_acctbal")
     return filter_threshold(customers, "c_acctbal", threshold)
+
+
+# Reference SQL (DuckDB) for the sales jobs, over the raw tables registered as views.
+
+# Landed sales lines typed as the processed zone types them (raw text kept as raw_*).
+TYPED_SALES_CTE = r"""
+WITH typed_sales AS (
+  SELECT source_file, line_no, date AS raw_date, quantity AS raw_quantity, price AS raw_price,
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS date,
+    product,
+    CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+(\.[0-9]*)?')
+         THEN TRY_CAST(regexp_extract(trim(quantity, ' '), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(round(TRY_CAST(trim(price, ' ') AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS price
+  FROM sales_landing
+), typed AS (
+  SELECT *, CAST(quantity * price AS DECIMAL(21,2)) AS total FROM typed_sales
+)
+"""
+
+SALES_PROCESSED_SQL = TYPED_SALES_CTE + """
+SELECT source_file, line_no, date, product, quantity, price, total FROM typed
+"""
+
+SALES_INVALID_ROWS_SQL = TYPED_SALES_CTE + """
+SELECT source_file, line_no, bad_fields FROM (
+  SELECT source_file, line_no,
+    [f FOR f IN [
+      CASE WHEN raw_date IS NULL OR date IS NULL THEN 'date' END,
+      CASE WHEN product IS NULL THEN 'product' END,
+      CASE WHEN raw_quantity IS NULL OR quantity IS NULL THEN 'quantity' END,
+      CASE WHEN raw_price IS NULL OR price IS NULL THEN 'price' END] IF f IS NOT NULL] AS bad_fields
+  FROM typed)
+WHERE len(bad_fields) > 0
+"""
+
+# Mean of a decimal(10,2) column rounded half up (away from zero) to 6 places, in exact integers.
+MEAN_PRICE_6 = """CAST(CAST(CASE WHEN sum(price * 100) >= 0
+      THEN (2 * CAST(sum(price * 100) AS HUGEINT) * 10000 + count(price)) // (2 * count(price))
+      ELSE -((2 * CAST(-sum(price * 100) AS HUGEINT) * 10000 + count(price)) // (2 * count(price))) END
+    AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(14,6))"""
+
+# Per (date, product): line count, quantity, revenue and the plain mean price.
+DAILY_SALES_SUMMARY_SQL = TYPED_SALES_CTE + f"""
+SELECT date, product, count(*) AS transactions,
+  CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(total) AS DECIMAL(31,2)) AS total_revenue,
+  {MEAN_PRICE_6} AS avg_price
+FROM typed GROUP BY date, product
+"""
+
+TOP_PRODUCTS_PER_DAY_SQL = TYPED_SALES_CTE + """
+, summary AS (
+  SELECT date, product, CAST(sum(total) AS DECIMAL(31,2)) AS total_revenue
+  FROM typed GROUP BY date, product
+)
+SELECT date, CAST(rank AS INTEGER) AS rank, product, total_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY total_revenue DESC, product ASC) AS rank
+  FROM summary
+  WHERE date IS NOT NULL AND product IS NOT NULL AND total_revenue IS NOT NULL)
+WHERE rank <= 5
+"""
+
+DAILY_SALES_ETL_SQL = TYPED_SALES_CTE + """
+SELECT source_file, line_no, date, product, quantity, price, total, date AS ds
+FROM typed WHERE date = DATE '2026-03-15'
+"""
+
+SALES_BACKFILL_ALL_DAYS_SQL = TYPED_SALES_CTE + """
+SELECT source_file, line_no, date, product, quantity, price, total, date AS ds
+FROM typed WHERE date IS NOT NULL
+"""
+
+DEPARTMENT_COUNTS_SQL = """
+SELECT c_mktsegment AS department, count(*) AS count FROM customer GROUP BY c_mktsegment
+"""
+
+HIGH_BALANCE_CUSTOMERS_SQL = """
+SELECT c_custkey, c_name, c_acctbal FROM customer WHERE c_acctbal >= 5000.00
+"""
