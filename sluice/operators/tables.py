@@ -15,8 +15,8 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
                 defaults: Mapping[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
     """Give rows with a null ``id_col`` sequential ids after the current maximum.
 
-    New rows are numbered in ``order_by`` order (ties in any order) and their
-    null columns in ``defaults`` are filled.  Rows that already have an id pass
+    New rows are numbered in ``order_by`` order (ties in any order); then
+    their null columns in ``defaults`` are filled.  Rows that already have an id pass
     through unchanged.
 
     Numbering runs in parallel: the new rows are range-partitioned on the
@@ -29,8 +29,6 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     existing = table.filter(F.col(id_col).isNotNull())
     new = table.filter(F.col(id_col).isNull())
-    if defaults:
-        new = new.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
     order = [*order_by, F.col("_tie").asc()]
     ranged = (new.withColumn("_tie", F.rand(17))
               .repartitionByRange(n_parts, *order)
@@ -45,6 +43,8 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
     numbered = (with_single_row(ranged.join(F.broadcast(starts), "_part"), base)
                 .withColumn(id_col, (F.col("_base") + F.col("_start") + F.col("_pos") + 1)
                             .cast(table.schema[id_col].dataType)))
+    if defaults:
+        numbered = numbered.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
     return existing.unionByName(numbered.select(*table.columns))
 
 

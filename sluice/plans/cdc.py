@@ -161,3 +161,216 @@ def reprice_products(spark: SparkSession, tables_dir: str, min_price: str = "100
     cond = F.col("price") >= F.lit(min_price).cast("decimal(10,2)")
     new_price = round_half_up(F.col("price") * F.lit(factor).cast("decimal(3,2)"), 2, 10)
     return update_where(latest.select("id", "name", "price", "updated_at"), cond, {"price": new_price})
+
+
+# Reference SQL (DuckDB) for the change-data jobs, over the raw tables registered as views.
+
+# Change records classified (reason null = accepted) and their envelopes decoded.
+DECODED_CHANGES_CTE = r"""
+WITH change_text AS (
+  SELECT topic, "partition", "offset", "timestamp" AS record_time, value, try(decode(value)) AS t0
+  FROM change_records
+), change_json AS (
+  SELECT *, CASE WHEN t0 IS NULL THEN NULL WHEN json_valid(t0) THEN t0
+                 ELSE nullif(regexp_extract(t0, '^(\s*\{.*\})[^}]*$', 1), '') END AS t
+  FROM change_text
+), classified AS (
+  SELECT *, CASE
+      WHEN value IS NULL THEN 'tombstone'
+      WHEN t0 IS NULL THEN 'invalid_utf8'
+      WHEN t IS NULL OR NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'not_json_object'
+      WHEN json_type(t, '$.payload') = 'NULL' THEN 'tombstone'
+    END AS reason
+  FROM change_json
+), envelopes AS (
+  SELECT topic, "partition", "offset", timezone('UTC', record_time) AS record_time,
+    CASE WHEN json_type(t, '$.payload') IS NOT NULL THEN json_extract(t, '$.payload') ELSE json(t) END AS env
+  FROM classified WHERE reason IS NULL
+), decoded AS (
+  SELECT topic, "partition", "offset", record_time, env,
+    json_extract_string(env, '$.op') AS op,
+    CASE json_extract_string(env, '$.op') WHEN 'c' THEN 'CREATE' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE'
+      WHEN 'r' THEN 'READ' ELSE coalesce(json_extract_string(env, '$.op'), '?') END AS operation,
+    CASE WHEN json_type(env, '$.before') = 'NULL' THEN NULL ELSE CAST(json_extract(env, '$.before') AS VARCHAR) END AS before,
+    CASE WHEN json_type(env, '$.after') = 'NULL' THEN NULL ELSE CAST(json_extract(env, '$.after') AS VARCHAR) END AS after,
+    json_extract_string(env, '$.source.table') AS "table",
+    json_extract_string(env, '$.source.db') AS database,
+    json_extract_string(env, '$.source.schema') AS schema,
+    TRY_CAST(json_extract_string(env, '$.ts_ms') AS BIGINT) AS "timestamp",
+    TRY_CAST(json_extract_string(env, '$.source.ts_ms') AS BIGINT) AS source_ts_ms
+  FROM envelopes
+)
+"""
+
+CDC_NORMALIZE_ALL_SQL = DECODED_CHANGES_CTE + """
+SELECT topic, "partition", "offset", operation, before, after, "table", database, "timestamp" FROM decoded
+"""
+
+CDC_QUARANTINE_REJECTS_SQL = DECODED_CHANGES_CTE + """
+SELECT topic, "partition", "offset", reason FROM classified WHERE reason IS NOT NULL
+"""
+
+CDC_TAKE_FIRST_SQL = DECODED_CHANGES_CTE + """
+SELECT "partition", "offset", record_time, operation, before, after, "table", database, "timestamp"
+FROM decoded WHERE topic = 'crm.public.customers'
+ORDER BY record_time, "partition", "offset" LIMIT 100
+"""
+
+CDC_FILTER_TABLES_SQL = DECODED_CHANGES_CTE + r"""
+SELECT topic, "partition", "offset", operation, database, schema, "table" FROM decoded
+WHERE schema IS NOT NULL AND "table" IS NOT NULL AND regexp_full_match(schema || '.' || "table", 'public\.products')
+"""
+
+CDC_ROUTE_TOPICS_SQL = """
+SELECT topic, CASE WHEN regexp_full_match(topic, '[^.]+\\.[^.]+\\.[^.]+') THEN split_part(topic, '.', 3) ELSE topic END
+  AS routed_topic, count(*) AS records
+FROM change_records GROUP BY topic
+"""
+
+CDC_CHANGE_COUNTS_SQL = DECODED_CHANGES_CTE + """
+SELECT database, "table", operation, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS changes
+FROM decoded GROUP BY ALL
+"""
+
+CDC_CAPTURE_LATENCY_SQL = DECODED_CHANGES_CTE + """
+SELECT database, "table", CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS changes,
+  avg("timestamp" - source_ts_ms) AS avg_delay_ms, max("timestamp" - source_ts_ms) AS max_delay_ms
+FROM decoded WHERE "timestamp" IS NOT NULL AND source_ts_ms IS NOT NULL GROUP BY ALL
+"""
+
+# Base64 two's-complement unscaled price at scale 2, and epoch-microsecond times.
+CDC_DECODE_WIRE_TYPES_SQL = DECODED_CHANGES_CTE + """
+, wire AS (
+  SELECT "partition", "offset", op, after,
+    try(from_base64(json_extract_string(after, '$.price'))) AS b
+  FROM decoded WHERE topic = 'legacy.public.products' AND after IS NOT NULL
+), unscaled AS (
+  SELECT *, CASE WHEN octet_length(b) BETWEEN 1 AND 8 THEN
+      TRY_CAST(('0x' || hex(b)) AS HUGEINT)
+      - CASE WHEN left(hex(b), 1) >= '8' THEN CAST(2 AS HUGEINT) ** (8 * octet_length(b)) ELSE 0 END END AS u
+  FROM wire
+)
+SELECT "partition", "offset", op AS operation, TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+  json_extract_string(after, '$.name') AS name,
+  TRY_CAST(CAST(u AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS price,
+  make_timestamp(TRY_CAST(json_extract_string(after, '$.updated_at') AS BIGINT)) AS updated_at
+FROM unscaled
+"""
+
+# ISO-8601 text to a UTC timestamp (no offset means UTC); the same rule as the event decoder.
+def _iso_utc(expr: str) -> str:
+    t = f"trim({expr}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}"
+            f"(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?') THEN timezone('UTC', "
+            f"TRY_CAST(CASE WHEN regexp_matches({t}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$') THEN {t} ELSE {t} || 'Z' END "
+            f"AS TIMESTAMPTZ)) END")
+
+
+def _price(expr: str) -> str:
+    t = f"trim({expr}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END")
+
+
+# c/r/u/d changes of the products topic with key and typed after image.
+PRODUCT_CHANGES_CTE = DECODED_CHANGES_CTE + f"""
+, product_changes AS (
+  SELECT "partition", "offset", record_time, op,
+    CASE WHEN op = 'd' THEN TRY_CAST(json_extract_string(before, '$.id') AS BIGINT)
+         ELSE TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) END AS k,
+    TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+    json_extract_string(after, '$.name') AS name,
+    {_price("json_extract_string(after, '$.price')")} AS price,
+    {_iso_utc("json_extract_string(after, '$.updated_at')")} AS updated_at
+  FROM decoded WHERE topic = 'shop.public.products' AND op IN ('c', 'r', 'u', 'd')
+)
+"""
+
+CDC_PRODUCTS_REPLICA_SQL = PRODUCT_CHANGES_CTE + """
+SELECT id, name, price, updated_at FROM product_changes WHERE k IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op <> 'd'
+"""
+
+CDC_REPLICA_AS_OF_SQL = PRODUCT_CHANGES_CTE + """
+SELECT id, name, price, updated_at FROM product_changes
+WHERE k IS NOT NULL AND record_time <= TIMESTAMP '2026-03-15 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op <> 'd'
+"""
+
+CDC_PRODUCTS_STREAM_SQL = DECODED_CHANGES_CTE + f"""
+SELECT "partition", "offset", TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+  json_extract_string(after, '$.name') AS name,
+  {_price("json_extract_string(after, '$.price')")} AS price,
+  {_iso_utc("json_extract_string(after, '$.updated_at')")} AS updated_at,
+  op AS operation
+FROM decoded WHERE topic = 'shop.public.products'
+"""
+
+CDC_CUSTOMERS_REPLICA_SQL = DECODED_CHANGES_CTE + f"""
+, customer_changes AS (
+  SELECT "offset", op,
+    CASE WHEN op = 'd' THEN TRY_CAST(json_extract_string(before, '$.id') AS BIGINT)
+         ELSE TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) END AS k,
+    TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+    json_extract_string(after, '$.name') AS name,
+    json_extract_string(after, '$.email') AS email,
+    {_iso_utc("json_extract_string(after, '$.created_at')")} AS created_at
+  FROM decoded WHERE topic = 'crm.public.customers' AND op IN ('c', 'r', 'u', 'd')
+)
+SELECT id, name, email, created_at FROM customer_changes WHERE k IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op <> 'd'
+"""
+
+# A version opens when an image differs from the previous record's (or follows a delete); a delete closes it.
+PRODUCT_PRICE_HISTORY_SQL = PRODUCT_CHANGES_CTE + """
+, seq AS (
+  SELECT *, lag(op) OVER w AS prev_op, lag(id) OVER w AS p_id, lag(name) OVER w AS p_name,
+    lag(price) OVER w AS p_price, lag(updated_at) OVER w AS p_updated_at
+  FROM product_changes WHERE k IS NOT NULL
+  WINDOW w AS (PARTITION BY k ORDER BY "offset")
+), marked AS (
+  SELECT *,
+    op <> 'd' AND (prev_op IS NULL OR prev_op = 'd' OR p_id IS DISTINCT FROM id OR p_name IS DISTINCT FROM name
+                   OR p_price IS DISTINCT FROM price OR p_updated_at IS DISTINCT FROM updated_at) AS opens,
+    op = 'd' AND prev_op IS NOT NULL AND prev_op <> 'd' AS closes
+  FROM seq
+)
+SELECT id, name, price, updated_at, record_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM (
+  SELECT *, lead(record_time) OVER (PARTITION BY k ORDER BY "offset") AS valid_to FROM marked WHERE opens OR closes)
+WHERE opens
+"""
+
+CAPTURE_SNAPSHOT_CHANGES_SQL = """
+WITH o AS (SELECT id, name, price, timezone('UTC', updated_at) AS updated_at FROM product_snapshots
+           WHERE snapshot_date = DATE '2026-03-30'),
+n AS (SELECT id, name, price, timezone('UTC', updated_at) AS updated_at FROM product_snapshots
+      WHERE snapshot_date = DATE '2026-03-31'),
+j AS (
+  SELECT coalesce(o.id, n.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd'
+         WHEN o.name IS DISTINCT FROM n.name OR o.price IS DISTINCT FROM n.price
+              OR o.updated_at IS DISTINCT FROM n.updated_at THEN 'u' END AS op,
+    o.name AS old_name, o.price AS old_price, o.updated_at AS old_updated_at,
+    n.name AS new_name, n.price AS new_price, n.updated_at AS new_updated_at
+  FROM o FULL OUTER JOIN n ON o.id = n.id
+)
+SELECT * FROM j WHERE op IS NOT NULL
+"""
+
+SNAPSHOT_CHURN_SUMMARY_SQL = """
+WITH o AS (SELECT * FROM product_snapshots WHERE snapshot_date = DATE '2026-03-30'),
+n AS (SELECT * FROM product_snapshots WHERE snapshot_date = DATE '2026-03-31')
+SELECT op, count(*) AS changes FROM (
+  SELECT CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd'
+         WHEN o.name IS DISTINCT FROM n.name OR o.price IS DISTINCT FROM n.price
+              OR o.updated_at IS DISTINCT FROM n.updated_at THEN 'u' END AS op
+  FROM o FULL OUTER JOIN n ON o.id = n.id)
+WHERE op IS NOT NULL GROUP BY op
+"""
+
+REPRICE_PRODUCTS_SQL = """
+SELECT id, name,
+  CASE WHEN price >= 1000.00 THEN CAST(round(price * 0.9, 2) AS DECIMAL(10,2)) ELSE price END AS price,
+  timezone('UTC', updated_at) AS updated_at
+FROM product_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM product_snapshots)
+"""

@@ -95,3 +95,52 @@ def publish_users_topic(spark: SparkSession, tables_dir: str, target=None, topic
     folder = target or f"{new_run_folder(spark, 'publish_users_topic')}/topics/{topic}"
     sink_topic(messages, folder)
     return spark.read.parquet(folder)
+
+
+# Reference SQL (DuckDB) for the users jobs, over the raw tables registered as views.
+
+USER_CONSTRAINT_VIOLATIONS_SQL = """
+WITH dup AS (SELECT id FROM app_users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1),
+u AS (SELECT a.id, a.name, a.email, timezone('UTC', a.created_at) AS created_at, d.id IS NOT NULL AS is_dup
+      FROM app_users a LEFT JOIN dup d ON a.id = d.id)
+SELECT id, name, email, created_at, 'null_key' AS rule FROM u WHERE id IS NULL
+UNION ALL SELECT id, name, email, created_at, 'duplicate_key' FROM u WHERE is_dup
+UNION ALL SELECT id, name, email, created_at, 'name_too_long' FROM u WHERE length(name) > 100
+UNION ALL SELECT id, name, email, created_at, 'email_too_long' FROM u WHERE length(email) > 100
+"""
+
+APPEND_USERS_WITH_IDS_SQL = """
+WITH base AS (SELECT coalesce(max(id), 0) AS b FROM app_users)
+SELECT id, name, email, timezone('UTC', created_at) AS created_at FROM app_users WHERE id IS NOT NULL
+UNION ALL
+SELECT (SELECT b FROM base) + row_number() OVER (
+         ORDER BY created_at ASC NULLS LAST, name ASC NULLS LAST, email ASC NULLS LAST) AS id,
+  name, email, coalesce(timezone('UTC', created_at), TIMESTAMP '2026-04-01 00:00:00') AS created_at
+FROM app_users WHERE id IS NULL
+"""
+
+USERS_DEDUP_LATEST_SQL = """
+SELECT id, name, email, timezone('UTC', created_at) AS created_at FROM app_users WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id
+  ORDER BY created_at DESC NULLS LAST, name ASC NULLS LAST, email ASC NULLS LAST) = 1
+"""
+
+EMAIL_DUPLICATE_USERS_SQL = r"""
+SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, list_sort(list(DISTINCT id)) AS ids,
+  count(*) AS rows
+FROM app_users WHERE id IS NOT NULL AND email IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT id) > 1
+"""
+
+BRONZE_INGEST_USERS_SQL = """
+SELECT id, name, email, timezone('UTC', created_at) AS created_at FROM app_users
+"""
+
+# Messages keyed by the id's text; the value is the row as JSON with microsecond UTC times.
+PUBLISH_USERS_TOPIC_SQL = """
+SELECT encode(CAST(id AS VARCHAR)) AS key,
+  encode(CAST(json_object('id', id, 'name', name, 'email', email,
+    'created_at', strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S.%fZ')) AS VARCHAR)) AS value,
+  'users' AS topic
+FROM app_users
+"""
