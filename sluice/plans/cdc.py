@@ -12,7 +12,7 @@ from sluice.operators import cdc, replica
 from sluice.operators.tables import update_where
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import sink_parquet
-from sluice.sources.files import read_table
+from sluice.sources.files import read_table, spread
 
 PRODUCTS_TOPIC = "shop.public.products"
 CUSTOMERS_TOPIC = "crm.public.customers"
@@ -21,7 +21,7 @@ LEGACY_PRODUCTS_TOPIC = "legacy.public.products"
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     df = read_table(spark, tables_dir, "change_records")
-    return df.filter(F.col("topic") == topic) if topic else df
+    return spread(df.filter(F.col("topic") == topic) if topic else df)
 
 
 def cdc_normalize_all(spark: SparkSession, tables_dir: str) -> DataFrame:

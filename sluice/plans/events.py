@@ -9,7 +9,7 @@ from sluice.functions.times import utc_date
 from sluice.operators import approx, events as ev, reconcile, topics
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import replace_partitions, sink_parquet
-from sluice.sources.files import read_table
+from sluice.sources.files import read_table, spread
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,14 +17,14 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.decode_events(_records(spark, tables_dir))
+    return ev.decode_events(spread(_records(spark, tables_dir)))
 
 
 def events_decode(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Typed event rows; undecodable records are written with their reason to a quarantine table."""
     use_utc(spark)
     root = root or new_run_folder(spark, "events_decode")
-    records = _records(spark, tables_dir)
+    records = spread(_records(spark, tables_dir))
     sink_parquet(ev.event_rejects(records), f"{root}/quarantine/events")
     return ev.decode_events(records)
 

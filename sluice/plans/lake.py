@@ -13,13 +13,17 @@ from sluice.operators.sales import invalid_sales_fields, sales_summary, top_prod
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import replace_partitions, sink_csv, sink_parquet
 from sluice.sinks.jdbc import sink_jdbc
-from sluice.sources.files import read_table
+from sluice.sources.files import read_table, spread
 
 SALES_COLUMNS = ["source_file", "line_no", "date", "product", "quantity", "price", "total"]
 
 
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "sales_landing"))
+
+
 def _typed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return type_sales(read_table(spark, tables_dir, "sales_landing")).select(*SALES_COLUMNS)
+    return type_sales(_landed(spark, tables_dir)).select(*SALES_COLUMNS)
 
 
 def sales_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def sales_invalid_rows(spark: SparkSession, tables_dir: str, root: str | None =
     """Validation report: landed lines with missing or unparseable fields, kept in a quarantine folder."""
     use_utc(spark)
     root = root or new_run_folder(spark, "sales_invalid_rows")
-    bad = invalid_sales_fields(read_table(spark, tables_dir, "sales_landing"))
+    bad = invalid_sales_fields(_landed(spark, tables_dir))
     sink_parquet(bad, f"{root}/quarantine/sales")
     return spark.read.parquet(f"{root}/quarantine/sales").select("source_file", "line_no", "bad_fields")
 
@@ -104,7 +108,7 @@ def daily_sales_etl(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15"
     """For one date: extract, type, replace that date's fact partition and record the load."""
     use_utc(spark)
     root = root or new_run_folder(spark, "daily_sales_etl")
-    load_sales_days(spark, read_table(spark, tables_dir, "sales_landing"), root, ds)
+    load_sales_days(spark, _landed(spark, tables_dir), root, ds)
     return read_facts(spark, root).filter(F.col("ds") == F.lit(dt.date.fromisoformat(ds)))
 
 
@@ -112,7 +116,7 @@ def sales_backfill_all_days(spark: SparkSession, tables_dir: str, root: str | No
     """The daily load for every sale date present, as one partition-replacing job."""
     use_utc(spark)
     root = root or new_run_folder(spark, "sales_backfill_all_days")
-    load_sales_days(spark, read_table(spark, tables_dir, "sales_landing"), root)
+    load_sales_days(spark, _landed(spark, tables_dir), root)
     return read_facts(spark, root)
 
 

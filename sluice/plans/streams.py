@@ -23,7 +23,8 @@ PRODUCTS_TOPIC = "shop.public.products"
 def _stream(spark: SparkSession, tables_dir: str, table: str, topic: str | None = None,
             max_files: int | None = None) -> DataFrame:
     return scan_topic_stream(spark, tables_dir, topic, file_glob=f"{table}.parquet",
-                             max_per_trigger=max_files)
+                             max_per_trigger=max_files,
+                             min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def realtime_event_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -11,6 +11,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that gives fewer splits than the cluster can run at once.
+
+    A table stored as a few large files (or row groups) is read by a few
+    tasks; CPU-heavy decoding after such a scan would then run on a few
+    cores.  When the scan has fewer than ``min_partitions`` (default: the
+    default parallelism) partitions it is repartitioned round-robin;
+    otherwise it is returned unchanged, so a large, well-split lake table
+    pays no extra shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Read CSV files with a header line.

@@ -49,12 +49,14 @@ def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None
 
 def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | None = None,
                       start: str = "earliest", file_glob: str | None = None,
-                      max_per_trigger: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` from the ``earliest`` or ``latest`` offset.
 
     ``max_per_trigger`` caps a micro-batch: offsets for Kafka, files for a
-    Parquet folder.  A restarted query resumes from its checkpoint, not from
-    ``start``.
+    Parquet folder.  ``min_partitions`` splits each micro-batch over at least
+    that many tasks (Kafka's ``minPartitions``; a round-robin repartition for
+    files), so decoding is not limited to one task per topic partition or
+    file.  A restarted query resumes from its checkpoint, not from ``start``.
     """
     if _is_kafka(source):
         reader = (spark.readStream.format("kafka").options(**dict(source))
@@ -63,6 +65,8 @@ def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | Non
             reader = reader.option("subscribe", topic)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
@@ -72,4 +76,6 @@ def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | Non
     if start != "earliest":
         raise ValueError("a Parquet topic folder is always read from its first file")
     df = reader.parquet(source)
-    return df.filter(F.col("topic") == topic) if topic else df
+    if topic:
+        df = df.filter(F.col("topic") == topic)
+    return df.repartition(min_partitions) if min_partitions else df
