@@ -53,3 +53,14 @@ def decimal_from_wire(b64: Column, scale: int = 2, precision: int = 10) -> Colum
     signed = F.when(negative, unsigned - span).otherwise(unsigned)
     scaled = (signed / F.pow(F.lit(10), F.lit(scale)).cast("decimal(38,0)"))
     return F.when((n >= 1) & (n <= 8), scaled.try_cast(f"decimal({precision},{scale})"))
+
+
+def cast_numeric(text: Column, type_name: str) -> Column:
+    """Type numeric text as ``int`` (integer part) or ``decimal(p,s)`` (rounded half up); bad input gives null."""
+    t = type_name.replace(" ", "").lower()
+    if t in ("int", "integer"):
+        return parse_int_part(text)
+    if t.startswith("decimal(") and t.endswith(")"):
+        precision, scale = (int(x) for x in t[len("decimal("):-1].split(","))
+        return parse_decimal(text, precision, scale)
+    return F.trim(text).try_cast(type_name)

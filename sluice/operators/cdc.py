@@ -36,6 +36,28 @@ def _classified(records: DataFrame) -> DataFrame:
                                                  has_payload & payload.isNull()))
 
 
+def cdc_split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, rejected)``: decoded change events, and the records set aside with a reason.
+
+    Together they hold every record exactly once; a bad record never stops the job.
+    """
+    return decode_changes(records), change_rejects(records)
+
+
+def cdc_parse_typed(records: DataFrame, row, keep_deleted: bool = False) -> DataFrame:
+    """Typed after-image fields of each decodable change, with the raw op code as ``operation``.
+
+    Deletes have no after image, so their fields are null; with
+    ``keep_deleted`` the fields of a delete come from its before image.
+    """
+    from sluice.operators.replica import typed_image
+    decoded = decode_changes(records)
+    image = F.col("after")
+    if keep_deleted:
+        image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    return decoded.select("partition", "offset", *typed_image(image, row), F.col("op").alias("operation"))
+
+
 def change_rejects(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with ``reason``: tombstone, invalid_utf8 or not_json_object."""
     return (_classified(records).filter(F.col("reason").isNotNull())
@@ -68,12 +90,12 @@ def decode_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def normalize_changes(records: DataFrame) -> DataFrame:
+def cdc_normalize(records: DataFrame) -> DataFrame:
     """One row per accepted change record: operation, images, table, database and change time."""
     return decode_changes(records).select(*NORMALIZED_COLUMNS)
 
 
-def take_first(decoded: DataFrame, n: int | None = 100) -> DataFrame:
+def cdc_take(decoded: DataFrame, n: int | None = 100) -> DataFrame:
     """The first ``n`` decoded events by record time, partition and offset; 0 or None means all.
 
     With a bound this is a top-k (each task keeps ``n`` rows), not a full sort.
@@ -82,7 +104,7 @@ def take_first(decoded: DataFrame, n: int | None = 100) -> DataFrame:
     return ordered.limit(n) if n else ordered
 
 
-def filter_tables(decoded: DataFrame, include: Sequence[str]) -> DataFrame:
+def cdc_filter_tables(decoded: DataFrame, include: Sequence[str]) -> DataFrame:
     """Changes whose ``<schema>.<table>`` fully matches one of the ``include`` patterns."""
     pattern = "|".join(f"(?:{p})" for p in include)
     name = F.concat_ws(".", "schema", "table")
@@ -94,7 +116,7 @@ def filter_tables(decoded: DataFrame, include: Sequence[str]) -> DataFrame:
 THREE_PART_TOPIC = r"^([^.]+)\.([^.]+)\.([^.]+)$"
 
 
-def route_topic(topic, regex: str = THREE_PART_TOPIC, replacement: str = "$3"):
+def cdc_route_topic(topic, regex: str = THREE_PART_TOPIC, replacement: str = "$3"):
     """Rename topics that fully match ``regex``; other names stay as they are."""
     col = F.col(topic) if isinstance(topic, str) else topic
     return F.when(col.rlike(regex), F.regexp_replace(col, regex, replacement)).otherwise(col)
@@ -103,14 +125,14 @@ def route_topic(topic, regex: str = THREE_PART_TOPIC, replacement: str = "$3"):
 def route_topics(records: DataFrame, regex: str = THREE_PART_TOPIC, replacement: str = "$3") -> DataFrame:
     """Records per topic and the routed topic name.  Counting comes first, routing runs on the small result."""
     counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
-    return counts.select("topic", route_topic("topic", regex, replacement).alias("routed_topic"), "records")
+    return counts.select("topic", cdc_route_topic("topic", regex, replacement).alias("routed_topic"), "records")
 
 
 # Row image of the legacy products table with wire-encoded price and updated_at.
 WIRE_PRODUCT_JSON = "id bigint, name string, price string, updated_at string"
 
 
-def decode_wire_types(decoded: DataFrame, scale: int = 2, precision: int = 10) -> DataFrame:
+def cdc_decode_types(decoded: DataFrame, scale: int = 2, precision: int = 10) -> DataFrame:
     """Restore a base64 two's-complement decimal ``price`` and an epoch-microsecond ``updated_at``."""
     after = F.from_json(F.col("after"), WIRE_PRODUCT_JSON)
     return (decoded.filter(F.col("after").isNotNull())

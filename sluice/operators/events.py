@@ -48,7 +48,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     )
 
 
-def window_aggregate(events: DataFrame, size: str = "5 minutes", time_col: str = "event_time",
+def window_tumbling(events: DataFrame, size: str = "5 minutes", time_col: str = "event_time",
                      key: str = "event_type") -> DataFrame:
     """Per tumbling event-time window and ``key``: count, mean and total of ``amount``.
 
@@ -64,6 +64,15 @@ def window_aggregate(events: DataFrame, size: str = "5 minutes", time_col: str =
                     "event_count", "avg_amount", "total_amount"))
 
 
+def watermark_late_data(events: DataFrame, delay: str = "10 minutes", time_col: str = "event_time") -> DataFrame:
+    """Bound streaming state by event time: rows more than ``delay`` behind the largest time seen are late.
+
+    Stateful operators after it drop late rows and emit (in append mode) each
+    window once, when the watermark passes its end.
+    """
+    return events.withWatermark(time_col, delay)
+
+
 def event_type_daily_totals(events: DataFrame) -> DataFrame:
     """Per UTC day and event type: events, distinct users and total amount."""
     return (events.filter(F.col("event_time").isNotNull())

@@ -63,3 +63,44 @@ def holdout_flag(key: str, test_percent: int = 20):
     """
     bucket = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint") % 100
     return bucket < test_percent
+
+
+def ml_holdout(df: DataFrame, key: str | None, test_fraction: float = 0.2, seed: int | None = None):
+    """``(train, test)``: a split on an md5 bucket of ``key`` (stable), or a random split without a key."""
+    if key is None:
+        return tuple(df.randomSplit([1 - test_fraction, test_fraction], seed))
+    flag = holdout_flag(key, int(round(test_fraction * 100)))
+    return df.filter(~flag), df.filter(flag)
+
+
+def ml_synthetic_data(spark, n: int = 100, features: int = 10, seed: int = 0) -> DataFrame:
+    """A regression table of ``n`` rows: hash-derived features in [0, 1) and a linear label with noise.
+
+    Rows are generated on the executors from ``spark.range``, so ``n`` can be large.
+    """
+    df = spark.range(n)
+    cols = {f"x{i}": (F.abs(F.xxhash64("id", F.lit(seed), F.lit(i))) % 1_000_000) / 1_000_000.0
+            for i in range(features)}
+    df = df.withColumns(cols)
+    label = F.lit(0.0)
+    for i in range(features):
+        label = label + F.lit(float(i + 1)) * F.col(f"x{i}")
+    noise = (F.abs(F.xxhash64("id", F.lit(seed), F.lit(-1))) % 1000) / 10_000.0
+    return df.withColumn("label", label + noise)
+
+
+def ml_retrain(df: DataFrame, cols: Sequence[str], label: str, experiment: str, run_id: str, root: str,
+               trees: int = 10, depth: int = 5, seed: int = 42) -> DataFrame:
+    """Refit the forest on current data, measure it on the training rows, save it under
+    ``<root>/models/<run_id>`` and append a run record to ``<root>/runs``; returns the run record."""
+    spark = df.sparkSession
+    train = complete_rows(df, [*cols, label])
+    model = ml_train_forest(train, cols, label, trees, depth, seed)
+    model.write().overwrite().save(f"{root}/models/{run_id}")
+    metrics = ml_evaluate(ml_score(model, train, cols), label)
+    run = metrics.select(F.lit(experiment).alias("experiment"), F.lit(run_id).alias("run_id"),
+                         F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"),
+                         F.col("rows").alias("train_rows"), "rmse", "r2",
+                         F.current_timestamp().alias("run_at"))
+    run.write.mode("append").parquet(f"{root}/runs")
+    return spark.read.parquet(f"{root}/runs").filter(F.col("run_id") == run_id)

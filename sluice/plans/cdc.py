@@ -27,7 +27,7 @@ def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
 def cdc_normalize_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable change message of any table as operation, images, table, database and time."""
     use_utc(spark)
-    return cdc.normalize_changes(_records(spark, tables_dir))
+    return cdc.cdc_normalize(_records(spark, tables_dir))
 
 
 def cdc_quarantine_rejects(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def cdc_take_first(spark: SparkSession, tables_dir: str, topic: str = CUSTOMERS_
                    n: int | None = 100) -> DataFrame:
     """The first ``n`` decodable change events of one topic, as a bounded console consumer shows them."""
     use_utc(spark)
-    first = cdc.take_first(cdc.decode_changes(_records(spark, tables_dir, topic)), n)
+    first = cdc.cdc_take(cdc.decode_changes(_records(spark, tables_dir, topic)), n)
     return first.select("partition", "offset", "record_time", "operation", "before", "after",
                         "table", "database", "timestamp")
 
@@ -51,7 +51,7 @@ def cdc_filter_tables(spark: SparkSession, tables_dir: str,
                       include: tuple[str, ...] = (r"public\.products",)) -> DataFrame:
     """Change events of the listed ``schema.table`` patterns only."""
     use_utc(spark)
-    kept = cdc.filter_tables(cdc.decode_changes(_records(spark, tables_dir)), include)
+    kept = cdc.cdc_filter_tables(cdc.decode_changes(_records(spark, tables_dir)), include)
     return kept.select("topic", "partition", "offset", "operation", "database", "schema", "table")
 
 
@@ -64,7 +64,7 @@ def cdc_route_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_decode_wire_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy products changes with wire-encoded decimals and epoch-microsecond times restored."""
     use_utc(spark)
-    return cdc.decode_wire_types(cdc.decode_changes(_records(spark, tables_dir, LEGACY_PRODUCTS_TOPIC)))
+    return cdc.cdc_decode_types(cdc.decode_changes(_records(spark, tables_dir, LEGACY_PRODUCTS_TOPIC)))
 
 
 def cdc_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

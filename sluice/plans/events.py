@@ -47,7 +47,7 @@ def event_windows_batch(spark: SparkSession, tables_dir: str, size: str = "5 min
     """All events in 5-minute event-time windows per event type, none dropped for lateness."""
     use_utc(spark)
     events = _decoded(spark, tables_dir).filter(F.col("event_time").isNotNull())
-    return ev.window_aggregate(events, size)
+    return ev.window_tumbling(events, size)
 
 
 def event_type_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,16 +41,14 @@ def sales_invalid_rows(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/quarantine/sales").select("source_file", "line_no", "bad_fields")
 
 
-def lake_sales_job(spark: SparkSession, tables_dir: str, root: str | None = None,
-                   conn: dict | None = None, table: str = "sales_summary") -> DataFrame:
-    """Raw sales -> processed Parquet -> curated daily summary -> catalog table (and a database table).
+def lake_pipeline(spark: SparkSession, raw: DataFrame, root: str, conn: dict | None = None,
+                  table: str = "sales_summary") -> DataFrame:
+    """Raw sales lines -> processed Parquet -> curated daily summary -> catalog table (and a database table).
 
     Each zone is written once and read back by the next step, so the raw text
-    is parsed once however many actions follow.
+    is parsed once however many actions follow.  Returns the curated summary.
     """
-    use_utc(spark)
-    root = root or new_run_folder(spark, "lake_sales_job")
-    sink_parquet(_typed_sales(spark, tables_dir), f"{root}/processed/sales")
+    sink_parquet(type_sales(raw).select(*SALES_COLUMNS), f"{root}/processed/sales")
     processed = spark.read.parquet(f"{root}/processed/sales")
     sink_parquet(sales_summary(processed), f"{root}/curated/sales_summary")
     curated = spark.read.parquet(f"{root}/curated/sales_summary")
@@ -61,23 +59,39 @@ def lake_sales_job(spark: SparkSession, tables_dir: str, root: str | None = None
     return curated
 
 
+def lake_sales_job(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   conn: dict | None = None, table: str = "sales_summary") -> DataFrame:
+    """The lake pipeline over the landed sales lines of a table folder."""
+    use_utc(spark)
+    root = root or new_run_folder(spark, "lake_sales_job")
+    return lake_pipeline(spark, _landed(spark, tables_dir), root, conn, table)
+
+
 def top_products_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` best-selling products by revenue on each sale date."""
     use_utc(spark)
     return top_products(sales_summary(_typed_sales(spark, tables_dir)), n)
 
 
-def load_sales_days(spark: SparkSession, raw: DataFrame, root: str, ds: str | None = None) -> None:
+def daily_etl(spark: SparkSession, raw: DataFrame, root: str, ds: str | None = None,
+              transform=None, conn: dict | None = None) -> None:
     """Load typed sales into the ``ds``-partitioned fact table ``<root>/warehouse_facts``.
 
+    ``transform`` turns raw lines into typed rows with a ``date`` column
+    (default: the sales typing).  With ``conn`` the loaded rows are also
+    appended to the database table ``warehouse_facts``; unlike the lake
+    table, that append is not idempotent, so a rerun of a date there needs
+    the date's rows removed first.
+
     With ``ds`` only that date is extracted and replaced; without it every date
     present is loaded in one job.  Raw and processed copies go to
     ``raw/ds=<d>`` and ``processed/ds=<d>``; only the partitions being loaded
     are replaced, so reruns are idempotent and other dates stay untouched.
     A load record (ds, rows, loaded_at) is appended per date.
     """
+    transform = transform or (lambda df: type_sales(df).select(*SALES_COLUMNS))
     raw_day = raw.withColumn("ds", parse_date(F.col("date")))
-    typed = type_sales(raw).select(*SALES_COLUMNS).withColumn("ds", F.col("date"))
+    typed = transform(raw).withColumn("ds", F.col("date"))
     if ds:
         day = F.lit(dt.date.fromisoformat(ds))
         raw_day = raw_day.filter(F.col("ds") == day)
@@ -94,10 +108,12 @@ def load_sales_days(spark: SparkSession, raw: DataFrame, root: str, ds: str | No
     loads = (processed.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("loaded_at", F.current_timestamp()))
     loads.write.mode("append").parquet(f"{root}/loads")
+    if conn:
+        sink_jdbc(processed, conn, "warehouse_facts", mode="append")
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table as written by :func:`load_sales_days` (empty when no date was loaded)."""
+    """The fact table as written by :func:`daily_etl` (empty when no date was loaded)."""
     schema = ", ".join(["source_file string", "line_no int", "date date", "product string",
                         "quantity int", "price decimal(10,2)", "total decimal(21,2)", "ds date"])
     return spark.read.schema(schema).parquet(f"{root}/warehouse_facts").select(*SALES_COLUMNS, "ds")
@@ -108,7 +124,7 @@ def daily_sales_etl(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15"
     """For one date: extract, type, replace that date's fact partition and record the load."""
     use_utc(spark)
     root = root or new_run_folder(spark, "daily_sales_etl")
-    load_sales_days(spark, _landed(spark, tables_dir), root, ds)
+    daily_etl(spark, _landed(spark, tables_dir), root, ds)
     return read_facts(spark, root).filter(F.col("ds") == F.lit(dt.date.fromisoformat(ds)))
 
 
@@ -116,7 +132,7 @@ def sales_backfill_all_days(spark: SparkSession, tables_dir: str, root: str | No
     """The daily load for every sale date present, as one partition-replacing job."""
     use_utc(spark)
     root = root or new_run_folder(spark, "sales_backfill_all_days")
-    load_sales_days(spark, _landed(spark, tables_dir), root)
+    daily_etl(spark, _landed(spark, tables_dir), root)
     return read_facts(spark, root)
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.ml import complete_rows, holdout_flag, ml_evaluate, ml_score, ml_train_forest
+from sluice.operators.ml import (complete_rows, holdout_flag, ml_evaluate, ml_retrain, ml_score,
+                                 ml_train_forest)
 from sluice.session import checkpoint_base, use_utc
 from sluice.sources.files import read_table
 
@@ -24,32 +28,35 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, tables_dir, "house_prices"), [*FEATURES, LABEL])
 
 
+def latest_model_path(spark: SparkSession, root: str) -> str | None:
+    """The model of the most recent run recorded under ``root``, or None before the first run."""
+    try:
+        runs = spark.read.parquet(f"{root}/runs")
+    except AnalysisException:
+        return None
+    last = runs.orderBy(F.col("run_at").desc()).select("run_id").limit(1).first()
+    return f"{root}/models/{last['run_id']}" if last else None
+
+
 def house_price_retrain(spark: SparkSession, tables_dir: str, root: str | None = None,
                         trees: int = 10, depth: int = 5, seed: int = 42) -> DataFrame:
     """Refit the forest on current data, measure it on the training rows, save it and append a run record."""
     use_utc(spark)
     root = root or model_root(spark)
-    train = _training_rows(spark, tables_dir)
-    model = ml_train_forest(train, FEATURES, LABEL, trees, depth, seed)
-    model.write().overwrite().save(f"{root}/model")
-    metrics = ml_evaluate(ml_score(model, train, FEATURES), LABEL)
-    run = metrics.select(F.lit(EXPERIMENT).alias("experiment"), F.lit(trees).alias("num_trees"),
-                         F.lit(depth).alias("max_depth"), F.col("rows").alias("train_rows"),
-                         "rmse", "r2", F.current_timestamp().alias("run_at"))
-    run.write.mode("append").parquet(f"{root}/runs")
-    return spark.read.parquet(f"{root}/runs").orderBy(F.col("run_at").desc()).limit(1).drop("run_at")
+    run = ml_retrain(read_table(spark, tables_dir, "house_prices"), FEATURES, LABEL, EXPERIMENT,
+                     uuid.uuid4().hex, root, trees, depth, seed)
+    return run.select("experiment", "num_trees", "max_depth", "train_rows", "rmse", "r2")
 
 
 def house_price_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Score new houses with the saved model (trained first if none has been saved yet)."""
+    """Score new houses with the latest saved model (one is trained first if none has been saved)."""
     use_utc(spark)
     root = root or model_root(spark)
-    try:
-        model = PipelineModel.load(f"{root}/model")
-    except Exception:
+    path = latest_model_path(spark, root)
+    if path is None:
         house_price_retrain(spark, tables_dir, root)
-        model = PipelineModel.load(f"{root}/model")
-    scored = ml_score(model, read_table(spark, tables_dir, "new_houses"), FEATURES)
+        path = latest_model_path(spark, root)
+    scored = ml_score(PipelineModel.load(path), read_table(spark, tables_dir, "new_houses"), FEATURES)
     return scored.select("id", "prediction")
 
 

@@ -9,7 +9,6 @@ what the job wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.operators import replica
 from sluice.session import new_run_folder, use_utc

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.operators.common import count_rows, limit_rows
 from sluice.operators.tables import check_constraints, dedup_latest, insert_rows, shared_emails
 from sluice.session import new_run_folder, use_utc
-from sluice.sinks.files import sink_parquet, sink_snapshot
+from sluice.sinks.files import sink_snapshot
 from sluice.sinks.topics import sink_topic, to_messages
 from sluice.sources.files import read_table, scan_snapshot
 from sluice.sources.jdbc import scan_jdbc

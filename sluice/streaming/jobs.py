@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators import cdc, replica
 from sluice.operators.approx import approx_distinct
 from sluice.operators.events import (EVENT_COLUMNS, decode_events, event_intervals, merge_sessions,
-                                     window_aggregate)
-from sluice.streaming.runner import stream_sink_parquet
+                                     watermark_late_data, window_tumbling)
+from sluice.streaming.runner import stream_sink_jdbc, stream_sink_parquet
 from sluice.streaming.state import BatchVersions
 
 
@@ -29,9 +29,8 @@ def event_windows(records: DataFrame, sink: str, checkpoint: str, size: str = "5
     Rows behind the watermark (largest event time seen minus ``delay``) are
     dropped; a window is emitted when the watermark passes its end.
     """
-    events = (decode_events(records).filter(F.col("event_time").isNotNull())
-              .withWatermark("event_time", delay))
-    return stream_sink_parquet(window_aggregate(events, size), sink, checkpoint)
+    events = watermark_late_data(decode_events(records).filter(F.col("event_time").isNotNull()), delay)
+    return stream_sink_parquet(window_tumbling(events, size), sink, checkpoint)
 
 
 def distinct_users_per_window(records: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes",
@@ -56,10 +55,7 @@ def archive(records: DataFrame, sink: str, checkpoint: str):
 
 def change_table(records: DataFrame, row: Mapping[str, str], sink: str, checkpoint: str):
     """Append-only change table: typed after image and raw operation code per decodable record."""
-    decoded = cdc.decode_changes(records)
-    out = decoded.select("partition", "offset", *replica.typed_image(F.col("after"), row),
-                         F.col("op").alias("operation"))
-    return stream_sink_parquet(out, sink, checkpoint)
+    return stream_sink_parquet(cdc.cdc_parse_typed(records, row), sink, checkpoint)
 
 
 def replica_merge(records: DataFrame, row: Mapping[str, str], root: str, checkpoint: str,
@@ -196,3 +192,25 @@ def read_sessions(spark, root: str) -> DataFrame:
     versions = BatchVersions(root)
     last = versions.latest(spark)
     return spark.read.parquet(versions.path("sessions", last["batch"])).select(*SESSION_COLUMNS)
+
+
+def cdc_pipeline(records: DataFrame, row: Mapping[str, str], root: str, conn: dict | None = None,
+                 table: str | None = None, stream_id: str = "cdc"):
+    """Change topic -> typed after images with op codes -> append-only change table.
+
+    Without ``conn`` the table is Parquet at ``<root>/changes`` (exactly once
+    through the file sink's log); with ``conn`` each micro-batch is appended
+    to the database ``table`` tagged with its stream and batch id.
+    """
+    if conn:
+        return stream_sink_jdbc(cdc.cdc_parse_typed(records, row), conn, table, f"{root}/checkpoint", stream_id)
+    return change_table(records, row, f"{root}/changes", f"{root}/checkpoint")
+
+
+def realtime_pipeline(records: DataFrame, root: str, conn: dict | None = None, table: str = "event_windows",
+                      stream_id: str = "realtime"):
+    """Event topic -> closed 5-minute windows per event type -> Parquet table or database table."""
+    if conn:
+        events = watermark_late_data(decode_events(records).filter(F.col("event_time").isNotNull()))
+        return stream_sink_jdbc(window_tumbling(events), conn, table, f"{root}/checkpoint", stream_id)
+    return event_windows(records, f"{root}/windows", f"{root}/checkpoint")

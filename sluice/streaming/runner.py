@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -21,6 +22,15 @@ def run_available(writer, timeout_seconds: int | None = None) -> StreamingQuery:
     return query
 
 
+def stream_resume(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
+                  timeout_seconds: int | None = None) -> StreamingQuery:
+    """Run a stream into ``sink`` until its available input is consumed; the next run continues
+    from the progress saved in ``checkpoint`` (a new checkpoint starts over, like a new consumer group)."""
+    writer = (df.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", sink))
+    return run_available(writer, timeout_seconds)
+
+
 def stream_sink_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
                         partition_by: list[str] | None = None):
     """A Parquet file sink.  Its commit log makes each micro-batch appear exactly once,
@@ -65,8 +75,6 @@ def stream_sink_jdbc(df: DataFrame, conn: dict, table: str, checkpoint: str, str
     ``(stream_id, batch_id, <row key>)`` in the database, or a reader that
     keeps one copy per tag, removes the repeat.
     """
-    from pyspark.sql import functions as F
-
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)})
         tagged.write.format("jdbc").options(**conn).option("dbtable", table).mode("append").save()

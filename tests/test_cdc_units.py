@@ -33,7 +33,7 @@ def test_odd_messages(spark):
     }
     rows = [record(TOPIC, 0, off, v) for off, (v, _) in cases.items()]
     df = records_df(spark, rows)
-    good = {r["offset"]: r for r in cdc.normalize_changes(df).collect()}
+    good = {r["offset"]: r for r in cdc.cdc_normalize(df).collect()}
     bad = {r["offset"]: r["reason"] for r in cdc.change_rejects(df).collect()}
     assert set(good) | set(bad) == set(cases) and not set(good) & set(bad)
     for off, (_, expected) in cases.items():

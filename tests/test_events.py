@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.plans import events, streams
 from tests.oracle import assert_same, duck_rows

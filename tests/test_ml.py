@@ -16,9 +16,9 @@ def test_retrain_beats_the_mean_and_reloads_identically(spark, data_root, scratc
     assert (r["experiment"], r["num_trees"], r["max_depth"], r["train_rows"]) == (
         "house-price-prediction", 10, 5, n)
     assert r["r2"] > 0.5 and r["rmse"] < std
-    model = PipelineModel.load(f"{scratch}/model")
+    model = PipelineModel.load(ml.latest_model_path(spark, scratch))
     before = ml.house_price_scoring(spark, tables, root=scratch).collect()
-    again = ml_score(PipelineModel.load(f"{scratch}/model"),
+    again = ml_score(PipelineModel.load(ml.latest_model_path(spark, scratch)),
                      spark.read.parquet(f"{tables}/new_houses.parquet"), ml.FEATURES).select("id", "prediction")
     assert sorted(map(tuple, before)) == sorted(map(tuple, again.collect()))
     assert model is not None
