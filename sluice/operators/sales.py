@@ -69,3 +69,30 @@ def top_products(summary: DataFrame, n: int = 5) -> DataFrame:
                           & F.col("total_revenue").isNotNull())
     ranked = top_n_per_group(rows, ["date"], [F.col("total_revenue").desc(), F.col("product").asc()], n)
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "product", "total_revenue")
+
+
+def order_sales_summary(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """The daily sales summary of order lines: per ship date and part name, as :func:`sales_summary`
+    gives for lines typed as ``date`` = ship date, ``product`` = part name, ``quantity int``
+    and ``price decimal(10,2)`` = the part's retail price.
+
+    Lines are first aggregated per (ship date, part key), before the join, so the
+    join meets one row per part and day however many lines a popular part has;
+    since the price is fixed per part, revenue and mean price follow exactly from
+    the per-part partial sums.  The join strategy is left to adaptive execution,
+    which broadcasts the part side only when its measured size allows.
+    """
+    lines = (lineitem.select(F.to_date("l_shipdate").alias("date"), "l_partkey",
+                             F.col("l_quantity").cast("int").alias("quantity"))
+             .groupBy("date", "l_partkey")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q")))
+    parts = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_name").alias("product"),
+                        F.col("p_retailprice").cast("decimal(10,2)").alias("price"))
+    joined = lines.join(parts, "l_partkey")
+    priced = F.col("price").isNotNull()
+    return (joined.groupBy("date", "product")
+            .agg(F.sum("n").alias("transactions"),
+                 F.sum("q").alias("total_quantity"),
+                 F.sum(F.col("q") * F.col("price")).cast("decimal(31,2)").alias("total_revenue"),
+                 (F.sum(F.col("n") * F.col("price")) / F.sum(F.when(priced, F.col("n"))))
+                 .cast("decimal(14,6)").alias("avg_price")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_date
 from sluice.operators.common import filter_threshold, group_count
-from sluice.operators.sales import invalid_sales_fields, sales_summary, top_products, type_sales
+from sluice.operators.sales import (invalid_sales_fields, order_sales_summary, sales_summary, top_products,
+                                    type_sales)
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import replace_partitions, sink_csv, sink_parquet
 from sluice.sinks.jdbc import sink_jdbc
@@ -67,6 +68,12 @@ def lake_sales_job(spark: SparkSession, tables_dir: str, root: str | None = None
     return lake_pipeline(spark, _landed(spark, tables_dir), root, conn, table)
 
 
+def sales_summary_from_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, revenue and mean price per ship date and part name, from ``lineitem`` and ``part``."""
+    use_utc(spark)
+    return order_sales_summary(read_table(spark, tables_dir, "lineitem"), read_table(spark, tables_dir, "part"))
+
+
 def top_products_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` best-selling products by revenue on each sale date."""
     use_utc(spark)
@@ -223,6 +230,19 @@ SELECT source_file, line_no, date, product, quantity, price, total, date AS ds
 FROM typed WHERE date IS NOT NULL
 """
 
+# Order lines typed as sales (ship date, part name, whole quantity, retail price) and summarised per day and part.
+ORDER_SALES_SUMMARY_SQL = """
+WITH lines AS (
+  SELECT CAST(l_shipdate AS DATE) AS date, p_name AS product, CAST(l_quantity AS INTEGER) AS quantity,
+    CAST(p_retailprice AS DECIMAL(10,2)) AS price
+  FROM lineitem JOIN part ON l_partkey = p_partkey
+)
+SELECT date, product, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(quantity * price) AS DECIMAL(31,2)) AS total_revenue,
+  """ + MEAN_PRICE_6 + """ AS avg_price
+FROM lines GROUP BY date, product
+"""
+
 DEPARTMENT_COUNTS_SQL = """
 SELECT c_mktsegment AS department, count(*) AS count FROM customer GROUP BY c_mktsegment
 """

@@ -70,6 +70,7 @@ def test_reference_example_rows(spark):
     (lake.daily_sales_etl, lake.DAILY_SALES_ETL_SQL),
     (lake.department_counts_export, lake.DEPARTMENT_COUNTS_SQL),
     (lake.high_balance_customers, lake.HIGH_BALANCE_CUSTOMERS_SQL),
+    (lake.sales_summary_from_orders, lake.ORDER_SALES_SUMMARY_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
