@@ -45,18 +45,6 @@ def group_count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    ``one_row`` must be a global aggregate (exactly one row, a few columns),
-    so broadcasting it is safe at any input size.  The join is an equi-join on
-    a constant, so each row of ``df`` meets exactly one row.
-    """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
-
-
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered 1..n.

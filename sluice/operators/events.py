@@ -129,27 +129,25 @@ def duplicate_events(events: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def merge_sessions(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Merge per-user activity intervals into sessions split by ``gap_minutes`` or more of inactivity.
-
-    ``intervals`` has ``user_id, first, last, events, total_amount``; an event
-    is an interval with ``first == last``, a stored session one spanning its
-    events.  Spark's session window runs with a per-row gap: the interval's
-    own length plus the inactivity gap.  Spark joins rows whose distance equals
-    the gap, so the gap is one microsecond shorter than ``gap_minutes``;
-    ``session_end`` is the last event time plus the full gap.  The merge is
-    partial in every task before the shuffle by user, so a very active user
-    ships sessions, not events.
+def merge_sessions(intervals: DataFrame, gap_minutes: int = 30, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Merge activity intervals into sessions split by ``gap_minutes`` or more of inactivity, per ``keys``.
+
+    ``intervals`` has the keys and ``first, last, events, total_amount``; an
+    event is an interval with ``first == last``, a stored session one spanning
+    its events.  Spark's session window runs with a per-row gap: the
+    interval's own length plus the inactivity gap.  Spark joins rows whose
+    distance equals the gap, so the gap is one microsecond shorter than
+    ``gap_minutes``; ``session_end`` is the last event time plus the full gap.
     """
     span = F.unix_micros("last") - F.unix_micros("first") + (gap_minutes * 60_000_000 - 1)
     gap = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
                           (span / F.lit(1_000_000)).cast("decimal(18,6)"))
-    return (intervals.groupBy("user_id", F.session_window("first", gap).alias("s"))
+    return (intervals.groupBy(*keys, F.session_window("first", gap).alias("s"))
             .agg(F.sum("events").alias("events"),
                  F.sum("total_amount").alias("total_amount"),
                  F.min("first").alias("session_start"),
                  F.max("last").alias("_last"))
-            .select("user_id", "session_start",
+            .select(*keys, "session_start",
                     (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
                     F.col("events").cast("bigint").alias("events"), "total_amount"))
 
@@ -161,6 +159,21 @@ def event_intervals(events: DataFrame) -> DataFrame:
                     F.lit(1).cast("bigint").alias("events"), F.col("amount").alias("total_amount")))
 
 
+def session_intervals(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions back as activity intervals (first and last event time), to be merged further."""
+    return sessions.select("user_id", F.col("session_start").alias("first"),
+                           (F.col("session_end") - F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("last"),
+                           "events", "total_amount")
+
+
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity."""
-    return merge_sessions(event_intervals(events), gap_minutes)
+    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity.
+
+    Sessions are first built per user and UTC day, so even a user with a
+    large share of all events is spread over many tasks; the day-sessions,
+    far fewer than the events, are then merged per user across midnight.
+    """
+    day = F.floor(F.unix_micros("first") / F.lit(86_400_000_000))
+    per_day = merge_sessions(event_intervals(events).withColumn("_day", day), gap_minutes, ("user_id", "_day"))
+    whole = merge_sessions(session_intervals(per_day, gap_minutes), gap_minutes)
+    return whole.withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))

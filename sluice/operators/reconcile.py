@@ -10,11 +10,14 @@ from sluice.functions.times import utc_date
 
 def reconcile_counts(source: DataFrame, sink: DataFrame, source_name: str = "topic_events",
                      sink_name: str = "sink_rows") -> DataFrame:
-    """One row: both row counts and ``lag`` = source - sink (negative when the sink has more)."""
-    a = source.agg(F.count(F.lit(1)).alias(source_name)).withColumn("_one", F.lit(1))
-    b = sink.agg(F.count(F.lit(1)).alias(sink_name)).withColumn("_one", F.lit(1))
-    return (a.join(b, "_one").drop("_one")
-            .withColumn("lag", F.col(source_name) - F.col(sink_name)))
+    """One row: both row counts and ``lag`` = source - sink (negative when the sink has more).
+
+    Each count is a scalar subquery (partial counts per task, one merge).
+    """
+    a = source.agg(F.count(F.lit(1))).scalar()
+    b = sink.agg(F.count(F.lit(1))).scalar()
+    return (source.sparkSession.range(1)
+            .select(a.alias(source_name), b.alias(sink_name), (a - b).alias("lag")))
 
 
 def daily_counts(events: DataFrame, facts: DataFrame) -> DataFrame:

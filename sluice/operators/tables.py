@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_unicode_space
-from sluice.operators.common import with_single_row
 
 
 def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
@@ -39,9 +38,9 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
-    numbered = (with_single_row(ranged.join(F.broadcast(starts), "_part"), base)
-                .withColumn(id_col, (F.col("_base") + F.col("_start") + F.col("_pos") + 1)
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    numbered = (ranged.join(F.broadcast(starts), "_part")
+                .withColumn(id_col, (base + F.col("_start") + F.col("_pos") + 1)
                             .cast(table.schema[id_col].dataType)))
     if defaults:
         numbered = numbered.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})

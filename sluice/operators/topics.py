@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.common import with_single_row
 
 
 def partition_stats(records: DataFrame) -> DataFrame:
@@ -45,11 +44,10 @@ def hot_keys(records: DataFrame, n: int = 10) -> DataFrame:
                .groupBy(F.col("key").cast("string").alias("key"))
                .agg(F.count(F.lit(1)).alias("records")))
     top = per_key.orderBy(F.col("records").desc(), F.col("key").asc()).limit(n)
-    total = records.agg(F.count(F.lit(1)).alias("_total"))
+    total = records.agg(F.count(F.lit(1))).scalar()
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("records").desc(), F.col("key").asc())).cast("int"))
-    return (with_single_row(ranked, total)
-            .select("rank", "key", "records", (F.col("records") / F.col("_total")).alias("share")))
+    return ranked.select("rank", "key", "records", (F.col("records") / total).alias("share"))
 
 
 def throughput_per_minute(records: DataFrame) -> DataFrame:

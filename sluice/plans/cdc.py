@@ -156,8 +156,7 @@ def reprice_products(spark: SparkSession, tables_dir: str, min_price: str = "100
     """Latest product snapshot with matching prices multiplied by ``factor``, rounded half up to cents."""
     use_utc(spark)
     snaps = read_table(spark, tables_dir, "product_snapshots")
-    latest_day = snaps.agg(F.max("snapshot_date").alias("_d"))
-    latest = snaps.join(F.broadcast(latest_day), snaps["snapshot_date"] == F.col("_d"), "left_semi")
+    latest = snaps.filter(F.col("snapshot_date") == snaps.agg(F.max("snapshot_date")).scalar())
     cond = F.col("price") >= F.lit(min_price).cast("decimal(10,2)")
     new_price = round_half_up(F.col("price") * F.lit(factor).cast("decimal(3,2)"), 2, 10)
     return update_where(latest.select("id", "name", "price", "updated_at"), cond, {"price": new_price})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sluice.operators import cdc, replica
 from sluice.operators.approx import approx_distinct
 from sluice.operators.events import (EVENT_COLUMNS, decode_events, event_intervals, merge_sessions,
-                                     watermark_late_data, window_tumbling)
+                                     session_intervals, watermark_late_data, window_tumbling)
 from sluice.streaming.runner import stream_sink_jdbc, stream_sink_parquet
 from sluice.streaming.state import BatchVersions
 
@@ -172,12 +172,10 @@ def user_session_stream(records: DataFrame, root: str, checkpoint: str, gap_minu
                 intervals = intervals.filter(F.col("first") >= mark)
                 closed = stored.filter(F.col("session_end") <= mark)
                 stored = stored.filter(F.col("session_end") > mark)
-            reopened = stored.select(
-                "user_id", F.col("session_start").alias("first"),
-                (F.col("session_end") - F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("last"),
-                "events", "total_amount")
-            intervals = intervals.unionByName(reopened)
-        merged = merge_sessions(intervals, gap_minutes).select(*SESSION_COLUMNS)
+            intervals = intervals.unionByName(session_intervals(stored, gap_minutes))
+        merged = (merge_sessions(intervals, gap_minutes)
+                  .withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
+                  .select(*SESSION_COLUMNS))
         if closed is not None:
             merged = closed.select(*SESSION_COLUMNS).unionByName(merged)
         versions.write(merged, "sessions", batch_id)
