@@ -55,3 +55,32 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .filter(F.col(rank_col) <= n))
+
+
+def neighbour_by_key(df: DataFrame, key: str, order: str, value: Column, out: str,
+                     direction: str = "previous", chunk_size: int = 1_000_000) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row with the same ``key`` by ``order``.
+
+    ``value`` must never be null (use a struct), so a null ``out`` means no
+    such row.  The plain way, a window per key, puts all rows of a key in one
+    task.  Here windows run per key and chunk of ``chunk_size`` order units,
+    so no task holds more than a chunk of one key.  The row at each chunk's
+    edge takes its neighbour from a table of one row per (key, chunk): the
+    last (or first) value of each chunk, shifted to the neighbouring non-empty
+    chunk by a window over that much smaller table.
+    """
+    previous = direction == "previous"
+    df = df.withColumns({"_chunk": F.floor(F.col(order) / F.lit(chunk_size)), "_value": value})
+    by_chunk = Window.partitionBy(key, "_chunk").orderBy(order)
+    near = F.lag("_value").over(by_chunk) if previous else F.lead("_value").over(by_chunk)
+    df = df.withColumn(out, near)
+    edge = (F.max_by("_value", F.col(order)) if previous else F.min_by("_value", F.col(order)))
+    edges = df.groupBy(key, "_chunk").agg(edge.alias("_edge"))
+    by_key = Window.partitionBy(key).orderBy("_chunk")
+    shifted = F.lag("_edge").over(by_key) if previous else F.lead("_edge").over(by_key)
+    edges = edges.select(key, "_chunk", shifted.alias("_across"))
+    inner = df.filter(F.col(out).isNotNull())
+    edge_rows = (df.filter(F.col(out).isNull()).drop(out)
+                 .join(edges, [key, "_chunk"], "left")
+                 .withColumnRenamed("_across", out))
+    return inner.unionByName(edge_rows).drop("_chunk", "_value")

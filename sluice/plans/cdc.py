@@ -118,11 +118,11 @@ def cdc_replica_as_of(spark: SparkSession, tables_dir: str,
     return replica.build_replica(_changes(records, replica.PRODUCT_ROW), replica.PRODUCT_ROW)
 
 
-def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, tables_dir: str, chunk_size: int = 1_000_000) -> DataFrame:
     """Versioned history of products: one row per period a product's row stayed the same."""
     use_utc(spark)
     changes = _changes(_records(spark, tables_dir, PRODUCTS_TOPIC), replica.PRODUCT_ROW)
-    return replica.version_history(changes, replica.PRODUCT_ROW)
+    return replica.version_history(changes, replica.PRODUCT_ROW, chunk_size=chunk_size)
 
 
 SNAPSHOT_COLUMNS = ["name", "price", "updated_at"]

@@ -31,3 +31,9 @@ ORACLE_CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), sql, tables, json_cols=IMAGES)
+
+
+@pytest.mark.parametrize("chunk", [3, 50])
+def test_history_with_small_offset_chunks(spark, data_root, chunk):
+    tables = f"{data_root}/sf0.01"
+    assert_same(cdc.product_price_history(spark, tables, chunk_size=chunk), cdc.PRODUCT_PRICE_HISTORY_SQL, tables)

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.numbers import decimal_from_wire
@@ -76,15 +77,18 @@ def test_reference_example_replica(spark):
     assert sorted(r["id"] for r in replica.build_replica(changes, replica.PRODUCT_ROW).collect()) == [1, 3]
 
 
-def test_history_versions(spark):
+@pytest.mark.parametrize("chunk", [1, 2, 4, 1000])
+def test_history_versions(spark, chunk):
     rows = [_product("c", 0, 1, "A", 1.0), _product("u", 3, 1, "A", 1.0), _product("u", 6, 1, "A", 2.0),
-            _product("d", 9, 1), _product("d", 12, 1), _product("c", 15, 1, "A", 2.0)]
+            _product("d", 9, 1), _product("d", 12, 1), _product("c", 15, 1, "A", 2.0),
+            _product("u", 18, 1, "A", 2.0), _product("u", 21, 1, "B", 2.0)]
     changes = replica.change_rows(cdc.decode_changes(records_df(spark, rows)), replica.PRODUCT_ROW)
-    hist = sorted(replica.version_history(changes, replica.PRODUCT_ROW).collect(), key=lambda r: r["valid_from"])
+    hist = sorted(replica.version_history(changes, replica.PRODUCT_ROW, chunk_size=chunk).collect(),
+                  key=lambda r: r["valid_from"])
     t = lambda s: dt.datetime(2026, 3, 1, 0, 0, s)
-    assert [(r["price"], r["valid_from"], r["valid_to"], r["is_current"]) for r in hist] == [
-        (Decimal("1.00"), t(0), t(6), False), (Decimal("2.00"), t(6), t(9), False),
-        (Decimal("2.00"), t(15), None, True)]
+    assert [(r["name"], r["price"], r["valid_from"], r["valid_to"], r["is_current"]) for r in hist] == [
+        ("A", Decimal("1.00"), t(0), t(6), False), ("A", Decimal("2.00"), t(6), t(9), False),
+        ("A", Decimal("2.00"), t(15), t(21), False), ("B", Decimal("2.00"), t(21), None, True)]
 
 
 def test_capture_then_apply_gives_new(spark):
