@@ -35,12 +35,16 @@ def daily_counts(events: DataFrame, facts: DataFrame) -> DataFrame:
 
 def one_sided_ids(left: DataFrame, right: DataFrame, col: str = "event_id",
                   left_name: str = "topic_only", right_name: str = "facts_only") -> DataFrame:
-    """Distinct ids found on exactly one side, with the side's name."""
-    a = left.filter(F.col(col).isNotNull()).select(col).distinct().withColumn("_l", F.lit(True))
-    b = right.filter(F.col(col).isNotNull()).select(col).distinct().withColumn("_r", F.lit(True))
-    j = a.join(b, col, "full_outer")
-    side = F.when(F.col("_r").isNull(), F.lit(left_name)).when(F.col("_l").isNull(), F.lit(right_name))
-    return j.select(col, side.alias("side")).filter(F.col("side").isNotNull())
+    """Distinct ids found on exactly one side, with the side's name.
+
+    Both sides are tagged, unioned and grouped once by id: one shuffle, with
+    repeats of an id collapsed in each task before it.
+    """
+    a = left.filter(F.col(col).isNotNull()).select(col, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+    b = right.filter(F.col(col).isNotNull()).select(col, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    sides = a.unionByName(b).groupBy(col).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
+    side = F.when(F.col("_r") == 0, F.lit(left_name)).when(F.col("_l") == 0, F.lit(right_name))
+    return sides.select(col, side.alias("side")).filter(F.col("side").isNotNull())
 
 
 def duplicate_loads(facts: DataFrame) -> DataFrame:
