@@ -103,4 +103,9 @@ def ml_retrain(df: DataFrame, cols: Sequence[str], label: str, experiment: str,
                          F.col("rows").alias("train_rows"), "rmse", "r2",
                          F.current_timestamp().alias("run_at"))
     run.write.mode("append").parquet(f"{root}/runs")
-    return spark.read.parquet(f"{root}/runs").filter(F.col("run_id") == run_id)
+    return read_runs(spark, root).filter(F.col("run_id") == run_id)
+
+
+def read_runs(spark, root: str) -> DataFrame:
+    """The runs table under ``root``; records written by older versions with fewer columns read as nulls."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{root}/runs")

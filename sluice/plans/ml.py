@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.ml import (complete_rows, holdout_flag, ml_evaluate, ml_retrain, ml_score,
-                                 ml_train_forest)
+                                 ml_train_forest, read_runs)
 from sluice.session import checkpoint_base, use_utc
 from sluice.sources.files import read_table
 
@@ -19,9 +20,15 @@ LABEL = "price"
 EXPERIMENT = "house-price-prediction"
 
 
-def model_root(spark: SparkSession) -> str:
-    """Where the house-price model and its runs table live (shared, below the checkpoint folder)."""
-    return f"{checkpoint_base(spark)}/sluice/models/{EXPERIMENT}"
+def model_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the house-price models and runs table for the training table in ``tables_dir`` live.
+
+    The folder is shared (below the checkpoint folder) and keyed by the
+    training table's location, so scoring always loads a model trained on
+    the same table.
+    """
+    source = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_base(spark)}/sluice/models/{EXPERIMENT}/{source}"
 
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,10 +38,12 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_model_path(spark: SparkSession, root: str) -> str | None:
     """The model of the most recent run recorded under ``root``, or None before the first run."""
     try:
-        runs = spark.read.parquet(f"{root}/runs")
+        runs = read_runs(spark, root)
     except AnalysisException:
         return None
-    last = runs.orderBy(F.col("run_at").desc()).select("run_id").limit(1).first()
+    if "run_id" not in runs.columns:
+        return None
+    last = runs.filter(F.col("run_id").isNotNull()).orderBy(F.col("run_at").desc()).select("run_id").limit(1).first()
     return f"{root}/models/{last['run_id']}" if last else None
 
 
@@ -42,7 +51,7 @@ def house_price_retrain(spark: SparkSession, tables_dir: str, root: str | None =
                         trees: int = 10, depth: int = 5, seed: int = 42) -> DataFrame:
     """Refit the forest on current data, measure it on the training rows, save it and append a run record."""
     use_utc(spark)
-    root = root or model_root(spark)
+    root = root or model_root(spark, tables_dir)
     run = ml_retrain(read_table(spark, tables_dir, "house_prices"), FEATURES, LABEL, EXPERIMENT,
                      uuid.uuid4().hex, root, trees, depth, seed)
     return run.select("experiment", "num_trees", "max_depth", "train_rows", "rmse", "r2")
@@ -51,7 +60,7 @@ def house_price_retrain(spark: SparkSession, tables_dir: str, root: str | None =
 def house_price_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Score new houses with the latest saved model (one is trained first if none has been saved)."""
     use_utc(spark)
-    root = root or model_root(spark)
+    root = root or model_root(spark, tables_dir)
     path = latest_model_path(spark, root)
     if path is None:
         house_price_retrain(spark, tables_dir, root)
