@@ -2,7 +2,7 @@
 
 from sluice.functions.codes import OPERATION_NAMES, map_codes
 from sluice.functions.json import json_field, json_keys, parse_json
-from sluice.functions.numbers import (cast_numeric, decimal_from_wire, parse_decimal, parse_int_part,
+from sluice.functions.numbers import (cast_numeric, decimal_from_wire, multiply, parse_decimal, parse_int_part,
                                       round_half_up)
 from sluice.functions.text import decode_utf8, is_valid_utf8, strip_unicode_space
 from sluice.functions.times import parse_date, parse_iso_timestamp, utc_date
@@ -16,6 +16,7 @@ __all__ = [
     "json_field",
     "json_keys",
     "map_codes",
+    "multiply",
     "parse_date",
     "parse_decimal",
     "parse_int_part",

@@ -64,3 +64,8 @@ def cast_numeric(text: Column, type_name: str) -> Column:
         precision, scale = (int(x) for x in t[len("decimal("):-1].split(","))
         return parse_decimal(text, precision, scale)
     return F.trim(text).try_cast(type_name)
+
+
+def multiply(a: Column, b) -> Column:
+    """Column times column or literal (decimal precision grows as Spark's arithmetic rules say)."""
+    return a * (b if isinstance(b, Column) else F.lit(b))
