@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import events, streams
 from tests.oracle import assert_same, duck_rows
@@ -96,3 +97,31 @@ def test_sample_fraction_bounds(spark, data_root):
     k = sample.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert sample.select("topic", "partition", "offset").distinct().count() == k
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoded_and_quarantined_are_all_records(spark, data_root, folder, scratch):
+    tables = f"{data_root}/{folder}"
+    good = {(r["partition"], r["offset"]) for r in events.events_decode(spark, tables, root=scratch).collect()}
+    bad = {(r["partition"], r["offset"])
+           for r in spark.read.parquet(f"{scratch}/quarantine/events").collect()}
+    every = {(r["partition"], r["offset"])
+             for r in spark.read.parquet(f"{tables}/event_records.parquet").collect()}
+    assert not good & bad and good | bad == every
+
+
+def test_silver_rerun_of_one_day_leaves_the_others(spark, data_root, scratch):
+    from sluice.operators.events import decode_events
+    from sluice.functions.times import utc_date
+    from sluice.sinks.files import replace_partitions
+    tables = f"{data_root}/sf0.01"
+    first = events.events_silver_by_day(spark, tables, root=scratch)
+    before = sorted(map(tuple, first.collect()), key=str)
+    day = next(r[-1] for r in before if r[-1] is not None)
+    one_day = (decode_events(spark.read.parquet(f"{tables}/event_records.parquet"))
+               .withColumn("ds", utc_date(F.col("event_time")))
+               .filter(F.col("ds") == F.lit(day)))
+    assert one_day.count() > 0
+    replace_partitions(one_day, f"{scratch}/silver/events", ["ds"])
+    after = spark.read.parquet(f"{scratch}/silver/events").select(*first.columns)
+    assert sorted(map(tuple, after.collect()), key=str) == before
