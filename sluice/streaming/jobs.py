@@ -147,13 +147,15 @@ SESSION_COLUMNS = ["user_id", "session_start", "session_end", "events", "total_a
 
 def user_session_stream(records: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30,
                         delay_seconds: int = 1800):
-    """Per-user sessions (``gap_minutes`` of inactivity) kept current in a versioned session table.
+    """Per-user sessions (``gap_minutes`` of inactivity) kept by a stream.
 
     Per micro-batch: events behind the watermark (largest event time of
-    earlier batches minus ``delay_seconds``) are dropped; stored sessions that
-    can still grow (ending after the watermark) are merged with the new
-    events as intervals; sessions already closed are carried over unchanged.
-    A micro-batch holding all events gives every session.
+    earlier batches minus ``delay_seconds``) are dropped; the open sessions
+    of the last version are merged with the new events as intervals; sessions
+    that end at or before the new watermark can no longer grow and are
+    appended once to the closed-session table, the rest form the next open
+    version.  So each micro-batch touches its own events and the open
+    sessions only.  A micro-batch holding all events gives every session.
     """
     versions = BatchVersions(root)
     events = decode_events(records)
@@ -162,34 +164,39 @@ def user_session_stream(records: DataFrame, root: str, checkpoint: str, gap_minu
         spark = batch.sparkSession
         last = versions.latest(spark, batch_id)
         intervals = event_intervals(batch)
-        closed = None
         top = batch.agg(F.max("event_time").alias("m")).first()["m"]
         prev_top = last["max_event_time"] if last is not None else None
         if last is not None:
-            stored = spark.read.parquet(versions.path("sessions", last["batch"]))
             if prev_top is not None:
                 mark = F.lit(prev_top) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
                 intervals = intervals.filter(F.col("first") >= mark)
-                closed = stored.filter(F.col("session_end") <= mark)
-                stored = stored.filter(F.col("session_end") > mark)
-            intervals = intervals.unionByName(session_intervals(stored, gap_minutes))
+            still_open = spark.read.parquet(versions.path("open", last["batch"]))
+            intervals = intervals.unionByName(session_intervals(still_open, gap_minutes))
         merged = (merge_sessions(intervals, gap_minutes)
                   .withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
                   .select(*SESSION_COLUMNS))
-        if closed is not None:
-            merged = closed.select(*SESSION_COLUMNS).unionByName(merged)
-        versions.write(merged, "sessions", batch_id)
         new_top = max([t for t in (top, prev_top) if t is not None], default=None)
+        versions.write(merged, "merged", batch_id)
+        merged = spark.read.parquet(versions.path("merged", batch_id))
+        if new_top is not None:
+            closed = F.col("session_end") <= F.lit(new_top) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+        else:
+            closed = F.lit(False)
+        versions.write(merged.filter(closed), "closed", batch_id)
+        versions.write(merged.filter(~closed), "open", batch_id)
         versions.commit(spark, batch_id, {"max_event_time": new_top}, "max_event_time timestamp")
 
     return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
 
 
 def read_sessions(spark, root: str) -> DataFrame:
-    """The latest committed session table."""
+    """All sessions: those closed by committed micro-batches, and the open ones of the latest version."""
     versions = BatchVersions(root)
     last = versions.latest(spark)
-    return spark.read.parquet(versions.path("sessions", last["batch"])).select(*SESSION_COLUMNS)
+    closed = (spark.read.parquet(f"{versions.root}/closed").filter(F.col("batch") <= last["batch"])
+              .select(*SESSION_COLUMNS))
+    still_open = spark.read.parquet(versions.path("open", last["batch"])).select(*SESSION_COLUMNS)
+    return closed.unionByName(still_open)
 
 
 def cdc_pipeline(records: DataFrame, row: Mapping[str, str], root: str, conn: dict | None = None,

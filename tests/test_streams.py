@@ -124,3 +124,20 @@ def test_sessions_merge_across_batches(spark, scratch):
     got = sorted((r["user_id"], r["session_start"].minute, r["events"])
                  for r in jobs.read_sessions(spark, f"{scratch}/s").collect())
     assert got == [("u1", 0, 4), ("u2", 15, 1)]
+
+
+def test_closed_sessions_leave_the_open_state(spark, scratch):
+    src = f"{scratch}/topic"
+    write_batches(spark, src, [[_event(0, 0)], [_event(1, 10)], [_event(2, 59)]])
+    # 00:00 and 00:10 form one session; at 00:59 (plus a one-batch lag) the watermark closes it
+    write_batches(spark, f"{scratch}/later", [[record("events", 0, 3, {
+        "event_id": "late", "user_id": "u1", "event_type": "click", "amount": 1,
+        "timestamp": "2026-03-01T03:00:00Z"})]])
+    shutil.copy(f"{scratch}/later/batch-0000.parquet", f"{src}/batch-0009.parquet")
+    run_available(jobs.user_session_stream(_stream(spark, src), f"{scratch}/s", f"{scratch}/ckpt",
+                                           delay_seconds=600))
+    closed = spark.read.parquet(f"{scratch}/s/closed").select("session_start").collect()
+    assert sorted(r[0].minute for r in closed) == [0, 59]
+    sessions = sorted((r["session_start"].hour, r["session_start"].minute, r["events"])
+                      for r in jobs.read_sessions(spark, f"{scratch}/s").collect())
+    assert sessions == [(0, 0, 2), (0, 59, 1), (3, 0, 1)]
