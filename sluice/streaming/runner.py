@@ -4,18 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(writer, timeout_seconds: int | None = None) -> StreamingQuery:
+def start_with_state_partitions(writer, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
+
+    The count is fixed in the checkpoint at a query's first start (later
+    restarts keep it), and it sets how many state stores every micro-batch
+    opens.  Adaptive execution does not resize stateful streams, so the
+    count is chosen here: by default one per core of the cluster.  The
+    session setting is only changed while the query starts, which is when
+    the query takes its own copy of the configuration.
+    """
+    spark = SparkSession.getActiveSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(writer, timeout_seconds: int | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with ``availableNow`` (every input present at start, in bounded batches) and wait.
 
     The query then stops by itself; its checkpoint lets the next run continue
     where this one ended.
     """
-    query = writer.trigger(availableNow=True).start()
+    query = start_with_state_partitions(writer.trigger(availableNow=True), state_partitions)
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()
