@@ -59,31 +59,51 @@ def change_table(records: DataFrame, row: Mapping[str, str], sink: str, checkpoi
 
 
 def replica_merge(records: DataFrame, row: Mapping[str, str], root: str, checkpoint: str,
-                  key: str = "id"):
-    """Merge every micro-batch of changes into a replica state table (last offset and deleted flag per key)."""
+                  key: str = "id", compact_every: int = 10):
+    """Keep a replica current from a change stream, merge-on-read.
+
+    Each micro-batch writes a delta: per key its last change of the batch,
+    with offset and deleted flag (cost proportional to the batch).  Every
+    ``compact_every`` batches the base and the deltas since it are combined
+    into a new base.  A reader combines the base with the later deltas, the
+    highest offset per key winning, so a replayed older change never
+    overwrites a newer one or revives a deleted key.
+    """
     versions = BatchVersions(root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = replica.change_rows(cdc.decode_changes(batch), row, key)
+        versions.write(replica.merge_state(None, changes, row, key), "delta", batch_id)
         last = versions.latest(spark, batch_id)
-        state = None
-        if last is not None:
-            state = spark.read.parquet(versions.path("state", last["batch"]))
-        merged = replica.merge_state(state, changes, row, key)
-        versions.write(merged, "state", batch_id)
-        versions.commit(spark, batch_id)
+        base = last["base"] if last is not None else -1
+        if batch_id - base >= compact_every:
+            combined = replica.combine_states(_states(spark, versions, base, batch_id), row, key)
+            versions.write(combined, "base", batch_id)
+            base = batch_id
+        versions.commit(spark, batch_id, {"base": base}, "base bigint")
 
     return (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
 
 
-def read_replica(spark, root: str, row: Mapping[str, str]) -> DataFrame:
-    """Live rows of the latest committed replica state."""
+def _states(spark, versions: BatchVersions, base: int, upto: int) -> list[DataFrame]:
+    """The base version ``base`` (if any) and the deltas of batches after it, up to ``upto``."""
+    deltas = (spark.read.parquet(f"{versions.root}/delta")
+              .filter((F.col("batch") > base) & (F.col("batch") <= upto)).drop("batch"))
+    states = [deltas]
+    if base >= 0:
+        states.append(spark.read.parquet(versions.path("base", base)))
+    return states
+
+
+def read_replica(spark, root: str, row: Mapping[str, str], key: str = "id") -> DataFrame:
+    """Live rows of the replica as of the latest committed micro-batch."""
     versions = BatchVersions(root)
     last = versions.latest(spark)
     if last is None:
         return spark.createDataFrame([], ", ".join(f"{c} {replica_type(k)}" for c, k in row.items()))
-    return replica.replica_from_state(spark.read.parquet(versions.path("state", last["batch"])), row)
+    state = replica.combine_states(_states(spark, versions, last["base"], last["batch"]), row, key)
+    return replica.replica_from_state(state, row)
 
 
 def replica_type(kind: str) -> str:

@@ -2,6 +2,8 @@ import datetime as dt
 import shutil
 from decimal import Decimal
 
+import pytest
+
 from sluice.operators import cdc, replica
 from sluice.sources.topics import scan_topic_stream
 from sluice.streaming import jobs
@@ -79,7 +81,8 @@ def _changes():
     return out
 
 
-def test_incremental_replica_any_split_with_replays(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 3, 10])
+def test_incremental_replica_any_split_with_replays(spark, scratch, compact_every):
     changes = _changes()
     expected = replica.build_replica(
         replica.change_rows(cdc.decode_changes(records_df(spark, changes)), replica.PRODUCT_ROW),
@@ -93,7 +96,8 @@ def test_incremental_replica_any_split_with_replays(spark, scratch):
         src = f"{scratch}/topic{k}"
         write_batches(spark, src, batches)
         root = f"{scratch}/replica{k}"
-        run_available(jobs.replica_merge(_stream(spark, src), replica.PRODUCT_ROW, root, f"{scratch}/ckpt{k}"))
+        run_available(jobs.replica_merge(_stream(spark, src), replica.PRODUCT_ROW, root, f"{scratch}/ckpt{k}",
+                                         compact_every=compact_every))
         got = sorted(map(tuple, jobs.read_replica(spark, root, replica.PRODUCT_ROW).collect()))
         assert got == want, cuts
 
