@@ -162,7 +162,7 @@ def reprice_products(spark: SparkSession, tables_dir: str, min_price: str = "100
     return update_where(latest.select("id", "name", "price", "updated_at"), cond, {"price": new_price})
 
 
-# Reference SQL (DuckDB) for the change-data jobs, over the raw tables registered as views.
+# DuckDB SQL stating what the change-data jobs return, over the raw tables registered as views.
 
 # Change records classified (reason null = accepted) and their envelopes decoded.
 DECODED_CHANGES_CTE = r"""

@@ -176,7 +176,7 @@ def warehouse_facts_dedup(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/warehouse_facts").select(*facts.columns)
 
 
-# Reference SQL (DuckDB) for the event jobs, over the raw tables registered as views.
+# DuckDB SQL stating what the event jobs return, over the raw tables registered as views.
 
 # Half-up mean of a decimal(10,2) column to 6 places, in exact integers.
 def _mean_half_up_6(col: str) -> str:

@@ -159,7 +159,7 @@ def high_balance_customers(spark: SparkSession, tables_dir: str, threshold: floa
     return filter_threshold(customers, "c_acctbal", threshold)
 
 
-# Reference SQL (DuckDB) for the sales jobs, over the raw tables registered as views.
+# DuckDB SQL stating what the sales jobs return, over the raw tables registered as views.
 
 # Landed sales lines typed as the processed zone types them (raw text kept as raw_*).
 TYPED_SALES_CTE = r"""

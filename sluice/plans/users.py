@@ -97,7 +97,7 @@ def publish_users_topic(spark: SparkSession, tables_dir: str, target=None, topic
     return spark.read.parquet(folder)
 
 
-# Reference SQL (DuckDB) for the users jobs, over the raw tables registered as views.
+# DuckDB SQL stating what the users jobs return, over the raw tables registered as views.
 
 USER_CONSTRAINT_VIOLATIONS_SQL = """
 WITH dup AS (SELECT id FROM app_users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1),

@@ -28,7 +28,7 @@ ORACLE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), sql, tables, json_cols=IMAGES)
 

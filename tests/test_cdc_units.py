@@ -64,7 +64,7 @@ def _product(op, off, pid, name=None, price=None, key_in_before=False):
                   {"before": before, "after": after, "op": op, "ts_ms": off})
 
 
-def test_reference_example_replica(spark):
+def test_three_product_replica(spark):
     rows = [_product("r", 0, 1, "Laptop", 999.99), _product("r", 1, 2, "Mouse", 29.99),
             _product("c", 2, 3, "Keyboard", 79.99), _product("u", 3, 1, "Laptop", 899.99)]
     changes = replica.change_rows(cdc.decode_changes(records_df(spark, rows)), replica.PRODUCT_ROW)

@@ -49,7 +49,7 @@ def test_summary_mean_is_per_line(spark):
     assert b["transactions"] == 1 and b["total_quantity"] is None and b["avg_price"] is None
 
 
-def test_reference_example_rows(spark):
+def test_three_product_example(spark):
     rows = [("s", 1, "2024-01-01", "Laptop", "5", "999.99"), ("s", 2, "2024-01-01", "Mouse", "10", "29.99"),
             ("s", 3, "2024-01-02", "Keyboard", "8", "79.99")]
     out = sorted(tuple(r) for r in sales_summary(type_sales(spark.createDataFrame(rows, RAW))).collect())
@@ -72,7 +72,7 @@ def test_reference_example_rows(spark):
     (lake.high_balance_customers, lake.HIGH_BALANCE_CUSTOMERS_SQL),
     (lake.sales_summary_from_orders, lake.ORDER_SALES_SUMMARY_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), sql, tables)
 
