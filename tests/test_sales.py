@@ -7,6 +7,7 @@ from sluice.operators.sales import invalid_sales_fields, sales_summary, type_sal
 from sluice.plans import lake
 from tests.oracle import assert_same
 
+# Sales lines below are made up for the tests.
 RAW = "source_file string, line_no int, date string, product string, quantity string, price string"
 
 

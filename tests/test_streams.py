@@ -11,6 +11,7 @@ from sluice.streaming.runner import run_available
 from tests.topic_rows import record, records_df, write_batches
 
 
+# Events, products and users in this module are made up for the tests.
 def _event(off, minute, second=0, event_id=None, user="u1", amount=1.5, etype="click"):
     ts = dt.datetime(2026, 3, 1, 0, minute, second).strftime("%Y-%m-%dT%H:%M:%SZ")
     value = {"event_id": event_id or f"e{off}", "user_id": user, "event_type": etype, "amount": amount,

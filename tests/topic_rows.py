@@ -1,4 +1,4 @@
-"""Build small topic-record tables for tests."""
+"""Build small topic-record tables for tests (every record is made up by the calling test)."""
 
 from __future__ import annotations
 
