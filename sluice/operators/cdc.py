@@ -25,15 +25,15 @@ NORMALIZED_COLUMNS = ["topic", "partition", "offset", "operation", "before", "af
                       "database", "timestamp"]
 
 
-def _classified(records: DataFrame) -> DataFrame:
+def _classified(records: DataFrame, null_payload_rejects: bool = True) -> DataFrame:
     df = with_text(records)
     has_payload = F.array_contains(F.col("_keys"), "payload")
     payload = F.get_json_object(F.col("_text"), "$.payload")
     df = df.withColumns({
         "_envelope": F.when(has_payload, payload).otherwise(F.col("_text")),
     })
-    return df.withColumn("reason", reject_reason(F.col("value"), F.col("_text"), F.col("_keys"),
-                                                 has_payload & payload.isNull()))
+    null_payload = has_payload & payload.isNull() if null_payload_rejects else None
+    return df.withColumn("reason", reject_reason(F.col("value"), F.col("_text"), F.col("_keys"), null_payload))
 
 
 def cdc_split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,11 +47,13 @@ def cdc_split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cdc_parse_typed(records: DataFrame, row, keep_deleted: bool = False) -> DataFrame:
     """Typed after-image fields of each decodable change, with the raw op code as ``operation``.
 
-    Deletes have no after image, so their fields are null; with
-    ``keep_deleted`` the fields of a delete come from its before image.
+    Every non-null UTF-8 JSON object gives a row; one wrapping a null
+    ``payload`` gives nulls.  Deletes have no after image, so their fields
+    are null; with ``keep_deleted`` the fields of a delete come from its
+    before image.
     """
     from sluice.operators.replica import typed_image
-    decoded = decode_changes(records)
+    decoded = decode_changes(records, null_payload_rejects=False)
     image = F.col("after")
     if keep_deleted:
         image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
@@ -64,16 +66,17 @@ def change_rejects(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "reason"))
 
 
-def decode_changes(records: DataFrame) -> DataFrame:
+def decode_changes(records: DataFrame, null_payload_rejects: bool = True) -> DataFrame:
     """All accepted change records with every envelope field decoded.
 
     Columns: the record's ``topic, partition, offset, key`` and ``record_time``;
     ``op`` (raw code), ``operation`` (CREATE/UPDATE/DELETE/READ, other codes
     unchanged, ``?`` when missing), ``before`` and ``after`` as JSON text,
     ``table, database, schema`` from ``source``, ``timestamp`` (envelope
-    ``ts_ms``) and ``source_ts_ms``.
+    ``ts_ms``) and ``source_ts_ms``.  With ``null_payload_rejects`` off, an
+    object whose ``payload`` is JSON null is kept, with every field null.
     """
-    good = _classified(records).filter(F.col("reason").isNull())
+    good = _classified(records, null_payload_rejects).filter(F.col("reason").isNull())
     env = F.from_json(F.col("_envelope"), ENVELOPE_JSON)
     return good.select(
         "topic", "partition", "offset", "key",

@@ -303,6 +303,9 @@ SELECT "partition", "offset", TRY_CAST(json_extract_string(after, '$.id') AS BIG
   {_iso_utc("json_extract_string(after, '$.updated_at')")} AS updated_at,
   op AS operation
 FROM decoded WHERE topic = 'shop.public.products'
+UNION ALL
+SELECT "partition", "offset", NULL, NULL, NULL, NULL, NULL
+FROM classified WHERE topic = 'shop.public.products' AND value IS NOT NULL AND reason = 'tombstone'
 """
 
 CDC_CUSTOMERS_REPLICA_SQL = DECODED_CHANGES_CTE + f"""

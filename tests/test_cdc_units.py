@@ -99,3 +99,12 @@ def test_capture_then_apply_gives_new(spark):
     assert sorted((r["id"], r["op"]) for r in ev.collect()) == [(2, "u"), (3, "d"), (5, "c")]
     applied = replica.apply_changes(old, ev, "id", ["name", "price"])
     assert sorted(map(tuple, applied.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
+
+
+def test_change_table_keeps_objects_with_a_null_payload(spark):
+    rows = [record("shop.public.products", 0, 0, '{"payload":null}'), record("shop.public.products", 0, 1, None),
+            record("shop.public.products", 0, 2, {"op": "c", "after": {"id": 4, "name": "x", "price": 1}})]
+    got = sorted((r["offset"], r["id"], r["operation"]) for r in
+                 cdc.cdc_parse_typed(records_df(spark, rows), replica.PRODUCT_ROW).collect())
+    assert got == [(0, None, None), (2, 4, "c")]
+    assert sorted(r["offset"] for r in cdc.cdc_normalize(records_df(spark, rows)).collect()) == [2]
