@@ -20,6 +20,8 @@ def start_with_state_partitions(writer, state_partitions: int | None = None) ->
     the query takes its own copy of the configuration.
     """
     spark = SparkSession.getActiveSession()
+    if spark is None:
+        return writer.start()
     n = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
