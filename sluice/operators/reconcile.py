@@ -66,3 +66,15 @@ def first_loads_only(facts: DataFrame) -> DataFrame:
     """
     first = facts.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
     return facts.join(first, ["batch_id", "loaded_at"], "left_semi")
+
+
+def late_loads(facts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of event time: fact rows, rows loaded more than ``late_after_seconds`` after their
+    event time, and the largest load delay in seconds."""
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (facts.filter(F.col("event_time").isNotNull())
+            .withColumn("_delay", delay)
+            .groupBy(utc_date(F.col("event_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col("_delay") > late_after_seconds, 1)).alias("late_rows"),
+                 F.max("_delay").alias("max_delay_seconds")))

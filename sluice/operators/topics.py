@@ -61,3 +61,32 @@ def throughput_per_minute(records: DataFrame) -> DataFrame:
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Bernoulli sample: each record kept independently with probability ``fraction``."""
     return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def consumer_lag_by_hour(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group, topic, partition and UTC hour with a commit: the hour's last committed
+    offset, the partition's end offset as of the end of that hour, and the lag between them.
+
+    The end offset at a moment is an as-of lookup (the largest offset of records
+    written before it).  Records are first reduced to one row per partition and
+    hour; a running maximum over those hours, ordered per partition, then gives
+    the end offset as of every hour, and the commits join it on (topic,
+    partition, hour).  Nothing is ever joined record by record.
+    """
+    hour = F.date_trunc("hour", "timestamp")
+    per_hour = records.groupBy("topic", "partition", hour.alias("hour")).agg(F.max("offset").alias("_max"))
+    last_commit = (commits.groupBy("group_id", "topic", "partition",
+                                   F.date_trunc("hour", "committed_at").alias("hour"))
+                   .agg(F.max_by(F.struct("committed_at", "committed_offset"),
+                                 F.struct("committed_at", "committed_offset")).alias("_c"))
+                   .select("group_id", "topic", "partition", "hour",
+                           F.col("_c.committed_offset").alias("committed_offset")))
+    hours = (per_hour.select("topic", "partition", "hour", "_max")
+             .unionByName(last_commit.select("topic", "partition", "hour").distinct()
+                          .withColumn("_max", F.lit(None).cast("bigint"))))
+    upto = Window.partitionBy("topic", "partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (hours.groupBy("topic", "partition", "hour").agg(F.max("_max").alias("_max"))
+            .withColumn("end_offset", F.max("_max").over(upto) + 1).drop("_max"))
+    return (last_commit.join(ends, ["topic", "partition", "hour"], "left")
+            .select("group_id", "topic", "partition", "hour", "end_offset", "committed_offset",
+                    (F.col("end_offset") - F.col("committed_offset")).alias("lag")))

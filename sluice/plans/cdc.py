@@ -134,6 +134,13 @@ def _snapshots(spark: SparkSession, tables_dir: str, old: str, new: str):
     return pick(old), pick(new)
 
 
+def customer_history(spark: SparkSession, tables_dir: str, chunk_size: int = 1_000_000) -> DataFrame:
+    """Versioned history of customers: one row per period a customer's row stayed the same."""
+    use_utc(spark)
+    changes = _changes(_records(spark, tables_dir, CUSTOMERS_TOPIC), replica.CUSTOMER_ROW)
+    return replica.version_history(changes, replica.CUSTOMER_ROW, chunk_size=chunk_size)
+
+
 def capture_snapshot_changes(spark: SparkSession, tables_dir: str, old: str = "2026-03-30",
                              new: str = "2026-03-31") -> DataFrame:
     """Create, update and delete events between two daily snapshots of the products table."""
@@ -308,9 +315,10 @@ SELECT "partition", "offset", NULL, NULL, NULL, NULL, NULL
 FROM classified WHERE topic = 'shop.public.products' AND value IS NOT NULL AND reason = 'tombstone'
 """
 
-CDC_CUSTOMERS_REPLICA_SQL = DECODED_CHANGES_CTE + f"""
+# c/r/u/d changes of the customers topic with key and typed after image.
+CUSTOMER_CHANGES_CTE = DECODED_CHANGES_CTE + f"""
 , customer_changes AS (
-  SELECT "offset", op,
+  SELECT "partition", "offset", record_time, op,
     CASE WHEN op = 'd' THEN TRY_CAST(json_extract_string(before, '$.id') AS BIGINT)
          ELSE TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) END AS k,
     TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
@@ -319,10 +327,31 @@ CDC_CUSTOMERS_REPLICA_SQL = DECODED_CHANGES_CTE + f"""
     {_iso_utc("json_extract_string(after, '$.created_at')")} AS created_at
   FROM decoded WHERE topic = 'crm.public.customers' AND op IN ('c', 'r', 'u', 'd')
 )
+"""
+
+CDC_CUSTOMERS_REPLICA_SQL = CUSTOMER_CHANGES_CTE + """
 SELECT id, name, email, created_at FROM customer_changes WHERE k IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op <> 'd'
 """
 
+CUSTOMER_HISTORY_SQL = CUSTOMER_CHANGES_CTE + """
+, seq AS (
+  SELECT *, lag(op) OVER w AS prev_op, lag(id) OVER w AS p_id, lag(name) OVER w AS p_name,
+    lag(email) OVER w AS p_email, lag(created_at) OVER w AS p_created_at
+  FROM customer_changes WHERE k IS NOT NULL
+  WINDOW w AS (PARTITION BY k ORDER BY "offset")
+), marked AS (
+  SELECT *,
+    op <> 'd' AND (prev_op IS NULL OR prev_op = 'd' OR p_id IS DISTINCT FROM id OR p_name IS DISTINCT FROM name
+                   OR p_email IS DISTINCT FROM email OR p_created_at IS DISTINCT FROM created_at) AS opens,
+    op = 'd' AND prev_op IS NOT NULL AND prev_op <> 'd' AS closes
+  FROM seq
+)
+SELECT id, name, email, created_at, record_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM (
+  SELECT *, lead(record_time) OVER (PARTITION BY k ORDER BY "offset") AS valid_to FROM marked WHERE opens OR closes)
+WHERE opens
+"""
+
 # A version opens when an image differs from the previous record's (or follows a delete); a delete closes it.
 PRODUCT_PRICE_HISTORY_SQL = PRODUCT_CHANGES_CTE + """
 , seq AS (

@@ -140,6 +140,19 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "consumer_offsets"))
 
 
+def consumer_lag_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group, topic, partition and hour with a commit: end offset then, last commit, lag."""
+    use_utc(spark)
+    return topics.consumer_lag_by_hour(_all_records(spark, tables_dir),
+                                       read_table(spark, tables_dir, "consumer_offsets"))
+
+
+def facts_late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: fact rows, rows loaded more than an hour after their event time, largest delay."""
+    use_utc(spark)
+    return reconcile.late_loads(read_table(spark, tables_dir, "warehouse_facts"))
+
+
 def events_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records in the events topic against rows in the warehouse fact table."""
     use_utc(spark)
@@ -321,6 +334,29 @@ SELECT c.group_id, c.topic, c."partition", e.end_offset, c.committed_offset,
 FROM c LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
 """
 
+CONSUMER_LAG_OVER_TIME_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts FROM event_records
+           UNION ALL SELECT topic, "partition", "offset", timezone('UTC', "timestamp") FROM change_records),
+c AS (
+  SELECT group_id, topic, "partition", date_trunc('hour', timezone('UTC', committed_at)) AS hour, committed_offset
+  FROM consumer_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition", date_trunc('hour', timezone('UTC', committed_at))
+                             ORDER BY committed_at DESC, committed_offset DESC) = 1
+), e AS (
+  SELECT c.*, (SELECT max(r."offset") + 1 FROM r WHERE r.topic = c.topic AND r."partition" = c."partition"
+                 AND r.ts < c.hour + INTERVAL 1 HOUR) AS end_offset
+  FROM c
+)
+SELECT group_id, topic, "partition", hour, end_offset, committed_offset, end_offset - committed_offset AS lag FROM e
+"""
+
+FACTS_LATE_LOADS_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(event_time) > 3600000000) AS late_rows,
+  max(epoch_us(loaded_at) - epoch_us(event_time)) / 1000000.0 AS max_delay_seconds
+FROM warehouse_facts WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
 EVENTS_HEALTH_CHECK_SQL = """
 SELECT (SELECT count(*) FROM event_records) AS topic_events, (SELECT count(*) FROM warehouse_facts) AS sink_rows,
   (SELECT count(*) FROM event_records) - (SELECT count(*) FROM warehouse_facts) AS lag

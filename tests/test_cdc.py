@@ -18,6 +18,7 @@ ORACLE_CASES = [
     (cdc.cdc_customers_replica, cdc.CDC_CUSTOMERS_REPLICA_SQL),
     (cdc.cdc_replica_as_of, cdc.CDC_REPLICA_AS_OF_SQL),
     (cdc.product_price_history, cdc.PRODUCT_PRICE_HISTORY_SQL),
+    (cdc.customer_history, cdc.CUSTOMER_HISTORY_SQL),
     (cdc.capture_snapshot_changes, cdc.CAPTURE_SNAPSHOT_CHANGES_SQL),
     (cdc.snapshot_churn_summary, cdc.SNAPSHOT_CHURN_SUMMARY_SQL),
     (cdc.reprice_products, cdc.REPRICE_PRODUCTS_SQL),

@@ -24,6 +24,8 @@ ORACLE_CASES = [
     (events.reconcile_daily_counts, events.RECONCILE_DAILY_COUNTS_SQL),
     (events.facts_missing_events, events.FACTS_MISSING_EVENTS_SQL),
     (events.facts_duplicate_loads, events.FACTS_DUPLICATE_LOADS_SQL),
+    (events.facts_late_loads, events.FACTS_LATE_LOADS_SQL),
+    (events.consumer_lag_over_time, events.CONSUMER_LAG_OVER_TIME_SQL),
     (events.warehouse_facts_dedup, events.WAREHOUSE_FACTS_DEDUP_SQL),
     (events.user_session_windows_batch, events.USER_SESSION_WINDOWS_SQL),
     (streams.realtime_event_windows, events.REALTIME_EVENT_WINDOWS_SQL),
