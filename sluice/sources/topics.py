@@ -33,10 +33,16 @@ def _is_kafka(source: TopicSource) -> bool:
 
 
 def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None = None,
-                     file_glob: str | None = None) -> DataFrame:
-    """All retained records of ``topic`` as a bounded table."""
+                     file_glob: str | None = None, fail_on_data_loss: bool = False) -> DataFrame:
+    """All retained records of ``topic`` as a bounded table.
+
+    Offsets removed by retention or compaction are skipped unless
+    ``fail_on_data_loss``; the gaps show in the partition statistics.
+    """
     if _is_kafka(source):
-        reader = spark.read.format("kafka").options(**dict(source))
+        reader = (spark.read.format("kafka").options(**dict(source))
+                  .option("startingOffsets", "earliest").option("endingOffsets", "latest")
+                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
         if topic:
             reader = reader.option("subscribe", topic)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
@@ -49,7 +55,8 @@ def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None
 
 def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | None = None,
                       start: str = "earliest", file_glob: str | None = None,
-                      max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, min_partitions: int | None = None,
+                      fail_on_data_loss: bool = False) -> DataFrame:
     """Subscribe to ``topic`` from the ``earliest`` or ``latest`` offset.
 
     ``max_per_trigger`` caps a micro-batch: offsets for Kafka, files for a
@@ -60,7 +67,8 @@ def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | Non
     """
     if _is_kafka(source):
         reader = (spark.readStream.format("kafka").options(**dict(source))
-                  .option("startingOffsets", start))
+                  .option("startingOffsets", start)
+                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
         if topic:
             reader = reader.option("subscribe", topic)
         if max_per_trigger:
