@@ -40,9 +40,10 @@ def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None
     ``fail_on_data_loss``; the gaps show in the partition statistics.
     """
     if _is_kafka(source):
-        reader = (spark.read.format("kafka").options(**dict(source))
+        reader = (spark.read.format("kafka")
                   .option("startingOffsets", "earliest").option("endingOffsets", "latest")
-                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+                  .option("failOnDataLoss", str(fail_on_data_loss).lower())
+                  .options(**dict(source)))
         if topic:
             reader = reader.option("subscribe", topic)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
@@ -66,9 +67,10 @@ def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | Non
     file.  A restarted query resumes from its checkpoint, not from ``start``.
     """
     if _is_kafka(source):
-        reader = (spark.readStream.format("kafka").options(**dict(source))
+        reader = (spark.readStream.format("kafka")
                   .option("startingOffsets", start)
-                  .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+                  .option("failOnDataLoss", str(fail_on_data_loss).lower())
+                  .options(**dict(source)))
         if topic:
             reader = reader.option("subscribe", topic)
         if max_per_trigger:
