@@ -16,7 +16,7 @@ from sluice.plans import lake
 from sluice.sinks import sink_csv, sink_parquet, sink_snapshot, sink_topic, to_messages
 from sluice.sources import generate_rows, scan_csv, scan_parquet, scan_snapshot, scan_topic_batch
 from sluice.streaming import jobs
-from sluice.streaming.runner import run_available, stream_resume
+from sluice.streaming.runner import run_available, stream_resume, stream_sink_console
 from sluice.sources.topics import scan_topic_stream
 from tests.topic_rows import record, records_df, write_batches
 
@@ -158,3 +158,11 @@ def test_pipelines_and_resume(spark, scratch):
     stream_resume(scan_topic_stream(spark, f"{scratch}/t"), f"{scratch}/copy", f"{scratch}/copy-ckpt")
     stream_resume(scan_topic_stream(spark, f"{scratch}/t"), f"{scratch}/copy", f"{scratch}/copy-ckpt")
     assert spark.read.parquet(f"{scratch}/copy").count() == 2
+
+
+def test_console_sink_runs_each_batch(spark, scratch):
+    ev = {"event_id": "e", "user_id": "u", "event_type": "view", "amount": None, "timestamp": "2026-03-01T00:00:00Z"}
+    write_batches(spark, f"{scratch}/t", [[record("events", 0, 0, ev)]])
+    query = run_available(stream_sink_console(scan_topic_stream(spark, f"{scratch}/t").select("topic", "offset"),
+                                              f"{scratch}/ckpt"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
