@@ -60,10 +60,16 @@ def cdc_parse_typed(records: DataFrame, row, keep_deleted: bool = False) -> Data
     return decoded.select("partition", "offset", *typed_image(image, row), F.col("op").alias("operation"))
 
 
-def change_rejects(records: DataFrame) -> DataFrame:
-    """Records that cannot be decoded, with ``reason``: tombstone, invalid_utf8 or not_json_object."""
-    return (_classified(records).filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason"))
+def change_rejects(records: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Records that cannot be decoded, with ``reason``: tombstone, invalid_utf8 or not_json_object.
+
+    With ``keep_record`` the key, value bytes and record time are kept too, so
+    a quarantine table can be inspected and replayed later.
+    """
+    cols = ["topic", "partition", "offset", "reason"]
+    if keep_record:
+        cols += ["key", "value", "timestamp"]
+    return _classified(records).filter(F.col("reason").isNotNull()).select(*cols)
 
 
 def decode_changes(records: DataFrame, null_payload_rejects: bool = True) -> DataFrame:

@@ -34,8 +34,8 @@ def cdc_quarantine_rejects(spark: SparkSession, tables_dir: str, root: str | Non
     """Undecodable change messages with a reason, written to a quarantine table and read back."""
     use_utc(spark)
     root = root or new_run_folder(spark, "cdc_quarantine_rejects")
-    sink_parquet(cdc.change_rejects(_records(spark, tables_dir)), f"{root}/quarantine/changes")
-    return spark.read.parquet(f"{root}/quarantine/changes")
+    sink_parquet(cdc.change_rejects(_records(spark, tables_dir), keep_record=True), f"{root}/quarantine/changes")
+    return spark.read.parquet(f"{root}/quarantine/changes").select("topic", "partition", "offset", "reason")
 
 
 def cdc_take_first(spark: SparkSession, tables_dir: str, topic: str = CUSTOMERS_TOPIC,

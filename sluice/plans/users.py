@@ -36,15 +36,16 @@ def bronze_ingest(spark: SparkSession, source: DataFrame, root: str, schema: str
 
 
 def bronze_ingest_users(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        conn: dict | None = None) -> DataFrame:
+                        conn: dict | None = None, split: dict | None = None) -> DataFrame:
     """The users table copied into the bronze zone at ``<root>/public/app_users`` and read back.
 
-    With ``conn`` the table is read from the database over JDBC; otherwise
-    from the table folder.
+    With ``conn`` the table is read from the database over JDBC, in parallel
+    range reads when ``split`` names a column and bounds; otherwise from the
+    table folder.
     """
     use_utc(spark)
     root = root or new_run_folder(spark, "bronze")
-    source = scan_jdbc(spark, conn, "public.app_users") if conn else _users(spark, tables_dir)
+    source = scan_jdbc(spark, conn, "public.app_users", split) if conn else _users(spark, tables_dir)
     back, _ = bronze_ingest(spark, source, root, "public", "app_users")
     return back
 
