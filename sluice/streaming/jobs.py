@@ -124,6 +124,14 @@ def dedup_events(records: DataFrame, root: str, checkpoint: str, delay_seconds:
     events = decode_events(records)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # the batch is read twice (rows and their largest event time): keep it once
+        batch = batch.persist()
+        try:
+            dedup_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def dedup_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = versions.latest(spark, batch_id)
         rows = batch
@@ -181,6 +189,14 @@ def user_session_stream(records: DataFrame, root: str, checkpoint: str, gap_minu
     events = decode_events(records)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # the batch is read twice (its events and their largest event time): keep it once
+        batch = batch.persist()
+        try:
+            merge_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = versions.latest(spark, batch_id)
         intervals = event_intervals(batch)
