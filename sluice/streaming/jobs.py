@@ -1,8 +1,9 @@
 """Streaming jobs over a topic: windows, archive, change tables, replicas, deduplication, sessions.
 
 Every job takes a streaming DataFrame of topic records (see
-``sluice.sources.topics.scan_topic_stream``), a sink folder and a checkpoint
-folder, and returns a ``DataStreamWriter``; start it with
+``sluice.sources.topics.scan_topic_stream``), a sink folder (or, for jobs with
+their own state, a root folder for it) and a checkpoint folder, and returns a
+``DataStreamWriter``; start it with
 ``sluice.streaming.runner.run_available`` or any trigger.  A restarted job
 continues from its checkpoint.
 """
@@ -41,8 +42,7 @@ def distinct_users_per_window(records: DataFrame, sink: str, checkpoint: str, si
     2% standard error it takes 4096 registers, so state stays a few KB per
     window whatever the traffic.
     """
-    events = (decode_events(records).filter(F.col("event_time").isNotNull())
-              .withWatermark("event_time", delay))
+    events = watermark_late_data(decode_events(records).filter(F.col("event_time").isNotNull()), delay)
     counts = approx_distinct(events, [F.window("event_time", size).alias("w")], "user_id", rsd)
     out = counts.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "users_approx")
     return stream_sink_parquet(out, sink, checkpoint)
