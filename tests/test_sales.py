@@ -87,3 +87,11 @@ def test_daily_rerun_keeps_other_days(spark, data_root, scratch):
     assert before == after
     loads = spark.read.parquet(f"{scratch}/loads").filter("ds = date'2026-03-05'").count()
     assert loads == 2
+
+
+@pytest.mark.parametrize("folder,ds", [("sf0.01", "2026-03-05"), ("odd", "2026-03-01"), ("sf0.1", "2026-03-15")])
+def test_daily_load_of_a_date_with_sales(spark, data_root, folder, ds):
+    tables = f"{data_root}/{folder}"
+    got = lake.daily_sales_etl(spark, tables, ds=ds)
+    assert got.count() > 0
+    assert_same(got, lake.DAILY_SALES_ETL_SQL.replace("2026-03-15", ds), tables)
