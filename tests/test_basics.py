@@ -3,6 +3,7 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions import cast_numeric, decode_utf8, json_field, map_codes, multiply, parse_json
@@ -166,3 +167,11 @@ def test_console_sink_runs_each_batch(spark, scratch):
     query = run_available(stream_sink_console(scan_topic_stream(spark, f"{scratch}/t").select("topic", "offset"),
                                               f"{scratch}/ckpt"))
     assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+
+
+def test_topic_folder_readers(spark, data_root):
+    tables = f"{data_root}/odd"
+    batch = scan_topic_batch(spark, tables, "events", file_glob="event_records.parquet")
+    assert batch.count() == spark.read.parquet(f"{tables}/event_records.parquet").filter("topic = 'events'").count()
+    with pytest.raises(ValueError):
+        scan_topic_stream(spark, tables, start="latest", file_glob="event_records.parquet")
