@@ -1,13 +1,16 @@
 """Property tests: laws that hold for any input, checked on generated batches of rows."""
 
+import datetime as dt
 import decimal
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sluice.operators import cdc, replica
 from sluice.operators.sales import type_sales
+from sluice.operators.tables import insert_rows
 from tests.topic_rows import record, records_df
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -114,3 +117,27 @@ def test_typing_matches_a_plain_python_reading(spark, pairs):
     got = {r["line_no"]: (r["quantity"], r["price"]) for r in type_sales(df).collect()}
     for i, (q, p) in enumerate(pairs):
         assert got[i] == (_quantity(q), _price(p)), (q, p, got[i])
+
+
+user_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 50)),
+                               st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é"])),
+                               st.one_of(st.none(), st.integers(0, 5))),
+                     min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows=user_rows, parts=st.integers(1, 9))
+def test_new_ids_follow_the_maximum_in_order(spark, rows, parts):
+    t0 = dt.datetime(2026, 3, 1)
+    data = [(i, n, None if m is None else t0 + dt.timedelta(minutes=m)) for i, n, m in rows]
+    df = spark.createDataFrame(data, "id bigint, name string, created_at timestamp").repartition(parts)
+    order = [F.col("created_at").asc_nulls_last(), F.col("name").asc_nulls_last()]
+    out = insert_rows(df, "id", order, partitions=parts).collect()
+    existing = sorted((r for r in data if r[0] is not None), key=str)
+    assert sorted((tuple(r) for r in out if r["id"] in {e[0] for e in existing} and
+                   tuple(r) in set(existing)), key=str) == existing
+    base = max([e[0] for e in existing], default=0)
+    new = sorted((r for r in out if tuple(r) not in set(existing) or r["id"] > base), key=lambda r: r["id"])
+    assert [r["id"] for r in new] == list(range(base + 1, base + 1 + len(new)))
+    key = lambda r: (r["created_at"] is None, r["created_at"] or t0, r["name"] is None, r["name"] or "")
+    assert [key(r) for r in new] == sorted(key(r) for r in new)
