@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, html_text, importance, language_id, outliers, packing, simhash, surrogates
+from sluice.llm import decontaminate, html_text, importance, language_id, outliers, packing, repeats, simhash, surrogates
 
 #: The share of documents that importance resampling draws.
 RESAMPLED_SHARE = 0.8
@@ -77,3 +77,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as training sequences of power-of-two length, with a checksum of their ids."""
     pieces = packing.pack(_table(spark, tables_dir, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has: word counts and the checksum of what stays."""
+    kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
