@@ -22,6 +22,9 @@ BUCKETS = 10_000
 #: Added to every bucket's count, so that n-grams new to a model don't rule a text out.
 SMOOTHING = 1.0
 SEED = "importance"
+#: Documents that the target model is learnt from, at most: those with the smallest hashes of their id.
+#: Their ids, 8 bytes each, go to every task, so that no text needs to be shuffled.
+TARGET_DOCS = 20_000
 
 
 def _buckets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -79,15 +82,15 @@ def kth_largest(values: DataFrame, k: int) -> float | None:
 def resample(docs: DataFrame, targets: DataFrame, share: float) -> DataFrame:
     """``(doc_id, log_importance, draw, kept)`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    ``targets`` holds the ``doc_id`` of the documents that the target model is learnt from; both
-    models count every n-gram of all their texts. ``log_importance`` is the mean log ratio over the
+    ``targets`` holds the ``doc_id`` of target documents, of which ``TARGET_DOCS`` at most are learnt
+    from; the raw model counts all of ``docs``. Both count every n-gram of their whole texts. ``log_importance`` is the mean log ratio over the
     document's n-grams times the square root of their number: with their plain sum, length would
     outweigh both content and noise. ``draw`` adds Gumbel noise, fixed for each ``doc_id``; the
     largest ``share`` of the rows are ``kept``, those that tie with the last included. Texts without words
     have importance 0; with no target at all, so has every text but for smoothing. An empty table gives no rows.
     """
-    marks = targets.select(F.col("doc_id").alias("_target")).distinct()
-    marked = docs.select("doc_id", "text").join(stage(marks, "targets"), F.col("doc_id") == F.col("_target"), "left")
+    marks = targets.filter("doc_id is not null").select(F.col("doc_id").alias("_target")).distinct().orderBy(F.xxhash64("_target")).limit(TARGET_DOCS)
+    marked = docs.select("doc_id", "text").join(F.broadcast(stage(marks, "targets")), F.col("doc_id") == F.col("_target"), "left")
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(bucket_counts(marked.select("text", F.col("_target").isNotNull().alias("is_target")))))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
