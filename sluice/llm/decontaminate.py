@@ -1,7 +1,7 @@
 """Test items found in training documents, also when they were edited or paraphrased.
 
-Word n-grams of the items are looked up in every document. Of each item's n-grams the rarest in the
-corpus become seeds, enough of them to cover the whole item. Passages around seeds are aligned with
+Word n-grams of the items are looked up in every document. Those that are rare in
+the corpus, against the item's others, become seeds. Passages around seeds are aligned with
 the items by the Smith-Waterman algorithm, which allows for changed, added and left-out words.
 """
 
@@ -19,8 +19,8 @@ from sluice.llm.text import WHITE_SPACE, gram_hashes, text_chunks, word_hashes,
 from sluice.session import stage
 
 GRAM_WORDS = 4
-#: Every run of so many n-grams of an item has a seed.
-SEED_WINDOW = 4
+#: An n-gram found so many times as often as the item's median one is a common phrase and no seed.
+COMMON_TIMES = 8
 #: Least share of an item's full alignment score for a match.
 MIN_SCORE = 0.5
 #: Bits of the filter of item n-grams that every task gets: 4 MB, whatever the size of the items.
@@ -118,13 +118,15 @@ def passages(docs: DataFrame, bits: np.ndarray, margin: int, gram_words: int = G
 
 
 def seeds(grams: DataFrame, found: DataFrame) -> DataFrame:
-    """``(item_id, gram)``: the rarest n-gram in the corpus of every ``SEED_WINDOW`` that follow each other in an item."""
+    """``(item_id, gram)``: the item's n-grams that aren't much more frequent in the corpus than its others.
+
+    What counts as rare is measured within the item, so that an item which leaked into very many
+    documents keeps its seeds, while common phrases in it have none.
+    """
     counts = found.select(F.explode("grams").alias("g")).groupBy("g").count()
-    ranked = grams.join(counts, F.col("gram") == F.col("g"), "left").select("item_id", "place", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "gram").alias("rank"))
-    near = Window.partitionBy("item_id").orderBy("place").rowsBetween(1 - SEED_WINDOW, 0)
-    whole = (F.col("place") >= SEED_WINDOW - 1) | (F.col("last") < SEED_WINDOW - 1)
-    best = ranked.select("item_id", "place", F.min("rank").over(near).alias("rank"), F.max("place").over(Window.partitionBy("item_id")).alias("last"))
-    return best.filter(whole).select("item_id", "rank.gram").distinct()
+    known = grams.select("item_id", "gram").distinct().join(counts, F.col("gram") == F.col("g"))
+    usual = F.median("count").over(Window.partitionBy("item_id"))
+    return known.withColumn("usual", usual).filter(F.col("count") <= COMMON_TIMES * F.col("usual")).select("item_id", "gram")
 
 
 def align(words: np.ndarray, item: np.ndarray) -> tuple[int, int]:
