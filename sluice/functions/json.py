@@ -20,8 +20,12 @@ def parse_json(text: Column, schema) -> Column:
 
     Declaring a field as string keeps any JSON value as its raw JSON text,
     which lets nested images travel as text and numbers be typed later.
+
+    The mode is the default one. Naming it keeps Spark from splitting the
+    parser into one for each field that is read, each of which would parse the
+    whole text again.
     """
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
 def json_field(text: Column, path: str, default: Column | str | None = None) -> Column:

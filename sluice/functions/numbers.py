@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,17 +44,20 @@ def decimal_from_wire(b64: Column, scale: int = 2, precision: int = 10) -> Colum
     """Decode a base64 big-endian two's-complement unscaled integer into a decimal.
 
     This is how change-capture connectors send ``DECIMAL`` columns by default.
-    Values of one to eight bytes are decoded; other lengths, invalid base64 and
-    results outside ``decimal(precision, scale)`` give null.
+    Any length is decoded exactly.  Invalid or empty base64 and results outside
+    ``decimal(precision, scale)`` give null.
     """
-    raw = F.try_to_binary(b64, F.lit("base64"))
-    n = F.octet_length(raw)
-    unsigned = F.conv(F.hex(raw), 16, 10).try_cast("decimal(38,0)")
-    negative = F.conv(F.substring(F.hex(raw), 1, 1), 16, 10).cast("int") >= 8
-    span = F.pow(F.lit(2), n * 8).cast("decimal(38,0)")
-    signed = F.when(negative, unsigned - span).otherwise(unsigned)
-    scaled = (signed / F.pow(F.lit(10), F.lit(scale)).cast("decimal(38,0)"))
-    return F.when((n >= 1) & (n <= 8), scaled.try_cast(f"decimal({precision},{scale})"))
+    digits = F.hex(F.try_to_binary(b64, F.lit("base64")))
+    negative = F.substring(digits, 1, 1) >= "8"
+    # the magnitude, less one for a negative number, without leading zeros; 32 digits hold any decimal
+    plain = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
+    plain = F.regexp_replace(plain, "^0+", "")
+    padded = F.lpad(plain, 32, "0")
+    half = lambda start: F.conv(F.substring(padded, start, 16), 16, 10).cast("decimal(20,0)")
+    size = F.try_add(F.try_multiply(half(1), F.lit(Decimal(2**64))), half(17))
+    signed = F.when(negative, -F.try_add(size, F.lit(Decimal(1)))).otherwise(size)
+    scaled = F.try_multiply(signed, F.lit(Decimal(1).scaleb(-scale)))
+    return F.when((F.length(digits) > 0) & (F.length(plain) <= 32), scaled.try_cast(f"decimal({precision},{scale})"))
 
 
 def cast_numeric(text: Column, type_name: str) -> Column:

@@ -32,3 +32,9 @@ def parse_iso_timestamp(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_date_of_millis(millis: Column) -> Column:
+    """The UTC date of epoch milliseconds; null outside the years 1 to 9999, also where a timestamp would overflow."""
+    days = F.floor(millis / F.lit(86_400_000))
+    return F.when(days.between(-719_162, 2_932_896), F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.codes import map_codes
+from sluice.functions.json import parse_json
 from sluice.functions.numbers import decimal_from_wire
-from sluice.functions.times import utc_date
+from sluice.functions.times import utc_date_of_millis
 from sluice.operators.records import reject_reason, with_text
 
 # Row images are kept as JSON text; numbers are kept as text until typed.
@@ -83,7 +84,7 @@ def decode_changes(records: DataFrame, null_payload_rejects: bool = True) -> Dat
     object whose ``payload`` is JSON null is kept, with every field null.
     """
     good = _classified(records, null_payload_rejects).filter(F.col("reason").isNull())
-    env = F.from_json(F.col("_envelope"), ENVELOPE_JSON)
+    env = parse_json(F.col("_envelope"), ENVELOPE_JSON)
     return good.select(
         "topic", "partition", "offset", "key",
         F.col("timestamp").alias("record_time"),
@@ -143,7 +144,7 @@ WIRE_PRODUCT_JSON = "id bigint, name string, price string, updated_at string"
 
 def cdc_decode_types(decoded: DataFrame, scale: int = 2, precision: int = 10) -> DataFrame:
     """Restore a base64 two's-complement decimal ``price`` and an epoch-microsecond ``updated_at``."""
-    after = F.from_json(F.col("after"), WIRE_PRODUCT_JSON)
+    after = parse_json(F.col("after"), WIRE_PRODUCT_JSON)
     return (decoded.filter(F.col("after").isNotNull())
             .select("partition", "offset", F.col("op").alias("operation"),
                     after["id"].alias("id"), after["name"].alias("name"),
@@ -153,7 +154,7 @@ def cdc_decode_types(decoded: DataFrame, scale: int = 2, precision: int = 10) ->
 
 def change_counts(decoded: DataFrame) -> DataFrame:
     """Changes per database, table, operation and UTC day of the envelope time."""
-    day = utc_date(F.timestamp_millis(F.col("timestamp")))
+    day = utc_date_of_millis(F.col("timestamp"))
     return (decoded.groupBy("database", "table", "operation", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("changes")))
 
@@ -162,7 +163,7 @@ def capture_latency(decoded: DataFrame) -> DataFrame:
     """Per source database, table and UTC day: changes, mean and largest capture delay in ms."""
     delay = F.col("timestamp") - F.col("source_ts_ms")
     return (decoded.filter(F.col("timestamp").isNotNull() & F.col("source_ts_ms").isNotNull())
-            .groupBy("database", "table", utc_date(F.timestamp_millis(F.col("timestamp"))).alias("day"))
+            .groupBy("database", "table", utc_date_of_millis(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.avg(delay).cast("double").alias("avg_delay_ms"),
                  F.max(delay).alias("max_delay_ms")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.json import parse_json
 from sluice.functions.numbers import parse_decimal
 from sluice.functions.times import parse_iso_timestamp, utc_date
 from sluice.operators.records import reject_reason, with_text
@@ -36,7 +37,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     that fails is null on its own.  Each retried record gives its own row.
     """
     good = _classified(records).filter(F.col("reason").isNull())
-    j = F.from_json(F.col("_text"), EVENT_JSON)
+    j = parse_json(F.col("_text"), EVENT_JSON)
     return good.select(
         "partition", "offset",
         j["event_id"].alias("event_id"),
@@ -129,10 +130,10 @@ def duplicate_events(events: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def merge_sessions(intervals: DataFrame, gap_minutes: int = 30, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """Merge activity intervals into sessions split by ``gap_minutes`` or more of inactivity, per ``keys``.
+def merge_sessions(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Merge activity intervals into each user's sessions, split by ``gap_minutes`` or more of inactivity.
 
-    ``intervals`` has the keys and ``first, last, events, total_amount``; an
+    ``intervals`` has ``user_id`` and ``first, last, events, total_amount``; an
     event is an interval with ``first == last``, a stored session one spanning
     its events.  Spark's session window runs with a per-row gap: the
     interval's own length plus the inactivity gap.  Spark joins rows whose
@@ -142,21 +143,29 @@ def merge_sessions(intervals: DataFrame, gap_minutes: int = 30, keys: tuple[str,
     span = F.unix_micros("last") - F.unix_micros("first") + (gap_minutes * 60_000_000 - 1)
     gap = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
                           (span / F.lit(1_000_000)).cast("decimal(18,6)"))
-    return (intervals.groupBy(*keys, F.session_window("first", gap).alias("s"))
+    return (intervals.groupBy("user_id", F.session_window("first", gap).alias("s"))
             .agg(F.sum("events").alias("events"),
                  F.sum("total_amount").alias("total_amount"),
                  F.min("first").alias("session_start"),
                  F.max("last").alias("_last"))
-            .select(*keys, "session_start",
+            .select("user_id", "session_start",
                     (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
                     F.col("events").cast("bigint").alias("events"), "total_amount"))
 
 
-def event_intervals(events: DataFrame) -> DataFrame:
-    """Each event with a user and a time as a one-point activity interval."""
+def event_intervals(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Events with a user and a time as activity intervals, one per user and half gap.
+
+    Events in the same half gap always share a session, so nothing is lost.
+    They are combined in every task before the shuffle: a user with a large
+    share of all events brings no more rows than any other busy user.
+    """
+    half_gap = F.floor(F.unix_micros("event_time") / F.lit(gap_minutes * 30_000_000))
     return (events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-            .select("user_id", F.col("event_time").alias("first"), F.col("event_time").alias("last"),
-                    F.lit(1).cast("bigint").alias("events"), F.col("amount").alias("total_amount")))
+            .groupBy("user_id", half_gap.alias("_slot"))
+            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+                 F.count(F.lit(1)).alias("events"), F.sum("amount").alias("total_amount"))
+            .drop("_slot"))
 
 
 def session_intervals(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -167,13 +176,6 @@ def session_intervals(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity.
-
-    Sessions are first built per user and UTC day, so even a user with a
-    large share of all events is spread over many tasks; the day-sessions,
-    far fewer than the events, are then merged per user across midnight.
-    """
-    day = F.floor(F.unix_micros("first") / F.lit(86_400_000_000))
-    per_day = merge_sessions(event_intervals(events).withColumn("_day", day), gap_minutes, ("user_id", "_day"))
-    whole = merge_sessions(session_intervals(per_day, gap_minutes), gap_minutes)
+    """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity."""
+    whole = merge_sessions(event_intervals(events, gap_minutes), gap_minutes)
     return whole.withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))

@@ -30,22 +30,25 @@ def invalid_sales_fields(raw: DataFrame) -> DataFrame:
     """Landed lines with at least one missing or unparseable field, and the names of those fields.
 
     A field is bad when its text is null, or (date, quantity, price) when the
-    text is present but does not type.  ``bad_fields`` keeps the order date,
-    product, quantity, price.
+    text is present but does not type.  In a repeated header line, whose fields are the
+    column names, all four are bad.  ``bad_fields`` keeps the order date,
+    product, quantity, price; the line's own text stays beside it.
     """
     typed = {
         "date": parse_date(F.col("date")),
         "quantity": parse_int_part(F.col("quantity")),
         "price": parse_decimal(F.col("price"), 10, 2),
     }
+    header = F.lit(True)
+    for name in SALES_FIELDS:
+        header = header & F.coalesce(F.col(name) == name, F.lit(False))
     flags = []
     for name in SALES_FIELDS:
-        bad = F.col(name).isNull()
+        bad = header | F.col(name).isNull()
         if name in typed:
             bad = bad | typed[name].isNull()
         flags.append(F.when(bad, F.lit(name)))
-    keep = [c for c in raw.columns if c not in SALES_FIELDS]
-    return (raw.select(*keep, F.array_compact(F.array(*flags)).alias("bad_fields"))
+    return (raw.select("*", F.array_compact(F.array(*flags)).alias("bad_fields"))
             .filter(F.size("bad_fields") > 0))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_unicode_space
+from sluice.session import stage
 
 
 def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
@@ -22,7 +23,8 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
     ordering (a random tie-breaker spreads equal keys), each partition numbers
     its sorted rows locally, and a prefix sum over the per-partition counts
     (one row per partition, so a small broadcast) shifts every partition to
-    its global start.
+    its global start.  The numbered partitions are written once and read back:
+    a second range partitioning would sample other bounds and repeat ids.
     """
     spark = table.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,6 +37,7 @@ def insert_rows(table: DataFrame, id_col: str, order_by: Sequence[Column],
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumns({"_part": F.shiftright("_mid", 33),
                                  "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
+    ranged = stage(ranged, "insert-rows")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
@@ -52,11 +55,12 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def check_constraints(df: DataFrame, key: str, max_len: Mapping[str, int]) -> DataFrame:
+def check_constraints(df: DataFrame, key: str, max_len: Mapping[str, int],
+                      not_null: Sequence[str] = ()) -> DataFrame:
     """One row per input row and broken rule, with the rule name in ``rule``.
 
     Rules: ``null_key``; ``duplicate_key`` (a non-null key held by more than
-    one row); ``<column>_too_long`` for text longer than its limit in code points.
+    one row); ``<column>_null`` for columns in ``not_null``; ``<column>_too_long`` for text longer than its limit in code points.
     Duplicate keys are found by a partial count per key and a join back, which
     adaptive execution splits when one key is hot.
     """
@@ -65,6 +69,7 @@ def check_constraints(df: DataFrame, key: str, max_len: Mapping[str, int]) -> Da
     checked = df.join(dups, key, "left")
     rules = [F.when(F.col(key).isNull(), F.lit("null_key")),
              F.when(F.col("_dup"), F.lit("duplicate_key"))]
+    rules += [F.when(F.col(col).isNull(), F.lit(f"{col.split('.')[-1]}_null")) for col in not_null]
     for col, limit in max_len.items():
         name = col.split(".")[-1]
         rules.append(F.when(F.char_length(col) > limit, F.lit(f"{name}_too_long")))

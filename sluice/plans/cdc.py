@@ -13,6 +13,7 @@ from sluice.operators.tables import update_where
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import sink_parquet
 from sluice.sources.files import read_table, spread
+from sluice.streaming.state import BatchVersions
 
 PRODUCTS_TOPIC = "shop.public.products"
 CUSTOMERS_TOPIC = "crm.public.customers"
@@ -84,16 +85,22 @@ def _changes(records: DataFrame, row) -> DataFrame:
 
 
 def _replica_via_state(spark: SparkSession, changes: DataFrame, row, root: str) -> DataFrame:
-    state = replica.merge_state(None, changes, row)
-    sink_parquet(state, f"{root}/state")
-    return replica.replica_from_state(spark.read.parquet(f"{root}/state"), row)
+    """Merge ``changes`` into the latest state below ``root``, as a new version, and return the replica."""
+    versions = BatchVersions(f"{root}/state")
+    last = versions.latest(spark)
+    stored = None if last is None else spark.read.parquet(versions.path("rows", last["batch"]))
+    version = 0 if last is None else last["batch"] + 1
+    versions.write(replica.merge_state(stored, changes, row), "rows", version)
+    versions.commit(spark, version)
+    return replica.replica_from_state(spark.read.parquet(versions.path("rows", version)), row)
 
 
 def cdc_products_replica(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The products replica: last change per key wins, deletes remove the row.
 
     The merge keeps each key's last applied offset and a deleted flag in a
-    state table, so later batches can be merged into it replay-safely.
+    state table below ``root``.  A later run on the same ``root`` merges into it:
+    keys whose records have left the topic stay, older records change nothing.
     """
     use_utc(spark)
     root = root or new_run_folder(spark, "cdc_products_replica")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_date
@@ -81,40 +81,41 @@ def top_products_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
 
 
 def daily_etl(spark: SparkSession, raw: DataFrame, root: str, ds: str | None = None,
-              transform=None, conn: dict | None = None) -> None:
+              transform=None, conn: dict | None = None, raw_filter: Column | None = None) -> None:
     """Load typed sales into the ``ds``-partitioned fact table ``<root>/warehouse_facts``.
 
     ``transform`` turns raw lines into typed rows with a ``date`` column
-    (default: the sales typing).  With ``conn`` the loaded rows are also
-    appended to the database table ``warehouse_facts``; unlike the lake
-    table, that append is not idempotent, so a rerun of a date there needs
-    the date's rows removed first.
-
-    With ``ds`` only that date is extracted and replaced; without it every date
-    present is loaded in one job.  Raw and processed copies go to
-    ``raw/ds=<d>`` and ``processed/ds=<d>``; only the partitions being loaded
-    are replaced, so reruns are idempotent and other dates stay untouched.
-    A load record (ds, rows, loaded_at) is appended per date.
+    (default: the sales typing).  With ``ds`` only that date is loaded: its raw
+    lines, those that pass ``raw_filter`` (default: ``date`` is ``ds`` as text),
+    go to ``raw/<ds>``, its typed rows to ``processed/<ds>``, and they replace the
+    date's partition, also when there are none.  Without it every date present is
+    loaded in one job, with the copies below ``raw`` and ``processed`` partitioned by
+    ``ds``.  Reruns are idempotent and other dates stay untouched.  A load record
+    (ds, rows, loaded_at) is appended per date.
+
+    With ``conn`` the loaded rows are also appended to the database table
+    ``warehouse_facts``; unlike the lake table, that append is not idempotent, so a
+    rerun of a date there needs the date's rows removed first.
     """
     transform = transform or (lambda df: type_sales(df).select(*SALES_COLUMNS))
-    raw_day = raw.withColumn("ds", parse_date(F.col("date")))
-    typed = transform(raw).withColumn("ds", F.col("date"))
     if ds:
-        day = F.lit(dt.date.fromisoformat(ds))
-        raw_day = raw_day.filter(F.col("ds") == day)
-        typed = typed.filter(F.col("ds") == day)
+        day = dt.date.fromisoformat(ds)
+        lines = raw.filter(F.col("date") == ds if raw_filter is None else raw_filter)
+        sink_parquet(lines, f"{root}/raw/{ds}")
+        typed = transform(spark.read.schema(lines.schema).parquet(f"{root}/raw/{ds}"))
+        sink_parquet(typed.filter(F.col("date") == F.lit(day)), f"{root}/processed/{ds}")
+        processed = spark.read.schema(typed.schema).parquet(f"{root}/processed/{ds}")
+        sink_parquet(processed, f"{root}/warehouse_facts/ds={ds}")
+        processed = processed.withColumn("ds", F.lit(day))
+        loads = processed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(day).alias("ds"), "rows")
     else:
-        raw_day = raw_day.filter(F.col("ds").isNotNull())
-        typed = typed.filter(F.col("ds").isNotNull())
-    replace_partitions(raw_day, f"{root}/raw", ["ds"])
-    replace_partitions(typed, f"{root}/processed", ["ds"])
-    processed = spark.read.schema(typed.schema).parquet(f"{root}/processed")
-    if ds:
-        processed = processed.filter(F.col("ds") == F.lit(dt.date.fromisoformat(ds)))
-    replace_partitions(processed, f"{root}/warehouse_facts", ["ds"])
-    loads = (processed.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
-             .withColumn("loaded_at", F.current_timestamp()))
-    loads.write.mode("append").parquet(f"{root}/loads")
+        replace_partitions(raw.withColumn("ds", parse_date(F.col("date"))).filter("ds is not null"), f"{root}/raw", ["ds"])
+        typed = transform(raw).withColumn("ds", F.col("date")).filter("ds is not null")
+        replace_partitions(typed, f"{root}/processed", ["ds"])
+        processed = spark.read.schema(typed.schema).parquet(f"{root}/processed")
+        replace_partitions(processed, f"{root}/warehouse_facts", ["ds"])
+        loads = processed.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
+    loads.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/loads")
     if conn:
         sink_jdbc(processed, conn, "warehouse_facts", mode="append")
 
@@ -186,7 +187,8 @@ SELECT source_file, line_no, bad_fields FROM (
   SELECT source_file, line_no,
     [f FOR f IN [
       CASE WHEN raw_date IS NULL OR date IS NULL THEN 'date' END,
-      CASE WHEN product IS NULL THEN 'product' END,
+      CASE WHEN product IS NULL OR (raw_date = 'date' AND product = 'product' AND raw_quantity = 'quantity'
+        AND raw_price = 'price') THEN 'product' END,
       CASE WHEN raw_quantity IS NULL OR quantity IS NULL THEN 'quantity' END,
       CASE WHEN raw_price IS NULL OR price IS NULL THEN 'price' END] IF f IS NOT NULL] AS bad_fields
   FROM typed)

@@ -26,12 +26,17 @@ def bronze_ingest(spark: SparkSession, source: DataFrame, root: str, schema: str
                   fmt: str = "parquet") -> tuple[DataFrame, int]:
     """Copy a table unchanged to ``<root>/<schema>/<table>``, replacing it; count it and read it back.
 
+    The count is also kept in ``<root>/loads``, one row per load.
+
     Works for any schema: columns, types, repeats and nulls are kept as they are.
     """
     path = f"{root}/{schema}/{table}"
     sink_snapshot(source, path, fmt)
     back = scan_snapshot(spark, path, fmt)
     rows = count_rows(back).first()[0]
+    record = spark.range(1).select(F.lit(schema).alias("schema"), F.lit(table).alias("table"),
+                                   F.lit(rows).cast("bigint").alias("rows"), F.current_timestamp().alias("loaded_at"))
+    record.write.mode("append").parquet(f"{root}/loads")
     return back, rows
 
 

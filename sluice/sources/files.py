@@ -23,11 +23,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,

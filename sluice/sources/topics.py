@@ -33,11 +33,11 @@ def _is_kafka(source: TopicSource) -> bool:
 
 
 def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None = None,
-                     file_glob: str | None = None, fail_on_data_loss: bool = False) -> DataFrame:
+                     file_glob: str | None = None, fail_on_data_loss: bool = True) -> DataFrame:
     """All retained records of ``topic`` as a bounded table.
 
-    Offsets removed by retention or compaction are skipped unless
-    ``fail_on_data_loss``; the gaps show in the partition statistics.
+    A read fails when offsets it expects are gone; with ``fail_on_data_loss``
+    off they are skipped, and the gaps show in the partition statistics.
     """
     if _is_kafka(source):
         reader = (spark.read.format("kafka")
@@ -57,14 +57,16 @@ def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None
 def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | None = None,
                       start: str = "earliest", file_glob: str | None = None,
                       max_per_trigger: int | None = None, min_partitions: int | None = None,
-                      fail_on_data_loss: bool = False) -> DataFrame:
+                      fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to ``topic`` from the ``earliest`` or ``latest`` offset.
 
     ``max_per_trigger`` caps a micro-batch: offsets for Kafka, files for a
     Parquet folder.  ``min_partitions`` splits each micro-batch over at least
     that many tasks (Kafka's ``minPartitions``; a round-robin repartition for
     files), so decoding is not limited to one task per topic partition or
-    file.  A restarted query resumes from its checkpoint, not from ``start``.
+    file.  A restarted query resumes from its checkpoint, not from ``start``, and
+    fails when retention has removed offsets it has not read, unless
+    ``fail_on_data_loss`` is off.
     """
     if _is_kafka(source):
         reader = (spark.readStream.format("kafka")

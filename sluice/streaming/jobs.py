@@ -35,11 +35,11 @@ def event_windows(records: DataFrame, sink: str, checkpoint: str, size: str = "5
 
 
 def distinct_users_per_window(records: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes",
-                              delay: str = "10 minutes", rsd: float = 0.02):
+                              delay: str = "10 minutes", rsd: float = 0.01):
     """Estimated distinct users per closed event-time window.
 
     Each open window keeps a HyperLogLog++ sketch in the state store; at a
-    2% standard error it takes 4096 registers, so state stays a few KB per
+    1% standard error it takes 16384 registers, so state stays about 16 KB per
     window whatever the traffic.
     """
     events = watermark_late_data(decode_events(records).filter(F.col("event_time").isNotNull()), delay)
@@ -153,7 +153,7 @@ def dedup_events(records: DataFrame, root: str, checkpoint: str, delay_seconds:
         top = batch.agg(F.max("event_time").alias("m")).first()["m"]
         prev_top = last["max_event_time"] if last is not None else None
         new_top = max([t for t in (top, prev_top) if t is not None], default=None)
-        new_seen = kept_back.filter(F.col("event_id").isNotNull()).select("event_id", "event_time")
+        new_seen = kept_back.filter(F.col("event_id").isNotNull()).select("event_id", F.coalesce("event_time", "broker_time").alias("event_time"))
         if seen is not None:
             new_seen = new_seen.unionByName(seen)
         if new_top is not None:
@@ -199,15 +199,17 @@ def user_session_stream(records: DataFrame, root: str, checkpoint: str, gap_minu
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = versions.latest(spark, batch_id)
-        intervals = event_intervals(batch)
+        fresh = batch
         top = batch.agg(F.max("event_time").alias("m")).first()["m"]
         prev_top = last["max_event_time"] if last is not None else None
         if last is not None:
             if prev_top is not None:
                 mark = F.lit(prev_top) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-                intervals = intervals.filter(F.col("first") >= mark)
+                fresh = fresh.filter(F.col("event_time") >= mark)
             still_open = spark.read.parquet(versions.path("open", last["batch"]))
-            intervals = intervals.unionByName(session_intervals(still_open, gap_minutes))
+            intervals = event_intervals(fresh, gap_minutes).unionByName(session_intervals(still_open, gap_minutes))
+        else:
+            intervals = event_intervals(fresh, gap_minutes)
         merged = (merge_sessions(intervals, gap_minutes)
                   .withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
                   .select(*SESSION_COLUMNS))

@@ -37,10 +37,14 @@ def run_available(writer, timeout_seconds: int | None = None,
     """Start ``writer`` with ``availableNow`` (every input present at start, in bounded batches) and wait.
 
     The query then stops by itself; its checkpoint lets the next run continue
-    where this one ended.
+    where this one ended.  A query that is not done after ``timeout_seconds`` is
+    stopped and a ``TimeoutError`` says so; its finished batches stay.
     """
     query = start_with_state_partitions(writer.trigger(availableNow=True), state_partitions)
-    query.awaitTermination(timeout_seconds)
+    ended = query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
+    if ended is False:
+        query.stop()
+        raise TimeoutError(f"the stream had unread input left after {timeout_seconds} s")
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -65,13 +65,13 @@ def _product(op, off, pid, name=None, price=None, key_in_before=False):
 
 
 def test_three_product_replica(spark):
-    rows = [_product("r", 0, 1, "Laptop", 999.99), _product("r", 1, 2, "Mouse", 29.99),
-            _product("c", 2, 3, "Keyboard", 79.99), _product("u", 3, 1, "Laptop", 899.99)]
+    rows = [_product("r", 0, 1, "Kettle", 41.5), _product("r", 1, 2, "Ladder", 7.25),
+            _product("c", 2, 3, "Teapot", 18.05), _product("u", 3, 1, "Kettle", 39.9)]
     changes = replica.change_rows(cdc.decode_changes(records_df(spark, rows)), replica.PRODUCT_ROW)
     got = sorted((r["id"], r["name"], r["price"]) for r in
                  replica.build_replica(changes, replica.PRODUCT_ROW).collect())
-    assert got == [(1, "Laptop", Decimal("899.99")), (2, "Mouse", Decimal("29.99")),
-                   (3, "Keyboard", Decimal("79.99"))]
+    assert got == [(1, "Kettle", Decimal("39.90")), (2, "Ladder", Decimal("7.25")),
+                   (3, "Teapot", Decimal("18.05"))]
     rows.append(_product("d", 4, 2))
     changes = replica.change_rows(cdc.decode_changes(records_df(spark, rows)), replica.PRODUCT_ROW)
     assert sorted(r["id"] for r in replica.build_replica(changes, replica.PRODUCT_ROW).collect()) == [1, 3]

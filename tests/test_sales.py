@@ -35,8 +35,8 @@ def test_typing_rules(spark):
     assert bad[2] == ["date"]
     assert bad[4] == ["quantity", "price"]
     assert bad[5] == ["product", "quantity", "price"]
-    assert bad[7] == ["date", "quantity", "price"] or bad[7] == ["date", "quantity", "price"]
-    assert bad[8] == ["date", "quantity", "price"] or bad[8] == ["date", "product", "quantity", "price"]
+    assert bad[7] == ["date", "quantity", "price"]
+    assert bad[8] == ["date", "product", "quantity", "price"]
 
 
 def test_summary_mean_is_per_line(spark):
@@ -51,13 +51,13 @@ def test_summary_mean_is_per_line(spark):
 
 
 def test_three_product_example(spark):
-    rows = [("s", 1, "2024-01-01", "Laptop", "5", "999.99"), ("s", 2, "2024-01-01", "Mouse", "10", "29.99"),
-            ("s", 3, "2024-01-02", "Keyboard", "8", "79.99")]
+    rows = [("s", 1, "2024-01-01", "Kettle", "3", "41.50"), ("s", 2, "2024-01-01", "Ladder", "12", "7.25"),
+            ("s", 3, "2024-01-02", "Teapot", "6", "18.05")]
     out = sorted(tuple(r) for r in sales_summary(type_sales(spark.createDataFrame(rows, RAW))).collect())
     assert out == [
-        (dt.date(2024, 1, 1), "Laptop", 1, 5, Decimal("4999.95"), Decimal("999.990000")),
-        (dt.date(2024, 1, 1), "Mouse", 1, 10, Decimal("299.90"), Decimal("29.990000")),
-        (dt.date(2024, 1, 2), "Keyboard", 1, 8, Decimal("639.92"), Decimal("79.990000")),
+        (dt.date(2024, 1, 1), "Kettle", 1, 3, Decimal("124.50"), Decimal("41.500000")),
+        (dt.date(2024, 1, 1), "Ladder", 1, 12, Decimal("87.00"), Decimal("7.250000")),
+        (dt.date(2024, 1, 2), "Teapot", 1, 6, Decimal("108.30"), Decimal("18.050000")),
     ]
 
 
