@@ -117,7 +117,7 @@ def mcd_estimates(rows: DataFrame) -> DataFrame:
         (F.pow((F.col(n)[2] - F.col(n)[0]) / 1.35, 2) if i == j else F.lit(0.0)).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)])
     for _ in range(STEPS):
         near = _with_distance(rows.join(stage(_factors(params), "mcd"), "_group"))
-        cuts = near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut"))
+        cuts = stage(near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut")), "mcd")
         params = near.join(cuts, "_group").filter("distance <= _cut").groupBy("_group").agg(*[F.avg(n).alias(f"c_{i}") for i, n in enumerate(names)], *[
             (CORE_SCALE * F.covar_pop(names[i], names[j])).alias(f"v_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
     return stage(_factors(params), "mcd")
