@@ -116,6 +116,25 @@ def cdc_customers_replica(spark: SparkSession, tables_dir: str, root: str | None
     return _replica_via_state(spark, changes, replica.CUSTOMER_ROW, root)
 
 
+def forget_deleted_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The archived customers topic, rewritten without any record of customers deleted at the source.
+
+    Every record that names such a customer goes: reads, creates, updates, deletes,
+    repeated messages and tombstones. A customer created again after a delete stays,
+    and so do records that name nobody. The archive below ``root`` is replaced, and
+    erased records are never written there.
+    """
+    use_utc(spark)
+    root = root or new_run_folder(spark, "forget_deleted_customers")
+    records = _records(spark, tables_dir, CUSTOMERS_TOPIC)
+    decoded = cdc.decode_changes(records)
+    forgotten = replica.deleted_keys(replica.change_rows(decoded, replica.CUSTOMER_ROW))
+    erased = replica.concerned_keys(records, decoded).join(forgotten, "id").select("partition", "offset").distinct()
+    kept = records.join(erased, ["partition", "offset"], "left_anti").select(records.columns)
+    sink_parquet(kept, f"{root}/archive")
+    return spark.read.parquet(f"{root}/archive")
+
+
 def cdc_replica_as_of(spark: SparkSession, tables_dir: str,
                       as_of: str = "2026-03-15T00:00:00Z") -> DataFrame:
     """The products replica as it stood at ``as_of`` (records up to that record time)."""
@@ -341,6 +360,24 @@ SELECT id, name, email, created_at FROM customer_changes WHERE k IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op <> 'd'
 """
 
+FORGET_DELETED_CUSTOMERS_SQL = CUSTOMER_CHANGES_CTE + """
+, forgotten AS (
+  SELECT k FROM customer_changes WHERE k IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY "offset" DESC) = 1 AND op = 'd'
+), message_keys AS (
+  SELECT "partition", "offset", try(decode(key)) AS t FROM change_records WHERE topic = 'crm.public.customers'
+), named AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN TRY_CAST(json_extract_string(t, '$.id') AS BIGINT) END AS id
+  FROM message_keys
+  UNION ALL
+  SELECT "partition", "offset", unnest([TRY_CAST(json_extract_string(before, '$.id') AS BIGINT), TRY_CAST(json_extract_string(after, '$.id') AS BIGINT)])
+  FROM decoded WHERE topic = 'crm.public.customers'
+)
+SELECT * FROM change_records
+WHERE topic = 'crm.public.customers'
+  AND ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM named JOIN forgotten ON id = k)
+"""
+
 CUSTOMER_HISTORY_SQL = CUSTOMER_CHANGES_CTE + """
 , seq AS (
   SELECT *, lag(op) OVER w AS prev_op, lag(id) OVER w AS p_id, lag(name) OVER w AS p_name,
