@@ -67,7 +67,8 @@ def neighbour_by_key(df: DataFrame, key: str, order: str, value: Column, out: st
     so no task holds more than a chunk of one key.  The row at each chunk's
     edge takes its neighbour from a table of one row per (key, chunk): the
     last (or first) value of each chunk, shifted to the neighbouring non-empty
-    chunk by a window over that much smaller table.
+    chunk by a window over that much smaller table.  It is joined on the key
+    and chunk by which the windows have already dealt out the rows.
     """
     previous = direction == "previous"
     df = df.withColumns({"_chunk": F.floor(F.col(order) / F.lit(chunk_size)), "_value": value})
@@ -79,8 +80,5 @@ def neighbour_by_key(df: DataFrame, key: str, order: str, value: Column, out: st
     by_key = Window.partitionBy(key).orderBy("_chunk")
     shifted = F.lag("_edge").over(by_key) if previous else F.lead("_edge").over(by_key)
     edges = edges.select(key, "_chunk", shifted.alias("_across"))
-    inner = df.filter(F.col(out).isNotNull())
-    edge_rows = (df.filter(F.col(out).isNull()).drop(out)
-                 .join(edges, [key, "_chunk"], "left")
-                 .withColumnRenamed("_across", out))
-    return inner.unionByName(edge_rows).drop("_chunk", "_value")
+    joined = df.join(edges, [key, "_chunk"], "left").withColumn(out, F.coalesce(out, "_across"))
+    return joined.drop("_chunk", "_value", "_across")
