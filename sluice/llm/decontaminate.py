@@ -1,8 +1,9 @@
 """Test items found in training documents, also when they were edited or paraphrased.
 
-Word n-grams of the items are looked up in every document. Those that are rare in
-the corpus, against the item's others, become seeds. Passages around seeds are aligned with
-the items by the Smith-Waterman algorithm, which allows for changed, added and left-out words.
+Word n-grams of the items are looked up in every document. Passages around them are aligned with
+the items by the Smith-Waterman algorithm, which allows for changed, added and left-out words. How
+often an n-gram occurs doesn't matter, since copies of an item make its own n-grams frequent. Common
+phrases cost little: a passage that lacks too many of an item's words isn't aligned with it.
 """
 
 from __future__ import annotations
@@ -12,15 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.text import WHITE_SPACE, gram_hashes, text_chunks, word_hashes, word_spans
 from sluice.session import stage
 
 GRAM_WORDS = 4
-#: An n-gram found so many times as often as the item's median one is a common phrase and no seed.
-COMMON_TIMES = 8
 #: Least share of an item's full alignment score for a match.
 MIN_SCORE = 0.5
 #: Bits of the filter of item n-grams that every task gets: 4 MB, whatever the size of the items.
@@ -117,18 +116,6 @@ def passages(docs: DataFrame, bits: np.ndarray, margin: int, gram_words: int = G
     return known.mapInArrow(each, "doc_id long, start long, words binary, grams array<long>")
 
 
-def seeds(grams: DataFrame, found: DataFrame) -> DataFrame:
-    """``(item_id, gram)``: the item's n-grams that aren't much more frequent in the corpus than its others.
-
-    What counts as rare is measured within the item, so that an item which leaked into very many
-    documents keeps its seeds, while common phrases in it have none.
-    """
-    counts = found.select(F.explode("grams").alias("g")).groupBy("g").count()
-    known = grams.select("item_id", "gram").distinct().join(counts, F.col("gram") == F.col("g"))
-    usual = F.median("count").over(Window.partitionBy("item_id"))
-    return known.withColumn("usual", usual).filter(F.col("count") <= COMMON_TIMES * F.col("usual")).select("item_id", "gram")
-
-
 def align(words: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     """The best Smith-Waterman score of ``item`` in ``words`` and the place after its last word there."""
     slope = np.arange(len(words) + 1) * -_GAP
@@ -154,7 +141,7 @@ def contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
     grams = stage(item_grams(words), "benchmark")
     longest = words.agg(F.max("n")).first()[0] or 0
     found = stage(passages(docs, gram_filter(grams), longest), "passages")
-    hits = found.select("doc_id", "start", F.explode("grams").alias("g")).join(seeds(grams, found), F.col("g") == F.col("gram"))
+    hits = found.select("doc_id", "start", F.explode("grams").alias("g")).join(grams.select("item_id", "gram").distinct(), F.col("g") == F.col("gram"))
     pairs = hits.select("doc_id", "start", "item_id").distinct()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +149,8 @@ def contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
             out = []
             for doc, start, item, passage, wanted in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 text, test = np.frombuffer(passage, np.uint64), np.frombuffer(wanted, np.uint64)
+                if np.isin(test, text).sum() < min_score * len(test):
+                    continue  # even if all these words matched, the score would be too low
                 score, end = align(text, test)
                 if score >= min_score * _MATCH * len(test):
                     _, back = align(text[:end][::-1], test[::-1])

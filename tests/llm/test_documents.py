@@ -198,6 +198,14 @@ def test_edited_items_are_found(spark, docs):
     assert [(r["score"], r["start_word"], r["end_word"]) for r in found if r["doc_id"] == 500] == [(1.0, 2, 42)]
 
 
+def test_all_edited_copies_of_an_item_are_found(spark):
+    item = [f"w{i}" for i in range(40)]  # made-up words
+    edited = " ".join("other" if i % 6 == 5 else w for i, w in enumerate(item))
+    rows = spark.createDataFrame([(0, " ".join(item)), *((i, edited) for i in range(1, 11))], "doc_id long, text string")
+    found = decontaminate.contamination(rows, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(11))
+
+
 def test_surrogates_keep_identity_and_format(spark):
     # invented persons, numbers and secrets
     texts = ["Frau Anna Schmidt (anna.s@mail.example) called +49 (30) 555-1234. Anna Schmidt paid with 4111 1111 1111 1111.",
