@@ -2,8 +2,8 @@
 
 Every document gets a vector of transformed text statistics. For each language and source the
 minimum covariance determinant (MCD) estimate finds the centre and covariance of the most compact
-three quarters of the documents, which odd documents can't pull away, and documents with a large
-Mahalanobis distance from it are rejected. All of it is DataFrame work.
+half of the documents, which odd documents can't pull away while they are fewer than the others, and
+documents with a large Mahalanobis distance from it are rejected. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 #: Share of a group that the estimate rests on, and its concentration steps.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 4
-#: What makes the covariance of the nearest three quarters of five normal statistics that of all.
-CORE_SCALE = 1.41
+#: What makes the covariance of the nearest half of five normal statistics that of all.
+CORE_SCALE = 1.91
 #: Groups with fewer documents share one estimate.
 MIN_GROUP = 100
 #: The transformed statistics, each with the least standard deviation that counts as spread. The
@@ -105,16 +105,24 @@ def _factors(params: DataFrame) -> DataFrame:
     return params.drop(*[f"v_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)])
 
 
+def _shortest_half(percentiles: str) -> Column:
+    """``length`` and ``low`` end of the shortest interval with half of the values, from percentiles 0 to 100."""
+    at = lambda i: F.get(F.col(percentiles), i)
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(50)), lambda i: F.struct((at(i + 50) - at(i)).alias("length"), at(i).alias("low"))))
+
+
 def mcd_estimates(rows: DataFrame) -> DataFrame:
     """Centre ``c_i`` and covariance factor ``l_i_j`` of the features for each ``_group`` of ``rows``.
 
-    It starts from medians and quartile ranges. Each step then takes the mean and covariance of the
+    It starts from the shortest interval that holds half of each statistic's values, which lies among
+    the usual documents even where a large minority is odd in the same way. Each step then takes the mean and covariance of the
     ``CORE_SHARE`` of the group that lies nearest, which never makes their determinant larger.
     """
     names = list(FEATURES)
-    quartiles = rows.groupBy("_group").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names])
-    params = quartiles.select("_group", *[F.col(n)[1].alias(f"c_{i}") for i, n in enumerate(names)], *[
-        (F.pow((F.col(n)[2] - F.col(n)[0]) / 1.35, 2) if i == j else F.lit(0.0)).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)])
+    percentiles = rows.groupBy("_group").agg(*[F.percentile_approx(n, [p / 100 for p in range(101)], 1000).alias(n) for n in names])
+    halves = stage(percentiles.select("_group", *[_shortest_half(n).alias(n) for n in names]), "mcd")
+    params = halves.select("_group", *[(F.col(n)["low"] + F.col(n)["length"] / 2).alias(f"c_{i}") for i, n in enumerate(names)], *[
+        (F.pow(F.col(n)["length"] / 1.35, 2) if i == j else F.lit(0.0)).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)])
     for _ in range(STEPS):
         near = _with_distance(rows.join(stage(_factors(params), "mcd"), "_group"))
         cuts = stage(near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut")), "mcd")

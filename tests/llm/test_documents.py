@@ -159,6 +159,15 @@ def test_outliers_are_rejected_and_usual_texts_kept(spark):
     assert kept == set(range(300))
 
 
+def test_a_large_minority_of_junk_is_rejected(spark):
+    rng = random.Random(4)
+    rows = [(i, _made_up_text(rng, words=rng.randrange(80, 200)), "en", "a") for i in range(300)]
+    # made-up junk: words of symbols in random order
+    rows += [(i, " ".join("".join(rng.choices("#*$%&|<>", k=5)) for _ in range(rng.randrange(80, 200))), "en", "a") for i in range(300, 500)]
+    found = outliers.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["base_failed"] for r in found) and {r["doc_id"] for r in found if r["kept"]} == set(range(300))
+
+
 def test_pieces_put_together_give_the_tokens(docs, plain):
     from tokenizers import Tokenizer
 
