@@ -46,7 +46,7 @@ class WaveletTree:
 
 
 class WindowIndex:
-    """An index of ``sequences`` of word codes (unsigned 32-bit) that knows for every run of
+    """An index of ``sequences`` of word codes (unsigned integers) that knows for every run of
     ``window`` words the smallest of the ``owners`` of sequences that hold it."""
 
     def __init__(self, sequences: list[np.ndarray], owners: np.ndarray, window: int) -> None:

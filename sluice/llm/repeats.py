@@ -71,7 +71,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
             hashes, edges, places, routes = _windows(data, offsets)
-            cuts, codes, out = np.searchsorted(places, edges), (hashes >> np.uint64(32)).astype(np.uint32), []
+            cuts, out = np.searchsorted(places, edges), []
             for row in range(len(offsets) - 1):
                 own, at = routes[cuts[row] : cuts[row + 1]], places[cuts[row] : cuts[row + 1]]
                 begin = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, int)
@@ -79,13 +79,13 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for a, b in zip(begin[shared], np.append(begin[1:], len(own))[shared], strict=True):
                     for a2 in range(a, b, STRETCH_WINDOWS):
                         last = min(b, a2 + STRETCH_WINDOWS) - 1
-                        out.append((int(own[a]), codes[at[a2] : at[last] + WINDOW_WORDS].tobytes(), batch.column(0)[first + row].as_py(), int(at[a2] - edges[row])))
+                        out.append((int(own[a]), hashes[at[a2] : at[last] + WINDOW_WORDS].tobytes(), batch.column(0)[first + row].as_py(), int(at[a2] - edges[row])))
             yield _batch(["route", "words", "doc_id", "start"], [pa.int64(), pa.binary(), pa.int64(), pa.int64()], out)
 
 
 def _search(routes: list[int], stretches: list[bytes], owners: list[int]) -> pa.RecordBatch:
     """Runs of windows with the same first owner in every stretch."""
-    sequences = [np.frombuffer(s, np.uint32) for s in stretches]
+    sequences = [np.frombuffer(s, np.uint64) for s in stretches]
     out = []
     for route, stretch, found in zip(routes, stretches, WindowIndex(sequences, np.array(owners), WINDOW_WORDS).first_owners(sequences), strict=True):
         begin = np.flatnonzero(np.append(True, np.diff(found) != 0))
@@ -106,7 +106,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, size = ([], [], []), 0
             for part, value in zip(held, (route, words, owner), strict=True):
                 part.append(value)
-            size += len(words) // 4
+            size += len(words) // 8
     if size:
         yield _search(*held)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sluice.llm import decontaminate, importance, language_id, outliers, packing, repeats, simhash, surrogates, token_totals
 from sluice.llm.components import connected_components
 from sluice.llm.fm_index import WindowIndex
+from sluice.llm.text import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {"en": "the and of with house water green little people over under stone", "de": "der und ein haus wasser kleine leute straße über größe schön zwischen"}
@@ -125,6 +126,19 @@ def test_repeats_match_a_plain_search(docs, plain):
         assert (rows[i]["n_words"], rows[i]["n_removed"], rows[i]["kept_sha256"]) == (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
 
 
+def test_passages_with_one_similar_hash_differ(spark):
+    # numbers whose hashes agree in their upper or lower half
+    names = np.array([f"{i:06d}" for i in range(400_000)])
+    hashes = word_hashes(np.frombuffer("".join(names).encode(), np.uint8), np.arange(len(names)) * 6, np.arange(1, len(names) + 1) * 6)
+    rows = []
+    for half in (hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)):
+        order = np.argsort(half)
+        k = int(np.flatnonzero(np.diff(half[order]) == 0)[0])
+        rows += [(len(rows) + i, " ".join([f"t{len(rows)}-{j}" for j in range(30)] + [str(names[order[k + i]])] + [f"u{len(rows)}-{j}" for j in range(29)])) for i in range(2)]
+    out = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["n_removed"] for r in out] == [0] * 4
+
+
 def test_index_finds_first_owners():
     rng = np.random.default_rng(3)
     for _ in range(30):
