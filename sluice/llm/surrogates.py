@@ -31,9 +31,24 @@ MALE = ("Alejandro Andreas Antoine Antonio Carlos Charles Christian Christopher
         "Peter Philippe Pierre Richard Robert Stefan Thomas Tobias William Wolfgang").split()
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mademoiselle Señora Señorita Sra Srta".split()
 MALE_TITLES = "Mr Herr Monsieur Señor Sr".split()
+#: More given names by gender that are found in texts, also in Cyrillic and Greek letters.
+MORE_FEMALE = ("Abigail Alexandra Alicia Amanda Amy Angela Angelika Anja Anke Anne Annette Antje Ashley Astrid Aurélie Barbara Beatriz Betty Birgit Brenda "
+               "Brigitte Carol Catherine Cécile Céline Cristina Cynthia Deborah Delphine Donna Dorothy Élodie Émilie Erika Françoise Gabriele Heather Helen Helga "
+               "Ingrid Isabelle Jana Jane Joan Josefa Joyce Judith Julie Karin Katharine Katja Kathleen Kelly Kerstin Kimberly Lena Lisa Lucy Manuela Margaret "
+               "Margarita Marina Marta Martina Megan Melissa Mercedes Michelle Mónica Nadine Nancy Natalie Nathalie Nina Pamela Pauline Pilar Rachel Raquel Rebecca "
+               "Renate Rosa Ruth Samantha Sandra Sharon Silke Silvia Simone Sonia Stefanie Stephanie Susanne Sylvie Teresa Ute Valérie Véronique Victoria Virginia "
+               "Анна Анастасия Валентина Вера Виктория Дарья Екатерина Елена Ирина Ксения Людмила Мария Надежда Наталья Ольга Светлана Татьяна Юлия "
+               "Αικατερίνη Άννα Βασιλική Ελένη Κατερίνα Μαρία Σοφία").split()
+MORE_MALE = ("Adam Alain Albert Alberto Alexander Alfred Álvaro Andrew André Ángel Anthony Arthur Benjamin Bernard Bernd Brian Bruno Christoph Claude Dennis Dieter "
+             "Dominik Donald Edward Emilio Enrique Eric Felipe Felix Florian Francisco Frédéric Friedrich Gary George Georg Gérard Gerhard Gregory Guillaume "
+             "Günter Harald Heinrich Heinz Helmut Henry Horst Ignacio Jack Jacob Jacques Jan Jason Jeffrey Jens Jérôme Joachim Jonas Jonathan Jorge Joseph Joshua Josef "
+             "Kenneth Kevin Larry Laurent Lukas Manfred Marc Marco Marcel Mario Markus Matthias Max Nicholas Olivier Oscar Otto Pascal Pedro Rafael Rainer Ralf Ramón "
+             "Raúl Ricardo Roberto Roger Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stephen Steven Sven Thierry Timothy Torsten Uwe Vicente Vincent Walter Werner "
+             "Александр Алексей Андрей Борис Владимир Дмитрий Иван Игорь Михаил Николай Олег Павел Пётр Сергей Юрий "
+             "Αλέξανδρος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος").split()
 TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
 
-_GENDER = dict.fromkeys(FEMALE, "given_f") | dict.fromkeys(MALE, "given_m")
+_GENDER = dict.fromkeys([*FEMALE, *MORE_FEMALE], "given_f") | dict.fromkeys([*MALE, *MORE_MALE], "given_m")
 _HINTS = frozenset([*_GENDER, *TITLES])
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\b\.?[  ]+)?(?P<names>[^\W\d_]+(?:['’-][^\W\d_]+)*(?:[  ]+[^\W\d_]+(?:['’-][^\W\d_]+)*){{0,2}})")
@@ -63,7 +78,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             start, end = m.span("value") if m["value"] else m.span()
             found.append((start, end, kind, m[0].lower() if kind == "ip" else text[start:end] if kind == "secret" else re.sub(r"[^0-9A-Za-z]", "", m[0])))
     if not _HINTS.isdisjoint(_WORD.findall(text)):
-        found += _names(text)
+        names = list(_names(text))
+        found += names + _further_mentions(text, names)
     out, at = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= at:
@@ -82,7 +98,7 @@ def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
             if not w[0][0].isupper() or w[0].isupper() and len(w[0]) > 1 or w[0] in TITLES:
                 break
             taken.append(w)
-        known = _GENDER.get(taken[0][0]) if taken else None
+        known = _GENDER.get(taken[0][0].partition("-")[0]) if taken else None
         at = start + (taken[-1].end() if taken and (m["title"] or known) else words[0].end())
         if not taken or not m["title"] and (not known or len(taken) < 2):
             continue
@@ -92,6 +108,21 @@ def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
             yield start + w.start(), start + w.end(), kind, w[0].casefold()
 
 
+def _further_mentions(text: str, names: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Every place of the names found in a text, also where one stands alone."""
+    kinds: dict[str, str] = {}
+    for _, _, kind, value in names:
+        if len(value) > 1:
+            kinds.setdefault(value, kind)
+    known = {(start, end) for start, end, _, _ in names}
+    spelled = sorted({text[a:b] for a, b, _, value in names if value in kinds}, key=len, reverse=True)
+    if not spelled:
+        return []
+    either = "|".join(re.escape(s) for x in spelled for s in dict.fromkeys((x, x.upper())))
+    places = re.finditer(rf"(?<![^\W\d_])(?:{either})(?![^\W\d_])", text)
+    return [(m.start(), m.end(), kinds[v], v) for m in places if m.span() not in known and (v := m[0].casefold()) in kinds]
+
+
 def _numbers(key: bytes, *parts: str) -> Callable[[int], int]:
     """A stream of keyed numbers: each call gives one below its argument."""
     seed, state = hmac.new(key, "\x1f".join(parts).encode(), hashlib.sha256).digest(), [0, 0]
@@ -153,7 +184,7 @@ def _spelled(plain: str, original: str, kind: str) -> str:
         code = re.match(r"\+\d{1,3}(?=[ .(-])", original)
         return (code[0] if code else "") + out[code.end() if code else 0 :]
     if kind == "surname" or kind.startswith("given"):
-        return plain[:1].upper() + plain[1:]
+        return plain.upper() if len(original) > 1 and original.isupper() else plain[:1].upper() + plain[1:]
     return plain.upper() if kind == "email" and original.isupper() else plain
 
 

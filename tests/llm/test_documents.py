@@ -246,6 +246,16 @@ def test_surrogates_keep_identity_and_format(spark):
     assert surrogates._luhn(card) == 0
 
 
+def test_every_mention_of_a_person_is_replaced():
+    # invented persons
+    text = "Maria Schmidt signed. Schmidt paid, and SCHMIDT's bank agreed. Lisa Brown, George Miller, Hans-Peter Weber and Иван Петров came."
+    out, _ = surrogates.replace_entities(text, b"k", {})
+    new = re.match(r"\w+ (\w+) signed", out)[1]
+    assert f"signed. {new} paid, and {new.upper()}'s bank" in out
+    for name in "Schmidt SCHMIDT Brown Miller Hans-Peter Weber Петров".split():
+        assert name not in out
+
+
 def test_colliding_entities_draw_again(spark):
     # made-up secrets of one hexadecimal digit, of which there are few
     values = "abcdef0"
