@@ -55,13 +55,17 @@ _NAME = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\b\.?[  ]+)?(?P<names>[
 _EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERS = re.compile(
-    r"(?P<secret>(?i:(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?)(?P<value>[\w/+=.-]{12,})"
+    r"(?P<secret>(?i:(?:passw(?:or)?[dt]|pwd|kennwort|mot de passe|contraseña)[\"']?\s*[:=]\s*[\"']?)(?P<password>(?=[^\s\"'<>]*[^\W_])[^\s\"'<>]{3,}[^\s\"'<>.,;:)])"
+    r"|(?i:(?:token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?)(?P<value>[\w/+=.-]{12,})"
     r"|\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,})\b)"
     rf"|(?<![\w.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?![\w]|\.\d)"
     r"|\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
     r"|(?<![\w+])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<![\w+])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)")
+    r"|(?<![\w+])(?P<phone>(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|0[1-9](?:[ .-]?\d{2}){4}|(?:\(0\d{2,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{1,5}){0,3}|[6-9]\d{2}(?: \d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})(?!\w)")
+#: What every match of ``_NUMBERS`` holds.
+_NUMBER_HINT = re.compile(r"\d|(?i:token|secret|passw|pwd|kennwort|mot de passe|contraseña|key)|gh[pousr]_|sk-")
 
 _ONSETS, _VOWELS, _ENDINGS = "b br d dr f fr g gr h k kl l m n p r s st t tr v w".split(), "a e i o u".split(), "nd rt ll s n r m ck lt".split()
 _MAX_DRAWS = 50
@@ -72,10 +76,10 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
-    if any(d in text for d in "0123456789") or "oken" in text or "ecret" in text or "assw" in text:
+    if _NUMBER_HINT.search(text):
         for m in _NUMBERS.finditer(text):
-            kind = m.lastgroup if m.lastgroup != "value" else "secret"
-            start, end = m.span("value") if m["value"] else m.span()
+            kind = m.lastgroup
+            start, end = m.span("value") if m["value"] else m.span("password") if m["password"] else m.span()
             found.append((start, end, kind, m[0].lower() if kind == "ip" else text[start:end] if kind == "secret" else re.sub(r"[^0-9A-Za-z]", "", m[0])))
     if not _HINTS.isdisjoint(_WORD.findall(text)):
         names = list(_names(text))
@@ -157,6 +161,8 @@ def _luhn(digits: str) -> int:
 def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     """The surrogate of an entity in its plain spelling; ``draw`` counts earlier ones that collided."""
     below = _numbers(key, kind, value, str(draw))
+    if kind == "secret":
+        value += "".join(filter(str.isalnum, value))[-1:] * (draw // 4)  # there are few short ones
     if kind.startswith("given") and draw < 3 and value[0].isascii():
         names = FEMALE if kind == "given_f" else MALE if kind == "given_m" else FEMALE + MALE
         return names[below(len(names))].casefold()
@@ -173,6 +179,8 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     out = "".join(_like(c, below) for c in value)
     if kind == "card" and _luhn(value) == 0:
         out = next(out[:-1] + str(d) for d in range(10) if _luhn(out[:-1] + str(d)) == 0)
+    if kind == "phone" and value[0] == "0":
+        out = (prefix := re.match("00?", value)[0]) + out[len(prefix) :]  # the prefix of national and foreign numbers
     return value[:2] + out[2:] if kind == "iban" else out
 
 

@@ -256,6 +256,15 @@ def test_every_mention_of_a_person_is_replaced():
         assert name not in out
 
 
+def test_national_numbers_and_short_passwords_are_replaced():
+    # made-up numbers and passwords
+    for private in ("030 1234567", "01 23 45 67 89", "555 123 4567", "(030) 1234567", "0171/1234567", "612 345 678"):
+        assert private not in surrogates.replace_entities(f"Call {private}, please.", b"k", {})[0], private
+    for marker, private in (("password: ", "Summer2024"), ("PASSWORD=", "CorrectHorseBattery"), ("api_key: ", "AbCdEfGhIjKlMnOp"), ("Passwort: ", "geheim")):
+        out, n = surrogates.replace_entities(f"{marker}{private}.", b"k", {})
+        assert n == 1 and out.startswith(marker) and private not in out, private
+
+
 def test_colliding_entities_draw_again(spark):
     # made-up secrets of one hexadecimal digit, of which there are few
     values = "abcdef0"
