@@ -15,6 +15,7 @@ import hmac
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,14 +33,14 @@ MALE = ("Alejandro Andreas Antoine Antonio Carlos Charles Christian Christopher
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mademoiselle Señora Señorita Sra Srta".split()
 MALE_TITLES = "Mr Herr Monsieur Señor Sr".split()
 #: More given names by gender that are found in texts, also in Cyrillic and Greek letters.
-MORE_FEMALE = ("Abigail Alexandra Alicia Amanda Amy Angela Angelika Anja Anke Anne Annette Antje Ashley Astrid Aurélie Barbara Beatriz Betty Birgit Brenda "
+FEMALE += ("Abigail Alexandra Alicia Amanda Amy Angela Angelika Anja Anke Anne Annette Antje Ashley Astrid Aurélie Barbara Beatriz Betty Birgit Brenda "
                "Brigitte Carol Catherine Cécile Céline Cristina Cynthia Deborah Delphine Donna Dorothy Élodie Émilie Erika Françoise Gabriele Heather Helen Helga "
                "Ingrid Isabelle Jana Jane Joan Josefa Joyce Judith Julie Karin Katharine Katja Kathleen Kelly Kerstin Kimberly Lena Lisa Lucy Manuela Margaret "
                "Margarita Marina Marta Martina Megan Melissa Mercedes Michelle Mónica Nadine Nancy Natalie Nathalie Nina Pamela Pauline Pilar Rachel Raquel Rebecca "
                "Renate Rosa Ruth Samantha Sandra Sharon Silke Silvia Simone Sonia Stefanie Stephanie Susanne Sylvie Teresa Ute Valérie Véronique Victoria Virginia "
                "Анна Анастасия Валентина Вера Виктория Дарья Екатерина Елена Ирина Ксения Людмила Мария Надежда Наталья Ольга Светлана Татьяна Юлия "
                "Αικατερίνη Άννα Βασιλική Ελένη Κατερίνα Μαρία Σοφία").split()
-MORE_MALE = ("Adam Alain Albert Alberto Alexander Alfred Álvaro Andrew André Ángel Anthony Arthur Benjamin Bernard Bernd Brian Bruno Christoph Claude Dennis Dieter "
+MALE += ("Adam Alain Albert Alberto Alexander Alfred Álvaro Andrew André Ángel Anthony Arthur Benjamin Bernard Bernd Brian Bruno Christoph Claude Dennis Dieter "
              "Dominik Donald Edward Emilio Enrique Eric Felipe Felix Florian Francisco Frédéric Friedrich Gary George Georg Gérard Gerhard Gregory Guillaume "
              "Günter Harald Heinrich Heinz Helmut Henry Horst Ignacio Jack Jacob Jacques Jan Jason Jeffrey Jens Jérôme Joachim Jonas Jonathan Jorge Joseph Joshua Josef "
              "Kenneth Kevin Larry Laurent Lukas Manfred Marc Marco Marcel Mario Markus Matthias Max Nicholas Olivier Oscar Otto Pascal Pedro Rafael Rainer Ralf Ramón "
@@ -48,7 +49,7 @@ MORE_MALE = ("Adam Alain Albert Alberto Alexander Alfred Álvaro Andrew André 
              "Αλέξανδρος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος").split()
 TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
 
-_GENDER = dict.fromkeys([*FEMALE, *MORE_FEMALE], "given_f") | dict.fromkeys([*MALE, *MORE_MALE], "given_m")
+_GENDER = dict.fromkeys(FEMALE, "given_f") | dict.fromkeys(MALE, "given_m")
 _HINTS = frozenset([*_GENDER, *TITLES])
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\b\.?[  ]+)?(?P<names>[^\W\d_]+(?:['’-][^\W\d_]+)*(?:[  ]+[^\W\d_]+(?:['’-][^\W\d_]+)*){{0,2}})")
@@ -158,14 +159,31 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+@lru_cache(maxsize=4)
+def _other_names(key: bytes) -> dict[tuple[str, str], str]:
+    """The surrogate of each listed given name: the next one of its gender and script in a keyed order.
+
+    So none is its own surrogate, and no two of a gender share one.
+    """
+    pools: dict[tuple[str, str], list[str]] = {}
+    for name, kind in _GENDER.items():
+        pools.setdefault((kind, unicodedata.name(name[0]).split()[0]), []).append(name.lower())
+    out = {}
+    for (kind, _), names in pools.items():
+        names.sort(key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
+        out |= {(kind, a.casefold()): b for a, b in zip(names, names[1:] + names[:1], strict=True)}
+    return out
+
+
 def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     """The surrogate of an entity in its plain spelling; ``draw`` counts earlier ones that collided."""
     below = _numbers(key, kind, value, str(draw))
-    if kind == "secret":
+    if kind == "secret" or kind == "surname" or kind.startswith("given"):
         value += "".join(filter(str.isalnum, value))[-1:] * (draw // 4)  # there are few short ones
-    if kind.startswith("given") and draw < 3 and value[0].isascii():
-        names = FEMALE if kind == "given_f" else MALE if kind == "given_m" else FEMALE + MALE
-        return names[below(len(names))].casefold()
+    if kind.startswith("given"):
+        parts = [_other_names(key).get((kind, part)) for part in value.split("-")]
+        if all(parts) and not draw:
+            return "-".join(parts)
     if (kind == "surname" or kind.startswith("given")) and unicodedata.name(value[0], "").startswith("LATIN"):
         part = lambda options: options[below(len(options))]
         ending = {"given_f": "a", "given_m": "o"}.get(kind) or part(_VOWELS) + part(_ENDINGS)
@@ -192,7 +210,7 @@ def _spelled(plain: str, original: str, kind: str) -> str:
         code = re.match(r"\+\d{1,3}(?=[ .(-])", original)
         return (code[0] if code else "") + out[code.end() if code else 0 :]
     if kind == "surname" or kind.startswith("given"):
-        return plain.upper() if len(original) > 1 and original.isupper() else plain[:1].upper() + plain[1:]
+        return plain.upper() if len(original) > 1 and original.isupper() else "-".join(p[:1].upper() + p[1:] for p in plain.split("-"))
     return plain.upper() if kind == "email" and original.isupper() else plain
 
 
@@ -215,7 +233,8 @@ def redraws(mentions: DataFrame, key: bytes) -> DataFrame:
     """``(kind, value, draw)`` of the entities in ``mentions`` (``kind``, ``value``, ``shown``) that must draw again.
 
     Of the entities with one surrogate the smallest keeps it. None may have a surrogate that is
-    itself an entity of the corpus. Given names are exempt: they are shared by many people.
+    itself an entity of the corpus. Listed given names are exempt: their surrogates differ anyway, and
+    are names of other people.
     """
 
     @F.pandas_udf("string")
@@ -224,7 +243,8 @@ def redraws(mentions: DataFrame, key: bytes) -> DataFrame:
 
         return pd.Series([_normal(k, _spelled(surrogate(key, k, v, d), s, k)) for k, v, s, d in zip(kind, value, shown, draw, strict=True)], dtype=object)
 
-    entities = stage(mentions.filter("kind not like 'given%'").groupBy("kind", "value").agg(F.min("shown").alias("shown")), "entities")
+    listed = F.col("kind").like("given%") & F.col("value").isin([n.casefold() for n in _GENDER])
+    entities = stage(mentions.filter(~listed).groupBy("kind", "value").agg(F.min("shown").alias("shown")), "entities")
     own = entities.select(F.col("kind").alias("k"), F.col("value").alias("v"))
     draws = entities.withColumn("draw", F.lit(0))
     moved = None

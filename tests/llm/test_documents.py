@@ -265,6 +265,14 @@ def test_national_numbers_and_short_passwords_are_replaced():
         assert n == 1 and out.startswith(marker) and private not in out, private
 
 
+def test_given_names_have_distinct_surrogates_other_than_themselves():
+    for key in (b"k", b"l", b"m"):
+        for kind in ("given_f", "given_m"):
+            names = {n.casefold() for n, k in surrogates._GENDER.items() if k == kind}
+            new = {n: surrogates.surrogate(key, kind, n) for n in names}
+            assert len(set(new.values())) == len(names) and all(n != s.casefold() for n, s in new.items())
+
+
 def test_colliding_entities_draw_again(spark):
     # made-up secrets of one hexadecimal digit, of which there are few
     values = "abcdef0"
