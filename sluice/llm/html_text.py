@@ -33,6 +33,8 @@ _DROPPED_NAMES = frozenset(
     "consent cookie cookies disqus disclaimer feedback footer footnav gdpr header login masthead menu menus modal nav navbar navigation newsletter "
     "notice notices overlay pager pagination popup promo promoted promotion recommended related replies reply respond search share sharing "
     "sidebar signup skyscraper social sponsor sponsored subscribe subscription toolbar topbar widget widgets".split())
+#: Those of them that mark what readers wrote, which can be longer than the article.
+_READER_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
 #: Elements that end without a tag, each with those whose start ends it; any block ends a paragraph.
 _ENDS = {"p": frozenset(), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 #: A neighbour joins the best container with this share of its points, or as a paragraph of this length.
@@ -45,6 +47,8 @@ class _Node:
     tag: str
     parent: _Node | None = None
     dropped: bool = False
+    may_wrap: bool = False  # a form or a name of furniture, which can also stand around the whole page
+    text_points: float = 0.0
     children: list = field(default_factory=list)  # elements and texts in page order
     chars: int = 0
     link_chars: int = 0
@@ -61,6 +65,13 @@ def _attributes(text: str) -> dict[str, str]:
     return {(m[1] or m[5]).lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
+def _may_wrap(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether only a form's tag or a name makes the element furniture, and no reader comments."""
+    names = {n.lower() for n in _NAME_PART.findall(attributes.get("class", "") + " " + attributes.get("id", ""))}
+    others = {k: v for k, v in attributes.items() if k not in ("class", "id")}
+    return not names & _READER_NAMES and not _is_furniture("div" if tag == "form" else tag, others)
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _DROPPED:
         return True
@@ -110,6 +121,7 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
         if tag != "br":
             attributes = _attributes(m[3]) if m[3].strip(" /\t\n") else {}
             node.dropped = _is_furniture(tag, attributes)
+            node.may_wrap = node.dropped and _may_wrap(tag, attributes)
         here.children.append(node)
         nodes.append(node)
         if tag in _RAW:
@@ -120,6 +132,18 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
     return root, nodes
 
 
+def _keep_wrappers(nodes: list[_Node]) -> None:
+    """Keep the forms and named wrappers that hold most of the page's text, by length and commas."""
+    for node in reversed(nodes):
+        if node.tag != "a":
+            node.text_points += sum(min(len(c) / 100, 3) + c.count(",") for c in node.children if isinstance(c, str) and not c.isspace())
+        if node.parent is not None and (node.may_wrap or not node.dropped):
+            node.parent.text_points += node.text_points
+    for node in nodes:
+        if node.may_wrap and node.text_points > nodes[0].text_points / 2:
+            node.dropped = False
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Characters, links and inner blocks of every element, children before parents."""
     for node in reversed(nodes):
@@ -184,6 +208,8 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     _, nodes = _tree(page)
+    if any(n.may_wrap for n in nodes):
+        _keep_wrappers(nodes)
     _measure(nodes)
     best = _score(nodes)
     if best is None:

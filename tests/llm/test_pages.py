@@ -20,6 +20,12 @@ def test_neighbours_join_and_link_lists_go():
     assert main_text(page) == "\n\n".join([LONG] * 3)
 
 
+def test_wrappers_around_the_page_stay():
+    inside = f"<div class=sidebar>{LONG}</div><p>{LONG}</p><p>{LONG}</p><select><option>{LONG}</select><input><button>Send</button>"
+    for page in (f"<body><form id=aspnetForm>{inside}</form>", f"<form><article>{inside}</article></form>", f'<div class="content no-sidebar">{inside}</div><p>Imprint</p>'):
+        assert main_text(page) == f"{LONG}\n\n{LONG}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p"), (5, "<script>x"), (6, "a < b &am"), (7, "<div>" * 3000 + "<p>deep"), (8, "</p></div>x</b>")]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
