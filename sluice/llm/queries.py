@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, html_text, importance, language_id, outliers, packing, repeats, simhash, surrogates
+from sluice.llm import decontaminate, html_text, importance, language_id, outliers, packing, repeats, simhash, surrogates, word_bpe
 
 #: The share of documents that importance resampling draws.
 RESAMPLED_SHARE = 0.8
@@ -83,3 +83,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the passages that an earlier one has: word counts and the checksum of what stays."""
     kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def documents_through_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's word-level tokens, counted, and checksums of their ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", word_bpe.encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.withColumn("decoded", word_bpe.decode(F.col("ids"), path))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
