@@ -21,8 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters of text whose words are held at a time, and words whose ids a worker remembers.
-RUN_CHARS = 1 << 20
-REMEMBERED_WORDS = 1 << 19
+RUN_CHARS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 #: Longer words are rare and aren't remembered.
 REMEMBERED_CHARS = 64
 #: Words up to this length are merged by scanning their pairs, longer ones with a heap.
@@ -278,8 +278,9 @@ def vocabulary(path: str) -> tuple[WordBPE, dict[str, bytes]]:
 @lru_cache(maxsize=2)
 def _names(path: str) -> pa.Array:
     """The token of each id, null where there is none."""
-    model, _ = vocabulary(path)
-    words = {i: w for w, i in (model.vocab | model.special).items()}
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    words = {i: w for w, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
     return pa.array([words.get(i) for i in range(max(words) + 1)])
 
 
