@@ -13,24 +13,33 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters of text whose words are held at a time, and words whose ids a worker remembers.
 RUN_CHARS = 1 << 19
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 18
 #: Longer words are rare and aren't remembered.
 REMEMBERED_CHARS = 64
 #: Words up to this length are merged by scanning their pairs, longer ones with a heap.
 SCANNED_LETTERS = 256
 
-_WORD = re.compile(r"[^\t-\r ]+")
 _GAP = re.compile(r"[\t-\r ]")
-_OTHER_GAP = re.compile(r"[^\S\n]")
+#: Beyond Latin letters, common signs and white space, character classes differ between Unicode versions.
+_RARE = re.compile("[^\t-\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027\u20ac]")
+
+
+def byte_letters() -> str:
+    """The printable character by which byte-level vocabularies write each of the 256 bytes."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in plain else next(others)) for b in range(256))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -56,6 +65,7 @@ class WordBPE:
                 t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError(f"{path} is no plain word-level BPE vocabulary")
         library = Tokenizer.from_file(path)
+        self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._normalise, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         vocab: dict[str, int] = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -74,13 +84,8 @@ class WordBPE:
         order = np.argsort(pairs[:, 0] * self.size + pairs[:, 1])
         self._pairs, self._made = (pairs[:, 0] * self.size + pairs[:, 1])[order], made[order]
         self.merged = {(a, b): m for (a, b), m in zip(pairs.tolist(), made.tolist(), strict=True)}
-        # byte-level vocabularies write each byte as one of the first few hundred characters
-        self._letter, self._last_letter = np.full(512, -1, np.int64), np.full(512, -1, np.int64)
-        for word, i in vocab.items():
-            if len(word) == 1:
-                self._letter[ord(word)] = i
-            elif len(word) == 1 + len(self.suffix) and word.endswith(self.suffix):
-                self._last_letter[ord(word[0])] = i
+        self._letter = np.array([vocab[c] for c in byte_letters()])
+        self._last_letter = np.array([vocab[c + self.suffix] for c in byte_letters()])
         self._build_trie(made)
 
     def _build_trie(self, made: np.ndarray) -> None:
@@ -204,39 +209,26 @@ class WordBPE:
             out[w] = self.merge(letters[begins[w] : stops[w]].tolist())
         return out
 
-    def _words(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The words that the vocabulary's own rules find in ``texts``, and the text of each."""
-        joined = "\n".join(texts)
-        if not _OTHER_GAP.search(joined):  # one call for all: the spaces left are those between texts
-            joined = self._normalise(joined)
-            gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == 0x20)
-            found = self._split(joined)
-            return [w for w, _ in found], np.searchsorted(gaps, np.array([at for _, (at, _) in found], np.int64))
-        if len(texts) == 1:
-            words = [w for w, _ in self._split(self._normalise(joined))]
-            return words, np.zeros(len(words), np.int64)
-        half = len(texts) // 2
-        (first, of_first), (second, of_second) = self._words(texts[:half]), self._words(texts[half:])
-        return first + second, np.append(of_first, of_second + half)
-
-    def encode_all(self, texts: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each text, a run without ASCII white space, as little-endian 32-bit integers."""
-        texts = list(texts)
-        out = dict.fromkeys(texts, b"")
-        if not texts:
-            return out
-        words, owner = self._words(texts)
-        if words:
-            points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-            stops = np.cumsum([len(w) for w in words])
-            letters = self._letter[points]
-            letters[stops - 1] = self._last_letter[points[stops - 1]]
-            ids = self.encode_words(letters, stops)
-            flat = np.fromiter(chain.from_iterable(ids), "<i4").tobytes()
-            ends = np.cumsum([0, *map(len, ids)])
-            own = 4 * ends[np.searchsorted(owner, np.arange(len(texts) + 1))]
-            out = {t: flat[a:b] for t, a, b in zip(texts, own.tolist(), own[1:].tolist(), strict=False)}
-        return out
+    def words(self, text: str) -> list[str]:
+        """The words of ``text``, normalised, by the vocabulary's own rules."""
+        if not _RARE.search(text) and is_normalized("NFC", text):
+            return self._pattern.findall(text.lower())
+        text = self._normalise(text)
+        return [text[a:b] for _, (a, b) in self._split(text)]
+
+    def encode_all(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit integers."""
+        if not words:
+            return []
+        data = [w.encode() for w in words]
+        stops = np.cumsum([len(d) for d in data])
+        raw = np.frombuffer(b"".join(data), np.uint8)
+        letters = self._letter[raw]
+        letters[stops - 1] = self._last_letter[raw[stops - 1]]
+        ids = self.encode_words(letters, stops)
+        flat = np.fromiter(chain.from_iterable(ids), "<i4").tobytes()
+        ends = (4 * np.cumsum([0, *map(len, ids)])).tolist()
+        return [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
     def encode(self, texts: Iterable[str], known: dict[str, bytes]) -> list[bytes]:
         """The ids of whole texts; ``known`` remembers those of short words between calls."""
@@ -250,7 +242,7 @@ class WordBPE:
                 while start < len(part):
                     gap = _GAP.search(part, start + RUN_CHARS)
                     end = gap.end() if gap else len(part)
-                    held.append((out[-1], [part] if part in self.special else _WORD.findall(part, start, end)))
+                    held.append((out[-1], [part] if part in self.special else self.words(part[start:end])))
                     size, start = size + end - start, end
                     if size > RUN_CHARS:
                         self._settle(held, known)
@@ -263,10 +255,13 @@ class WordBPE:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         known.update((s, np.array([i], "<i4").tobytes()) for s, i in self.special.items())
-        new = self.encode_all({w for _, words in held for w in words if w not in known})
-        known.update((w, i) for w, i in new.items() if len(w) <= REMEMBERED_CHARS)
+        new = list({w for _, words in held for w in words if w not in known})
+        known.update(zip(new, self.encode_all(new), strict=True))
         for text, words in held:
-            text.append(b"".join([known[w] if w in known else new[w] for w in words]))
+            text.append(b"".join(map(known.__getitem__, words)))
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
 
 
 @lru_cache(maxsize=2)

@@ -70,3 +70,13 @@ def test_scanning_and_heap_merge_alike(path):
     for _ in range(300):
         letters = [model.vocab[c] for c in rng.choices("aeinrst", k=rng.randrange(1, 60))]
         assert model.merge(letters) == model._merge_long(letters)
+
+
+def test_common_characters_split_as_in_the_library(path):
+    model, _ = word_bpe.vocabulary(path)
+    common = [chr(i) for i in range(0x2100) if not word_bpe._RARE.search(chr(i))]
+    assert len(common) > 500
+    for c in common:
+        for text in (f"a{c}b", f"1{c}2", f"!{c}'", f"{c}{c.upper()} {c}'s"):
+            plain = model._normalise(text)
+            assert model.words(text) == [plain[a:b] for _, (a, b) in model._split(plain)], text
