@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction: the accepted shape of an integer field.
-INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Optional sign, digits with optional fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def round_half_up(col: Column, scale: int, precision: int) -> Column:
@@ -36,7 +36,8 @@ def parse_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
     give null, as does a value outside ``decimal(precision, scale)``.
     """
     t = F.trim(text)
-    exact = t.try_cast("decimal(38,18)")
+    # places beyond the 18th are cut, since the cast would round them and so round twice
+    exact = F.regexp_replace(t, r"^([^.eE]*\.[0-9]{18})[0-9]+\z", "$1").try_cast("decimal(38,18)")
     return F.when(t.rlike(DECIMAL_TEXT), round_half_up(exact, scale, precision))
 
 

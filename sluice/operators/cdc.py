@@ -119,11 +119,11 @@ def cdc_filter_tables(decoded: DataFrame, include: Sequence[str]) -> DataFrame:
     pattern = "|".join(f"(?:{p})" for p in include)
     name = F.concat_ws(".", "schema", "table")
     return decoded.filter(F.col("schema").isNotNull() & F.col("table").isNotNull()
-                          & name.rlike(f"^(?:{pattern})$"))
+                          & name.rlike(rf"\A(?:{pattern})\z"))
 
 
 # A topic named server.schema.table: three non-empty dot-free parts.
-THREE_PART_TOPIC = r"^([^.]+)\.([^.]+)\.([^.]+)$"
+THREE_PART_TOPIC = r"^([^.]+)\.([^.]+)\.([^.]+)\z"
 
 
 def cdc_route_topic(topic, regex: str = THREE_PART_TOPIC, replacement: str = "$3"):

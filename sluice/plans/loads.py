@@ -6,6 +6,7 @@ What a run wrote counts once its version is committed below ``root``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from sluice.functions.numbers import parse_decimal
 from sluice.functions.times import utc_date
 from sluice.operators.events import decode_events
+from sluice.operators.log import committed_changes, last_rows
 from sluice.operators.sales import type_sales
 from sluice.plans.events import EVENTS_DECODE_SQL
 from sluice.plans.lake import TYPED_SALES_CTE
 from sluice.session import new_run_folder, use_utc
-from sluice.sinks.topics import sink_topic, to_messages
+from sluice.sinks.topics import to_messages
 from sluice.sources.files import read_table
 from sluice.streaming.state import BatchVersions
 
@@ -52,7 +54,8 @@ def cdc_log_capture(spark: SparkSession, tables_dir: str, table: str = "public.p
                .select("lsn", "commit_lsn", "committed_at", "op", "id", "name", "price", "updated_at"))
     versions.write(changes, "changes", version)
     new = spark.read.parquet(versions.path("changes", version))
-    sink_topic(to_messages(new.repartition("id").sortWithinPartitions("commit_lsn", "lsn"), table, "id"), f"{root}/topic")
+    # a run that stops before its commit is repeated under the same version, which replaces these messages
+    versions.write(to_messages(new.repartition("id").sortWithinPartitions("commit_lsn", "lsn"), table, "id"), "topic", version)
     top = new.agg(F.max("commit_lsn")).first()[0]
     top = top if top is not None else -1 if last is None else last["captured_lsn"]
     versions.commit(spark, version, {"captured_lsn": top}, "captured_lsn bigint")
@@ -104,21 +107,59 @@ def sales_files_load_once(spark: SparkSession, tables_dir: str, root: str | None
 
 def warehouse_facts_backfill(spark: SparkSession, tables_dir: str, root: str | None = None,
                              load_time: str = LOAD_TIME) -> DataFrame:
-    """The warehouse facts with the topic's events that they lack added as one new loader batch."""
+    """The warehouse facts with the topic's events that they lack added as one new loader batch.
+
+    Only added rows are written, one batch for each run. A later run reads the fact table as it is then,
+    with what was loaded since, and adds events that neither it nor an earlier run has.
+    """
     use_utc(spark)
     root = root or new_run_folder(spark, "warehouse_facts_backfill")
     versions, last, version = _next(spark, root)
-    facts = read_table(spark, tables_dir, "warehouse_facts") if last is None else spark.read.parquet(versions.path("facts", last["batch"]))
+    facts = read_table(spark, tables_dir, "warehouse_facts")
+    if last is not None:
+        facts = facts.unionByName(spark.read.schema(facts.schema).parquet(*[versions.path("added", v) for v in range(version)]))
     events = decode_events(read_table(spark, tables_dir, "event_records")).filter("event_id is not null")
     row = F.struct("user_id", "event_type", "amount", "event_time")
     missing = (events.join(facts.select("event_id").distinct(), "event_id", "left_anti")
                .groupBy("event_id").agg(F.min_by(row, F.struct("partition", "offset")).alias("row")).select("event_id", "row.*"))
     batch = facts.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).scalar()
     added = missing.withColumns({"ds": utc_date(F.col("event_time")), "batch_id": batch.cast("bigint"),
-                                 "loaded_at": F.lit(dt.datetime.fromisoformat(load_time))})
-    versions.write(facts.unionByName(added), "facts", version)
+                                 "loaded_at": F.lit(dt.datetime.fromisoformat(load_time))}).select(facts.columns)
+    versions.write(added, "added", version)
     versions.commit(spark, version)
-    return spark.read.parquet(versions.path("facts", version))
+    return facts.unionByName(spark.read.schema(facts.schema).parquet(versions.path("added", version)))
+
+
+PRODUCT_TABLES = ("public.products", "public.products_staging")
+REPLICA_MOMENT = "2026-03-20T00:00:00+00:00"
+
+
+def products_tables_one_commit(spark: SparkSession, tables_dir: str, tables: Sequence[str] = PRODUCT_TABLES,
+                               moment: str = REPLICA_MOMENT, root: str | None = None) -> DataFrame:
+    """Replicas of several tables of one database, all as of the last commit up to ``moment``.
+
+    One commit of a version advances every replica by the same whole transactions. A later run with a later moment
+    applies only what was committed since. Deleted rows stay in the replicas' state, so that nothing revives them.
+    """
+    use_utc(spark)
+    root = root or new_run_folder(spark, "products_tables_one_commit")
+    versions, last, version = _next(spark, root)
+    until = dt.datetime.fromisoformat(moment)
+    log = read_table(spark, tables_dir, "source_log")
+    applied = None
+    if last is not None:
+        applied = last["log_end"], last["until"].astimezone(dt.timezone.utc)
+        if last["table_names"] != "\n".join(tables) or until < applied[1]:
+            raise ValueError(f"the replicas below {root} hold other tables or a later moment")
+    log_end = log.agg(F.coalesce(F.max("lsn"), F.lit(-1))).first()[0]
+    state = last_rows(committed_changes(log.filter(F.col("lsn") <= log_end), tables, until, applied))
+    if last is not None:
+        state = last_rows(state.unionByName(spark.read.schema(state.schema).parquet(versions.path("replicas", last["batch"]))))
+    # one folder for each table, replaced if a stopped run is repeated
+    state.repartition("table_name", "id").write.mode("overwrite").partitionBy("table_name").parquet(versions.path("replicas", version))
+    versions.commit(spark, version, {"log_end": log_end, "until": until, "table_names": "\n".join(tables)}, "log_end bigint, until timestamp, table_names string")
+    replicas = spark.read.schema(state.schema).parquet(versions.path("replicas", version))
+    return replicas.filter("action <> 'delete'").select("table_name", "id", "name", "price", "updated_at", "commit_lsn")
 
 
 # DuckDB SQL stating what a first run returns, over the raw tables registered as views.
@@ -167,3 +208,15 @@ SELECT event_id, user_id, event_type, amount, event_time, CAST(event_time AS DAT
   (SELECT coalesce(max(batch_id), 0) + 1 FROM warehouse_facts), TIMESTAMP '2026-04-01 00:00:00'
 FROM missing
 """
+
+PRODUCTS_TABLES_ONE_COMMIT_SQL = """
+WITH commits AS (
+  SELECT xid, min(lsn) AS commit_lsn, arg_min(logged_at, lsn) AS committed_at FROM source_log WHERE action = 'commit' GROUP BY xid
+), latest AS (
+  SELECT * FROM source_log JOIN commits USING (xid)
+  WHERE table_name IN ('public.products', 'public.products_staging') AND action IN ('insert', 'update', 'delete')
+    AND id IS NOT NULL AND committed_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY commit_lsn DESC, lsn DESC) = 1
+)
+SELECT table_name, id, name, price, timezone('UTC', updated_at) AS updated_at, commit_lsn FROM latest WHERE action <> 'delete'
+"""

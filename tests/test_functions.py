@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.functions import parse_date, parse_iso_timestamp, utc_date
+from sluice.functions import cast_numeric, parse_date, parse_iso_timestamp, utc_date
+from sluice.operators.cdc import cdc_filter_tables
 
 UTC = dt.timezone.utc
 
@@ -42,3 +43,13 @@ def test_utc_date_ignores_the_session_zone(spark):
     ("2024/01/05", None), ("05/01/2024", None), (" 2024-01-05", None), (None, None)])
 def test_dates_in_exact_form(spark, text, expected):
     assert spark.createDataFrame([(text,)], "t string").select(parse_date(F.col("t"))).first()[0] == expected
+
+
+def test_line_breaks_and_long_fractions(spark):
+    """A text counts as a whole: a line break at its end makes it no number, time or table name."""
+    row = spark.createDataFrame([("5\n", "2026-03-01\n", "2026-03-01T00:00:00Z\n", "0.0049999999999999999999")], "n string, d string, t string, long string")
+    n, long = F.col("n"), F.col("long")
+    got = row.select(cast_numeric(n, "int"), cast_numeric(n, "decimal(10,2)"), parse_date(F.col("d")), parse_iso_timestamp(F.col("t")), cast_numeric(long, "decimal(10,2)")).first()
+    assert got[:4] == (None, None, None, None) and got[4] == 0
+    tables = spark.createDataFrame([("public", "products\n"), ("public", "products")], "schema string, table string")
+    assert [r["table"] for r in cdc_filter_tables(tables, [r"public\.products"]).collect()] == ["products"]

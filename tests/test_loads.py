@@ -14,7 +14,8 @@ from sluice.plans import cdc, lake, loads
 from tests.oracle import assert_same
 
 JOBS = [(loads.cdc_log_capture, loads.CDC_LOG_CAPTURE_SQL), (loads.products_checked_load, loads.PRODUCTS_CHECKED_LOAD_SQL),
-        (loads.sales_files_load_once, loads.SALES_FILES_LOAD_ONCE_SQL), (loads.warehouse_facts_backfill, loads.WAREHOUSE_FACTS_BACKFILL_SQL)]
+        (loads.sales_files_load_once, loads.SALES_FILES_LOAD_ONCE_SQL), (loads.warehouse_facts_backfill, loads.WAREHOUSE_FACTS_BACKFILL_SQL),
+        (loads.products_tables_one_commit, loads.PRODUCTS_TABLES_ONE_COMMIT_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -79,3 +80,46 @@ def test_replica_keeps_rows_whose_records_are_gone(spark, data_root, scratch):
     for name in ("old", "new", "old"):
         got = cdc.cdc_products_replica(spark, f"{scratch}/{name}", f"{scratch}/replica")
     assert {r["id"]: r for r in got.collect()} == whole
+
+
+def _split_log(spark, data_root, scratch, lsn):
+    """A table folder whose log ends at ``lsn``."""
+    log = spark.read.parquet(f"{data_root}/odd/source_log.parquet")
+    log.filter(F.col("lsn") <= lsn).write.parquet(f"{scratch}/{lsn}/source_log.parquet")
+    return f"{scratch}/{lsn}"
+
+
+def test_replicas_in_steps_equal_one_run(spark, data_root, scratch):
+    """The log grows and the moment advances between runs; one run stops before its commit and is repeated."""
+    whole = f"{data_root}/odd"
+    ends = spark.read.parquet(f"{whole}/source_log.parquet").approxQuantile("lsn", [0.3, 0.6], 0)
+    parts = [_split_log(spark, data_root, scratch, int(e)) for e in ends]
+    root = f"{scratch}/replicas"
+    for tables_dir, moment in ((parts[0], "2026-03-12T00:00:00+00:00"), (parts[0], "2026-03-12T00:00:00+00:00"), (parts[1], "2026-03-18T00:00:00+00:00")):
+        loads.products_tables_one_commit(spark, tables_dir, moment=moment, root=root)
+    # made-up rest of a run that stopped before its commit
+    spark.createDataFrame([(1,)], "id bigint").write.parquet(f"{root}/replicas/batch=3/table_name=public.products")
+    assert_same(loads.products_tables_one_commit(spark, whole, root=root), loads.PRODUCTS_TABLES_ONE_COMMIT_SQL, whole)
+    with pytest.raises(ValueError):
+        loads.products_tables_one_commit(spark, whole, moment="2026-03-01T00:00:00+00:00", root=root)
+
+
+def test_stopped_capture_publishes_each_change_once(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    whole = loads.cdc_log_capture(spark, tables, root=f"{scratch}/a").count()
+    # made-up rest of a run that published and then stopped
+    spark.read.parquet(f"{scratch}/a/topic/batch=0").write.parquet(f"{scratch}/b/topic/batch=0")
+    loads.cdc_log_capture(spark, tables, root=f"{scratch}/b")
+    loads.cdc_log_capture(spark, tables, root=f"{scratch}/b")
+    assert spark.read.parquet(f"{scratch}/b/topic").count() == whole > 0
+
+
+def test_backfill_sees_batches_loaded_since(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    facts, records = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("warehouse_facts", "event_records"))
+    for name, rows in (("first", facts.filter("batch_id % 2 = 0")), ("second", facts)):
+        rows.write.parquet(f"{scratch}/{name}/warehouse_facts.parquet")
+        records.write.parquet(f"{scratch}/{name}/event_records.parquet")
+    loads.warehouse_facts_backfill(spark, f"{scratch}/first", f"{scratch}/root")
+    added = spark.read.parquet(f"{scratch}/root/added/batch=0").count()
+    assert loads.warehouse_facts_backfill(spark, f"{scratch}/second", f"{scratch}/root").count() == facts.count() + added
