@@ -37,6 +37,11 @@ def _classified(records: DataFrame, null_payload_rejects: bool = True) -> DataFr
     return df.withColumn("reason", reject_reason(F.col("value"), F.col("_text"), F.col("_keys"), null_payload))
 
 
+def accepted_messages(records: DataFrame) -> DataFrame:
+    """``(topic, timestamp, text)`` of every record that can be decoded; ``text`` is its whole JSON object."""
+    return _classified(records).filter(F.col("reason").isNull()).select("topic", "timestamp", F.col("_text").alias("text"))
+
+
 def cdc_split_malformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, rejected)``: decoded change events, and the records set aside with a reason.
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import replica
+from sluice.plans.events import EVENTS_DECODE_SQL
 from sluice.session import new_run_folder, use_utc
 from sluice.sources.topics import scan_topic_stream
-from sluice.streaming import jobs
+from sluice.streaming import alerts, jobs
 from sluice.streaming.runner import run_available
 
 PRODUCTS_TOPIC = "shop.public.products"
@@ -87,3 +88,49 @@ def user_session_windows(spark: SparkSession, tables_dir: str, root: str | None
     run_available(jobs.user_session_stream(_stream(spark, tables_dir, "event_records"),
                                            f"{root}/sessions", f"{root}/checkpoint"))
     return jobs.read_sessions(spark, f"{root}/sessions")
+
+
+def silent_event_types(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """An alert for every time that an event type fell silent for an hour of event time."""
+    use_utc(spark)
+    root = root or new_run_folder(spark, "silent_event_types")
+    run_available(alerts.silence_alerts(_stream(spark, tables_dir, "event_records", max_files=max_files), root, f"{root}/checkpoint"))
+    return alerts.read_alerts(spark, root)
+
+
+def events_load_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """An alert for every event that the warehouse did not have an hour after it was recorded."""
+    use_utc(spark)
+    root = root or new_run_folder(spark, "events_load_alerts")
+    reader = spark.readStream.schema("event_id string, loaded_at timestamp").option("pathGlobFilter", "warehouse_facts.parquet")
+    facts = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(tables_dir)
+    run_available(alerts.load_alerts(_stream(spark, tables_dir, "event_records", max_files=max_files), facts, root, f"{root}/checkpoint"))
+    return alerts.read_alerts(spark, root)
+
+
+# DuckDB SQL stating what a run over whole tables in one micro-batch returns.
+
+SILENT_EVENT_TYPES_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT event_type, event_time FROM ({EVENTS_DECODE_SQL}) WHERE event_time IS NOT NULL
+), following AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY event_type ORDER BY event_time) AS next FROM times
+)
+SELECT event_type, event_time AS silent_since, event_time + INTERVAL 1 HOUR AS alert_at FROM following
+WHERE (next IS NULL OR next > event_time + INTERVAL 1 HOUR)
+  AND event_time + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM times) - INTERVAL 10 MINUTE
+"""
+
+EVENTS_LOAD_ALERTS_SQL = f"""
+WITH decoded AS ({EVENTS_DECODE_SQL}), facts AS (
+  SELECT event_id, timezone('UTC', loaded_at) AS loaded_at FROM warehouse_facts
+), seen AS (
+  SELECT event_id, min(broker_time) AS seen_at, min(broker_time) + INTERVAL 1 HOUR AS due_at
+  FROM decoded WHERE event_id IS NOT NULL GROUP BY event_id
+), loads AS (
+  SELECT event_id, min(loaded_at) AS loaded_at FROM facts GROUP BY event_id
+)
+SELECT event_id, seen_at, due_at FROM seen LEFT JOIN loads USING (event_id)
+WHERE (loaded_at IS NULL OR loaded_at > due_at)
+  AND due_at <= least((SELECT max(broker_time) FROM decoded), (SELECT max(loaded_at) FROM facts)) - INTERVAL 10 MINUTE
+"""
