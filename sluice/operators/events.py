@@ -179,3 +179,20 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per user, sessions of events separated by ``gap_minutes`` or more of inactivity."""
     whole = merge_sessions(event_intervals(events, gap_minutes), gap_minutes)
     return whole.withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
+
+
+def event_totals(events: DataFrame) -> DataFrame:
+    """Per ``day``, ``event_type`` and ``lane``: events, distinct users and total amount.
+
+    Rows of a group that share an ``event_id`` are one event with their largest amount; a row without an id
+    is an event of its own.
+    """
+    group = ["day", "event_type", "lane"]
+    single = events.filter("event_id is not null").groupBy(*group, "event_id").agg(F.max("amount").alias("amount")).drop("event_id")
+    single = single.unionByName(events.filter("event_id is null").select(*group, "amount"))
+    users = events.filter("user_id is not null").select(*group, "user_id").distinct()
+    # both as partial counts, so that they meet as a few rows a group
+    counts = single.groupBy(*group).agg(F.count("*").alias("events"), F.lit(0).cast("long").alias("users"), F.sum("amount").alias("total_amount"))
+    people = users.groupBy(*group).agg(F.lit(0).cast("long").alias("events"), F.count("*").alias("users"), F.lit(None).cast("decimal(20,2)").alias("total_amount"))
+    merged = counts.unionByName(people).groupBy(*group).agg(F.sum("events").alias("events"), F.sum("users").alias("users"), F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
+    return merged

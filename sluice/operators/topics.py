@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 
+#: Arrow types of a consumer group's trend.
+TREND = pa.schema([("group_id", pa.string()), ("topic", pa.string()), ("partition", pa.int32()), ("points", pa.int64()),
+                   ("last_hour", pa.timestamp("us", "UTC")), ("last_lag", pa.int64()), ("lag_per_hour", pa.float64()), ("hours_left", pa.float64())])
+
+
 def partition_stats(records: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range and gaps, null keys and values, time range."""
     return (records.groupBy("topic", "partition")
@@ -90,3 +97,41 @@ def consumer_lag_by_hour(records: DataFrame, commits: DataFrame) -> DataFrame:
     return (last_commit.join(ends, ["topic", "partition", "hour"], "left")
             .select("group_id", "topic", "partition", "hour", "end_offset", "committed_offset",
                     (F.col("end_offset") - F.col("committed_offset")).alias("lag")))
+
+
+def catch_up(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group, topic and partition: the trend of its lag, and the hours until it reaches the end.
+
+    Every hour from the group's first commit to the latest record is a point, also without commits. The
+    trend is the median of the slopes between all pairs of points, which one odd hour barely moves. Only hours
+    are paired, never records: a group's points grow with its age, and their pairs with its square.
+    """
+    hour, hours = F.expr("INTERVAL 1 HOUR"), lambda c: F.date_trunc("hour", c)
+    last_hour = records.agg(hours(F.max("timestamp"))).scalar()
+    upto = lambda *keys: Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+
+    def each_hour(known: DataFrame, keys: list[str], value: str) -> DataFrame:
+        """``known`` (one row for some hours) with a row for every hour since its first and the largest ``value`` so far."""
+        spans = known.groupBy(*keys).agg(F.min("hour").alias("start")).withColumn("end", last_hour).filter("start <= end")
+        grid = spans.select(*keys, F.explode(F.sequence("start", "end", hour)).alias("hour"))
+        return grid.join(known, [*keys, "hour"], "left").select(*keys, "hour", F.max(value).over(upto(*keys)).alias(value))
+
+    written = records.groupBy("topic", "partition", hours("timestamp").alias("hour")).agg((F.max("offset") + 1).alias("end_offset"))
+    committed = commits.groupBy("group_id", "topic", "partition", hours("committed_at").alias("hour")).agg(F.max("committed_offset").alias("committed"))
+    points = each_hour(committed, ["group_id", "topic", "partition"], "committed").join(
+        each_hour(written, ["topic", "partition"], "end_offset"), ["topic", "partition", "hour"])
+    points = points.select("group_id", "topic", "partition", "hour", (F.col("end_offset") - F.col("committed")).alias("lag"))
+
+    def trend(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("hour")
+        at = rows["hour"].cast(pa.timestamp("us")).to_numpy().astype("int64") // 3_600_000_000
+        lag = rows["lag"].to_numpy().astype("float64")
+        slopes = np.concatenate([(lag[k:] - lag[:-k]) / (at[k:] - at[:-k]) for k in range(1, len(lag))] or [np.zeros(0)])
+        slope = float(np.median(slopes)) if len(slopes) else None
+        left = 0.0 if lag[-1] <= 0 else lag[-1] / -slope if slope is not None and slope < 0 else None
+        names = ["group_id", "topic", "partition", "points", "last_hour", "last_lag", "lag_per_hour", "hours_left"]
+        row = [*(k.as_py() for k in key), len(lag), rows["hour"][-1].as_py(), int(lag[-1]), slope, left]
+        return pa.Table.from_pylist([dict(zip(names, row, strict=True))], TREND)
+
+    return points.groupBy("group_id", "topic", "partition").applyInArrow(
+        trend, "group_id string, topic string, partition int, points bigint, last_hour timestamp, last_lag bigint, lag_per_hour double, hours_left double")

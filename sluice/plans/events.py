@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.times import utc_date
-from sluice.operators import approx, events as ev, reconcile, topics
+from sluice.operators import approx, events as ev, profile, reconcile, topics
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import replace_partitions, sink_parquet
 from sluice.sources.files import read_table, spread
@@ -189,6 +189,38 @@ def warehouse_facts_dedup(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/warehouse_facts").select(*facts.columns)
 
 
+def consumer_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each consumer group will reach the end of its partitions, from the hourly trend of its lag."""
+    use_utc(spark)
+    return topics.catch_up(_all_records(spark, tables_dir), read_table(spark, tables_dir, "consumer_offsets"))
+
+
+def facts_keys_and_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys and column dependencies that the warehouse fact table really keeps."""
+    use_utc(spark)
+    return profile.keys_and_dependencies(read_table(spark, tables_dir, "warehouse_facts"))
+
+
+CURRENT_DAY = "2026-03-31"
+
+
+def event_totals_two_lanes(spark: SparkSession, tables_dir: str, current_day: str = CURRENT_DAY, root: str | None = None) -> DataFrame:
+    """Daily totals per event type: finished days from the warehouse, the current day on from the topic.
+
+    The serving table below ``root`` is replaced day by day, so a day's totals from the topic give way to those
+    from the warehouse on the first run after it ends.
+    """
+    use_utc(spark)
+    root = root or new_run_folder(spark, "event_totals_two_lanes")
+    columns = ["event_type", "event_id", "user_id", "amount"]
+    loaded = reconcile.first_loads_only(read_table(spark, tables_dir, "warehouse_facts")).filter(F.col("ds") < F.lit(current_day).cast("date"))
+    recent = _decoded(spark, tables_dir).withColumn("day", utc_date(F.col("event_time"))).filter(F.col("day") >= F.lit(current_day).cast("date"))
+    both = loaded.select(F.col("ds").alias("day"), F.lit("batch").alias("lane"), *columns).union(recent.select("day", F.lit("speed").alias("lane"), *columns))
+    replace_partitions(ev.event_totals(both), f"{root}/totals", ["day"])
+    served = spark.read.schema("event_type string, lane string, events bigint, users bigint, total_amount decimal(20,2), day date").parquet(f"{root}/totals")
+    return served.select("day", "event_type", "lane", "events", "users", "total_amount")
+
+
 # DuckDB SQL stating what the event jobs return, over the raw tables registered as views.
 
 # Half-up mean of a decimal(10,2) column to 6 places, in exact integers.
@@ -418,3 +450,20 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30
   count(*) AS events, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
 FROM numbered GROUP BY user_id, sid
 """
+
+EVENT_TOTALS_TWO_LANES_SQL = f"""
+WITH lanes AS (
+  SELECT ds AS day, 'batch' AS lane, event_type, event_id, user_id, amount FROM ({WAREHOUSE_FACTS_DEDUP_SQL}) WHERE ds < DATE '2026-03-31'
+  UNION ALL
+  SELECT CAST(event_time AS DATE), 'speed', event_type, event_id, user_id, amount FROM ({EVENTS_DECODE_SQL}) WHERE event_time >= TIMESTAMP '2026-03-31'
+), single AS (
+  SELECT day, event_type, lane, max(amount) AS amount FROM lanes WHERE event_id IS NOT NULL GROUP BY day, event_type, lane, event_id
+  UNION ALL
+  SELECT day, event_type, lane, amount FROM lanes WHERE event_id IS NULL
+), users AS (
+  SELECT day, event_type, count(DISTINCT user_id) AS users FROM lanes GROUP BY day, event_type
+), totals AS (
+  SELECT day, event_type, lane, count(*) AS events, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount FROM single GROUP BY day, event_type, lane
+)
+SELECT t.day, t.event_type, lane, events, users, total_amount FROM totals t JOIN users u ON t.day = u.day AND t.event_type IS NOT DISTINCT FROM u.event_type
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.ml import (complete_rows, holdout_flag, ml_evaluate, ml_retrain, ml_score,
                                  ml_train_forest, read_runs)
+from sluice.operators.profile import feature_drift
 from sluice.session import checkpoint_base, use_utc
 from sluice.sources.files import read_table
 
@@ -80,3 +81,9 @@ def ml_holdout_eval(spark: SparkSession, tables_dir: str, test_percent: int = 20
         m = ml_evaluate(scored.filter(F.col("_test") == flag), LABEL)
         parts.append(m.select(F.lit(name).alias("split"), "rows", "r2", "rmse"))
     return parts[0].unionByName(parts[1])
+
+
+def house_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the houses to be scored still resemble the training rows, feature by feature."""
+    old, new = (read_table(spark, tables_dir, t) for t in ("house_prices", "new_houses"))
+    return feature_drift(old, new, FEATURES)
