@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import utc_date
 from sluice.operators import approx, events as ev, profile, reconcile, topics
-from sluice.session import new_run_folder, use_utc
+from sluice.operators.layout import along_curve
+from sluice.session import new_run_folder, stage, use_utc
 from sluice.sinks.files import replace_partitions, sink_parquet
 from sluice.sources.files import read_table, spread
 
@@ -201,6 +202,16 @@ def facts_keys_and_dependencies(spark: SparkSession, tables_dir: str) -> DataFra
     return profile.keys_and_dependencies(read_table(spark, tables_dir, "warehouse_facts"))
 
 
+def events_filter_layout(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Decoded events as a lake table whose files each cover few users and a short time, with each row's file."""
+    use_utc(spark)
+    root = root or new_run_folder(spark, "events_filter_layout")
+    decoded = stage(_decoded(spark, tables_dir), "decoded-events")
+    sink_parquet(along_curve(decoded, "user_id", "event_time", ["partition", "offset"]), f"{root}/events")
+    table = spark.read.schema(decoded.schema).parquet(f"{root}/events")
+    return table.select("*", F.col("_metadata.file_name").alias("file"))
+
+
 CURRENT_DAY = "2026-03-31"
 
 

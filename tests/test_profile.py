@@ -91,3 +91,21 @@ def test_lag_trend_matches_plain_python(spark):
 def test_lag_trend_over_the_tables(spark, data_root):
     rows = events.consumer_catch_up(spark, f"{data_root}/odd").collect()
     assert rows and all(r["points"] > 1 for r in rows)
+
+
+def test_filters_on_user_or_hour_skip_most_files(spark, data_root):
+    rows = events.events_filter_layout(spark, f"{data_root}/sf0.01").collect()
+    decoded = events.events_decode(spark, f"{data_root}/sf0.01").collect()
+    assert sorted(tuple(r)[:2] for r in rows) == sorted(tuple(r)[:2] for r in decoded)
+    files = {r["file"] for r in rows}
+    assert len(files) >= 64
+    hour = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    for column, unit in (("user_id", lambda u: u), ("event_time", hour)):
+        ranges, sizes = defaultdict(list), defaultdict(int)
+        for r in rows:
+            if r[column] is not None:
+                ranges[r["file"]].append(r[column])
+                sizes[unit(r[column])] += 1
+        ends = [(unit(min(v)), max(v)) for v in ranges.values()]
+        for value, n in sizes.items():
+            assert n * 5 >= len(rows) or 2 * sum(a <= value <= b for a, b in ends) < len(files), value
