@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: A comment, a declaration or a tag. As in browsers, a quote opens a value only after ``=``.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|$)|'[^']*+(?:'|$)|[^\s>]*+))*+)(?:>|$)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+))|([^\s=/"'>]+)""")
 _SPACE = re.compile(r"\s+")
 _NAME_PART = re.compile(r"[a-z]+|\d+", re.I)
@@ -35,11 +39,14 @@ _DROPPED_NAMES = frozenset(
     "sidebar signup skyscraper social sponsor sponsored subscribe subscription toolbar topbar widget widgets".split())
 #: Those of them that mark what readers wrote, which can be longer than the article.
 _READER_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
+#: Those that mark adverts, which no wrapper around a page is named after.
+_ADVERT_NAMES = frozenset("ad ads adv advert adverts advertisement advertising adsense adslot promo promoted promotion skyscraper sponsor sponsored".split())
 #: Elements that end without a tag, each with those whose start ends it; any block ends a paragraph.
 _ENDS = {"p": frozenset(), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 #: A neighbour joins the best container with this share of its points, or as a paragraph of this length.
 _NEIGHBOUR_SHARE = 0.2
 _NEIGHBOUR_CHARS = 80
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'»”’)\]]*\s*$")
 
 
 @dataclass(eq=False, slots=True)
@@ -56,6 +63,7 @@ class _Node:
     points: float = 0.0
     holds_blocks: bool = False
     holds_article: bool = False
+    holds_paragraphs: bool = False
 
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -66,10 +74,10 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _may_wrap(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether only a form's tag or a name makes the element furniture, and no reader comments."""
+    """Whether only a form's tag or a name makes the element furniture, and it is no advert and no reader comment."""
     names = {n.lower() for n in _NAME_PART.findall(attributes.get("class", "") + " " + attributes.get("id", ""))}
     others = {k: v for k, v in attributes.items() if k not in ("class", "id")}
-    return not names & _READER_NAMES and not _is_furniture("div" if tag == "form" else tag, others)
+    return not names & (_READER_NAMES | _ADVERT_NAMES) and not _is_furniture("div" if tag == "form" else tag, others)
 
 
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
@@ -98,6 +106,17 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
     """The page's root and all elements, each after its parent. Unclosed and stray tags are mended."""
     root = _Node("#root")
     nodes, here, at = [root], root, 0
+    opened: Counter[str] = Counter()  # so that no tag without a partner searches all open elements
+
+    def end(node: _Node) -> _Node:
+        """End ``node`` and all that is open inside it."""
+        inner = here
+        while inner is not node:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        opened[node.tag] -= 1
+        return node.parent
+
     while at < len(page):
         m = _TOKEN.search(page, at)
         if text := page[at : m.start() if m else len(page)]:
@@ -109,14 +128,14 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
             continue
         tag = m[2].lower()
         if m[1]:
-            node = here
-            while node is not root and node.tag != tag:
-                node = node.parent
-            if node is not root:
-                here = node.parent
+            if opened[tag]:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = end(node)
             continue
-        while tag not in _INLINE and (ended := _ended_by(tag, here)):
-            here = ended.parent
+        while tag not in _INLINE and any(opened[t] for t in _ENDS) and (ended := _ended_by(tag, here)):
+            here = end(ended)
         node = _Node(tag, here)
         if tag != "br":
             attributes = _attributes(m[3]) if m[3].strip(" /\t\n") else {}
@@ -125,22 +144,24 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
         here.children.append(node)
         nodes.append(node)
         if tag in _RAW:
-            end = re.compile(rf"</{tag}\s*(?:>|$)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            close = re.compile(rf"</{tag}\s*(?:>|$)", re.I).search(page, at)
+            at = close.end() if close else len(page)
         elif tag not in _VOID and not m[3].endswith("/"):
             here = node
+            opened[tag] += 1
     return root, nodes
 
 
 def _keep_wrappers(nodes: list[_Node]) -> None:
-    """Keep the forms and named wrappers that hold most of the page's text, by length and commas."""
+    """Keep the forms and named wrappers whose paragraphs hold most of the page's text, by length and commas."""
     for node in reversed(nodes):
         if node.tag != "a":
             node.text_points += sum(min(len(c) / 100, 3) + c.count(",") for c in node.children if isinstance(c, str) and not c.isspace())
         if node.parent is not None and (node.may_wrap or not node.dropped):
             node.parent.text_points += node.text_points
+            node.parent.holds_paragraphs |= node.holds_paragraphs or node.tag in ("p", "article")
     for node in nodes:
-        if node.may_wrap and node.text_points > nodes[0].text_points / 2:
+        if node.may_wrap and node.holds_paragraphs and node.text_points > nodes[0].text_points / 2:
             node.dropped = False
 
 
@@ -186,6 +207,11 @@ def _score(nodes: list[_Node]) -> _Node | None:
     return max(scored, key=lambda n: n.points * (1 - n.link_density()), default=None)
 
 
+def _own_text(node: _Node) -> str:
+    """The last text directly inside ``node``."""
+    return next((c for c in reversed(node.children) if isinstance(c, str) and not c.isspace()), "")
+
+
 def _kept(best: _Node) -> list[_Node]:
     """The best container, or the article element around it, with the neighbours that belong to it."""
     up = best
@@ -198,7 +224,8 @@ def _kept(best: _Node) -> list[_Node]:
         if isinstance(node, str) or node.dropped:
             continue
         text_like = node.tag in ("p", "blockquote", "pre", "ul", "ol", "table", "figure") and node.link_density() < 0.25
-        if node is best or node.points >= bar or node.tag in _HEADINGS or text_like and node.chars >= _NEIGHBOUR_CHARS:
+        sentence = node.tag == "p" and not node.links and _SENTENCE_END.search(_own_text(node))
+        if node is best or node.points >= bar or node.tag in _HEADINGS or text_like and node.chars >= _NEIGHBOUR_CHARS or sentence:
             out.append(node)
     return out
 
@@ -241,6 +268,7 @@ def extract_text(pages: DataFrame, column: str | Column = "html") -> DataFrame:
 
     A null, empty or textless page gives an empty text. Broken markup is read as browsers do: open
     elements end where they must, cut tags are dropped. Earlier columns of the two names are replaced.
+    Repeated pages are repeated in the result, and an empty table gives no rows.
     """
     source = F.col(column) if isinstance(column, str) else column
     return pages.withColumn("text", _main_texts(F.coalesce(source.cast("string"), F.lit("")))).withColumn("n_chars", F.length("text").cast("long"))

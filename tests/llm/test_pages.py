@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from sluice.llm.html_text import extract_text, main_text
 
 LONG = "A sentence, with commas, that is long enough to count as text of an article, and then some more of it."
@@ -30,3 +32,28 @@ def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p"), (5, "<script>x"), (6, "a < b &am"), (7, "<div>" * 3000 + "<p>deep"), (8, "</p></div>x</b>")]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert got == {1: ("", 0), 2: ("", 0), 3: ("plain words", 11), 4: ("", 0), 5: ("", 0), 6: ("a < b &am", 9), 7: ("deep", 4), 8: ("x", 1)}
+
+
+def test_stray_quotes_and_short_ends_keep_the_article():
+    for tag in ('<p class="x"">', "<p title=it's>", "<p title = 'a>b' \">"):
+        assert main_text(f"{tag}{LONG}</p><p>{LONG}</p><p>{LONG}</p>") == "\n\n".join([LONG] * 3)
+    assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div><p>A short end.</p><p>Imprint</p>") == f"{LONG}\n\n{LONG}\n\nA short end."
+
+
+def test_no_advert_stays_however_long():
+    advert = f"<div class=ad-slot><p>{LONG} {LONG} {LONG}</p></div>"
+    assert main_text(f"<body><div>{advert}<p>{LONG}</p></div>") == LONG
+
+
+def test_time_grows_with_the_page_only():
+    """Made-up broken pages: stray ends, and blocks inside ever more open elements."""
+    for page in ("<div>" * 60_000 + "</p>" * 60_000, "<b>" * 60_000 + "<div>" * 60_000):
+        start = time.process_time()
+        assert main_text(page + "x") == "x"
+        assert time.process_time() - start < 20
+
+
+def test_repeated_rows_other_columns_and_no_rows(spark):
+    pages = spark.createDataFrame([(1, f"<p>{LONG}", "old", 7)] * 2, "page_id long, html string, text string, n_chars int")
+    assert [tuple(r) for r in extract_text(pages).select("text", "n_chars").collect()] == [(LONG, len(LONG))] * 2
+    assert extract_text(pages.limit(0)).count() == 0
