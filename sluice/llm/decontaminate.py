@@ -1,9 +1,10 @@
 """Test items found in training documents, also when they were edited or paraphrased.
 
-Word n-grams of the items are looked up in every document. Passages around them are aligned with
-the items by the Smith-Waterman algorithm, which allows for changed, added and left-out words. How
-often an n-gram occurs doesn't matter, since copies of an item make its own n-grams frequent. Common
-phrases cost little: a passage that lacks too many of an item's words isn't aligned with it.
+Word n-grams of the items, each with one word left open, are looked up in every document. Of those that a passage
+shares with items, the rarest in each stretch of a few words are its seeds: they decide which items it is
+aligned with. So common phrases join few passages to items, and copies of an item, which make its
+n-grams frequent, don't rob each other of seeds. The Smith-Waterman algorithm then scores the
+passage, and allows for changed, added and left-out words.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import WHITE_SPACE, gram_hashes, text_chunks, word_hashes, word_spans
+from sluice.llm.text import WHITE_SPACE, mix, text_chunks, word_hashes, word_spans
 from sluice.session import stage
 
 GRAM_WORDS = 4
+#: The words of an n-gram that count. With one left open, items are found whose every third word was changed.
+GRAM_SHAPES = ((0, 1, 3), (0, 2, 3))
+#: Words of a passage from which its rarest n-gram is taken as a seed.
+SEED_WORDS = 6
 #: Least share of an item's full alignment score for a match.
 MIN_SCORE = 0.5
 #: Bits of the filter of item n-grams that every task gets: 4 MB, whatever the size of the items.
@@ -42,17 +47,28 @@ def _rows(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values(), strict=True)], names=list(columns))
 
 
-def item_grams(items: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """``(item_id, place, gram)`` for every n-gram of ``items`` (``item_id``, ``words``)."""
+def open_grams(words: np.ndarray) -> np.ndarray:
+    """The hashes of the n-grams that start at each word hash, a row for each shape."""
+    size = max(0, len(words) - GRAM_WORDS + 1)
+    out = np.zeros((len(GRAM_SHAPES), size), np.uint64)
+    for i, shape in enumerate(GRAM_SHAPES):
+        out[i] = i + 1
+        for k in shape:
+            out[i] = out[i] * np.uint64(0x9E3779B97F4A7C15) + words[k : k + size]
+    return mix(out)
+
+
+def item_grams(items: DataFrame) -> DataFrame:
+    """``(item_id, gram)`` for every n-gram of ``items`` (``item_id``, ``words``)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for item, words in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                out += [(item, i, g) for i, g in enumerate(gram_hashes(np.frombuffer(words, np.uint64), gram_words).view(np.int64).tolist())]
-            yield _rows({"item_id": pa.int64(), "place": pa.int32(), "gram": pa.int64()}, out)
+                out += [(item, g) for g in np.unique(open_grams(np.frombuffer(words, np.uint64))).view(np.int64).tolist()]
+            yield _rows({"item_id": pa.int64(), "gram": pa.int64()}, out)
 
-    return items.select("item_id", "words").mapInArrow(each, "item_id long, place int, gram long")
+    return items.select("item_id", "words").mapInArrow(each, "item_id long, gram long")
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -81,15 +97,15 @@ def gram_filter(grams: DataFrame) -> np.ndarray:
 
 
 def _in_filter(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    ok = np.ones(len(grams), bool)
+    ok = np.ones(grams.shape, bool)
     for by in (0, 32):
         at = (grams >> np.uint64(by)) & np.uint64(FILTER_BITS - 1)
         ok &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
     return ok
 
 
-def passages(docs: DataFrame, bits: np.ndarray, margin: int, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """``(doc_id, start, words, grams)``: stretches of ``docs`` around n-grams in the filter.
+def passages(docs: DataFrame, bits: np.ndarray, margin: int) -> DataFrame:
+    """``(doc_id, start, words, grams)``: stretches of ``docs`` around n-grams in the filter, and these with their places.
 
     A stretch reaches ``margin`` words beyond its n-grams on both sides; near ones are one stretch.
     """
@@ -99,8 +115,10 @@ def passages(docs: DataFrame, bits: np.ndarray, margin: int, gram_words: int = G
         for batch in batches:
             for first, data, offsets in text_chunks(pc.utf8_lower(batch.column(1))):
                 hashes, rows = _words(data, offsets)
-                grams = gram_hashes(hashes, gram_words)
-                hits = np.flatnonzero(_in_filter(shared.value, grams) & (rows[: len(grams)] == rows[gram_words - 1 :])) if len(grams) else []
+                grams = open_grams(hashes)
+                size = grams.shape[1]
+                found = _in_filter(shared.value, grams) & (rows[:size] == rows[len(rows) - size :])
+                hits = np.flatnonzero(found.any(0))
                 if not len(hits):
                     continue
                 edges = np.searchsorted(rows, np.arange(len(offsets)))
@@ -108,12 +126,13 @@ def passages(docs: DataFrame, bits: np.ndarray, margin: int, gram_words: int = G
                 out = []
                 for group in np.split(hits, cuts):
                     row = int(rows[group[0]])
-                    a, b = max(edges[row], group[0] - margin), min(edges[row + 1], group[-1] + gram_words + margin)
-                    out.append((batch.column(0)[first + row].as_py(), int(a - edges[row]), hashes[a:b].tobytes(), np.unique(grams[group]).view(np.int64).tolist()))
-                yield _rows({"doc_id": pa.int64(), "start": pa.int64(), "words": pa.binary(), "grams": pa.list_(pa.int64())}, out)
+                    a, b = max(edges[row], group[0] - margin), min(edges[row + 1], group[-1] + GRAM_WORDS + margin)
+                    out.append((batch.column(0)[first + row].as_py(), int(a - edges[row]), hashes[a:b].tobytes(), [
+                        {"at": int(g - a), "gram": int(h)} for g in group for h in grams[found[:, g], g].view(np.int64)]))
+                yield _rows({"doc_id": pa.int64(), "start": pa.int64(), "words": pa.binary(), "grams": pa.list_(pa.struct([("at", pa.int32()), ("gram", pa.int64())]))}, out)
 
     known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return known.mapInArrow(each, "doc_id long, start long, words binary, grams array<long>")
+    return known.mapInArrow(each, "doc_id long, start long, words binary, grams array<struct<at: int, gram: long>>")
 
 
 def align(words: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -141,8 +160,12 @@ def contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
     grams = stage(item_grams(words), "benchmark")
     longest = words.agg(F.max("n")).first()[0] or 0
     found = stage(passages(docs, gram_filter(grams), longest), "passages")
-    hits = found.select("doc_id", "start", F.explode("grams").alias("g")).join(grams.select("item_id", "gram").distinct(), F.col("g") == F.col("gram"))
-    pairs = hits.select("doc_id", "start", "item_id").distinct()
+    known = stage(grams.select("gram").distinct(), "benchmark")
+    hits = stage(found.select("doc_id", "start", F.inline("grams")).join(known, "gram"), "passages")
+    times = hits.groupBy("gram").agg(F.count("*").alias("times"))
+    stretch = F.expr(f"at div {SEED_WORDS}").alias("stretch")
+    seeds = hits.join(times, "gram").groupBy("doc_id", "start", stretch).agg(F.min_by("gram", F.struct("times", "gram")).alias("gram"))
+    pairs = seeds.join(grams, "gram").select("doc_id", "start", "item_id").distinct()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,5 +188,5 @@ def contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
 
 def without_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without those in which an item is found; rows without a ``doc_id`` stay."""
-    hits = stage(contamination(docs, items, min_score).select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
-    return docs.join(hits, F.col("doc_id") == F.col("_hit"), "left_anti")
+    hits = stage(contamination(docs, items, min_score).select(F.col("doc_id").alias("hit")).distinct(), "contaminated")
+    return docs.join(hits, docs["doc_id"] == hits["hit"], "left_anti")

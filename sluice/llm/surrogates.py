@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import free_names
 from sluice.session import stage
 
 #: Common given names by gender, in English, German, French and Spanish.
@@ -279,8 +280,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     found = stage(own.mapInArrow(mentions, "id long, kind string, value string, shown string"), "mentions")
     again = redraws(found, key).select(F.col("kind").alias("k"), F.col("value").alias("v"), "draw")
     # few rows, so that Spark sends them to the documents; if they are many it sorts both sides
-    by_doc = stage(found.join(again, (F.col("kind") == F.col("k")) & (F.col("value") == F.col("v"))).groupBy(F.col("id").alias("_id"))
-                   .agg(F.collect_set(F.struct("kind", "value", "draw")).alias("_draws")), "redraws")
+    by_doc = stage(found.join(again, (F.col("kind") == F.col("k")) & (F.col("value") == F.col("v"))).groupBy(F.col("id").alias("of"))
+                   .agg(F.collect_set(F.struct("kind", "value", "draw")).alias("drawn")), "redraws")
 
     @F.pandas_udf("struct<text string, n int>")
     def replaced(text, draws):
@@ -289,6 +290,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
         rows = [(None, 0) if t is None else replace_entities(t, key, {} if d is None else {(x["kind"], x["value"]): x["draw"] for x in d}) for t, d in zip(text, draws, strict=True)]
         return pd.DataFrame(rows, columns=["text", "n"])
 
-    joined = docs.join(by_doc, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left").withColumn("_new", replaced(F.col("text").cast("string"), "_draws"))
-    keep = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"]
-    return joined.select(*keep, F.col("_new.n").alias("n_replaced"))
+    own_id, draws, new = free_names(docs, "id", "draws", "new")
+    by_doc = by_doc.select(F.col("of").alias(own_id), F.col("drawn").alias(draws))
+    joined = docs.join(by_doc, F.col("doc_id").cast("long").eqNullSafe(F.col(own_id)), "left").withColumn(new, replaced(F.col("text").cast("string"), draws))
+    keep = [F.col(f"{new}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]
+    return joined.select(*keep, F.col(f"{new}.n").alias("n_replaced"))
