@@ -23,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; rows without an id stay."""
     groups = simhash.near_duplicates(docs)
-    copies = stage(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct(), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = stage(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
