@@ -39,9 +39,11 @@ def keys_and_dependencies(table: DataFrame) -> DataFrame:
             if size[columns] is None:
                 open_sets.append(columns)
         if open_sets:
-            # a struct is never null, so rows with nulls count too
-            counts = rows.agg(*[F.count_distinct(F.struct(*sorted(s))).alias(f"s{i}") for i, s in enumerate(open_sets)]).first()
-            size |= dict(zip(open_sets, counts, strict=True))
+            # two 64-bit hashes stand for the values of each set; a null hashes like no value
+            hashed = [F.struct(F.lit(i).alias("at"), *[
+                F.xxhash64(F.lit(seed), *[F.xxhash64(F.lit(seed), c) for c in sorted(s)]).alias(f"h{seed}") for seed in (1, 2)]) for i, s in enumerate(open_sets)]
+            counts = rows.select(F.inline(F.array(*hashed))).distinct().groupBy("at").count().collect()
+            size |= {open_sets[r["at"]]: r["count"] for r in counts}
         for columns in sets:
             for b in names:
                 rest = columns - {b}
