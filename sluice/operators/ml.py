@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import stage
+
 
 def ml_assemble(cols: Sequence[str], output: str = "features") -> VectorAssembler:
     """Pack numeric columns into one vector column; rows with nulls get NaN and are masked at scoring."""
@@ -56,13 +59,46 @@ def ml_evaluate(predictions: DataFrame, label: str, prediction: str = "predictio
                       (F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
 
 
-def holdout_flag(key: str, test_percent: int = 20):
-    """True for test rows: the first 8 hex digits of md5(key text), as an integer, mod 100 below ``test_percent``.
+def key_bucket(key: str, buckets: int) -> Column:
+    """The first 8 hex digits of md5(key text), as an integer, modulo ``buckets``.
+
+    It depends only on the key, so it is stable across runs and engines.
+    """
+    return F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint") % buckets
+
+
+def holdout_flag(key: str, test_percent: int = 20) -> Column:
+    """True for test rows: those whose :func:`key_bucket` of 100 is below ``test_percent``."""
+    return key_bucket(key, 100) < test_percent
+
+
+def cross_validate_forests(df: DataFrame, cols: Sequence[str], label: str, key: str, settings: Sequence[tuple[int, int]],
+                           folds: int = 5, seed: int = 42, parallel: int = 4) -> list[tuple[int, int, int, float]]:
+    """``(trees, depth, rows, rmse)`` of each setting ``(trees, depth)``, measured on rows that its models never saw.
 
-    The split depends only on the key, so it is stable across runs and engines.
+    A row's fold is its :func:`key_bucket`; a null key makes a fold of its own. The forest that
+    predicts a fold is fitted on all other folds, and the error is the root mean square over all
+    predicted rows. ``parallel`` forests are fitted at a time, so that small steps of one fill the
+    cluster while another waits. Every forest scans the rows again, so they are written once with
+    the columns it needs.
     """
-    bucket = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint") % 100
-    return bucket < test_percent
+    rows = stage(df.select(*cols, label, F.coalesce(key_bucket(key, folds), F.lit(folds)).alias("_fold")), "folds")
+    filled = [r["_fold"] for r in rows.select("_fold").distinct().collect()]
+
+    def squared_error(task: tuple[int, int, int]) -> tuple[int, float]:
+        trees, depth, fold = task
+        model = ml_train_forest(rows.filter(F.col("_fold") != fold), cols, label, trees, depth, seed)
+        miss = F.col(label).cast("double") - F.col("prediction")
+        return tuple(ml_score(model, rows.filter(F.col("_fold") == fold), cols).agg(F.count(miss), F.sum(miss * miss)).first())
+
+    tasks = [(trees, depth, fold) for trees, depth in settings for fold in filled]
+    with ThreadPoolExecutor(parallel) as pool:
+        errors = dict(zip(tasks, pool.map(squared_error, tasks), strict=True))
+    out = []
+    for trees, depth in settings:
+        counts, sums = zip(*(errors[trees, depth, fold] for fold in filled), strict=True)
+        out.append((trees, depth, sum(counts), (sum(sums) / sum(counts)) ** 0.5))
+    return out
 
 
 def ml_holdout(df: DataFrame, key: str | None, test_fraction: float = 0.2, seed: int | None = None):

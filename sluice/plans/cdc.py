@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.numbers import round_half_up
-from sluice.operators import cdc, replica
+from sluice.operators import cdc, digests, replica
 from sluice.operators.tables import update_where
 from sluice.session import new_run_folder, use_utc
 from sluice.sinks.files import sink_parquet
@@ -184,6 +184,22 @@ def snapshot_churn_summary(spark: SparkSession, tables_dir: str, old: str = "202
             .groupBy("op").agg(F.count(F.lit(1)).alias("changes")))
 
 
+def snapshot_range_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between each two consecutive snapshots of the products table, and the rows compared for it.
+
+    Checksums of key ranges tell where two snapshots differ, so a quiet day costs little more than
+    one scan.
+    """
+    use_utc(spark)
+    snaps = read_table(spark, tables_dir, "product_snapshots")
+    changes, compared = digests.changes_by_digests(snaps, "snapshot_date", "id", SNAPSHOT_COLUMNS)
+    count = lambda op: F.count_if(F.col("op") == op)
+    found = changes.groupBy("old", "new").agg(count("c").alias("created"), count("u").alias("updated"), count("d").alias("deleted"))
+    both = digests.consecutive(snaps, "snapshot_date").join(found, ["old", "new"], "left").join(compared, ["old", "new"], "left")
+    return both.select(F.col("old").alias("old_date"), F.col("new").alias("new_date"),
+                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("created", "updated", "deleted", "rows_compared")])
+
+
 def reprice_products(spark: SparkSession, tables_dir: str, min_price: str = "1000.00",
                      factor: str = "0.9") -> DataFrame:
     """Latest product snapshot with matching prices multiplied by ``factor``, rounded half up to cents."""
@@ -449,3 +465,28 @@ SELECT id, name,
   timezone('UTC', updated_at) AS updated_at
 FROM product_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM product_snapshots)
 """
+
+# Every two consecutive snapshots compared as a whole; rows_compared counts the rows of both in 16-key ranges with a change.
+SNAPSHOT_RANGE_DIGESTS_SQL = """
+WITH pairs AS (SELECT * FROM (SELECT d AS old_date, lead(d) OVER (ORDER BY d) AS new_date
+                              FROM (SELECT DISTINCT snapshot_date AS d FROM product_snapshots WHERE snapshot_date IS NOT NULL))
+               WHERE new_date IS NOT NULL),
+s AS (SELECT *, id // 16 AS r FROM product_snapshots WHERE id IS NOT NULL),
+o AS (SELECT pairs.*, s.* FROM pairs JOIN s ON snapshot_date = old_date),
+n AS (SELECT pairs.*, s.* FROM pairs JOIN s ON snapshot_date = new_date),
+j AS (
+  SELECT coalesce(o.old_date, n.old_date) AS old_date, coalesce(o.r, n.r) AS r,
+    CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd'
+         WHEN o.name IS DISTINCT FROM n.name OR o.price IS DISTINCT FROM n.price
+              OR o.updated_at IS DISTINCT FROM n.updated_at THEN 'u' END AS op
+  FROM o FULL OUTER JOIN n ON o.id = n.id AND o.old_date = n.old_date
+),
+c AS (SELECT old_date, count(*) FILTER (op = 'c') AS created, count(*) FILTER (op = 'u') AS updated,
+             count(*) FILTER (op = 'd') AS deleted FROM j GROUP BY old_date),
+t AS (SELECT old_date, count(*) AS rows_compared
+      FROM (SELECT old_date, r FROM o UNION ALL SELECT old_date, r FROM n)
+      SEMI JOIN (SELECT DISTINCT old_date, r FROM j WHERE op IS NOT NULL) USING (old_date, r) GROUP BY old_date)
+SELECT old_date, new_date, coalesce(created, 0) AS created, coalesce(updated, 0) AS updated,
+       coalesce(deleted, 0) AS deleted, coalesce(rows_compared, 0) AS rows_compared
+FROM pairs LEFT JOIN c USING (old_date) LEFT JOIN t USING (old_date)
+"""

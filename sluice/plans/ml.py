@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.ml import (complete_rows, holdout_flag, ml_evaluate, ml_retrain, ml_score,
-                                 ml_train_forest, read_runs)
+from sluice.operators.ml import (complete_rows, cross_validate_forests, holdout_flag, ml_evaluate, ml_retrain,
+                                 ml_score, ml_train_forest, read_runs)
 from sluice.operators.profile import feature_drift
 from sluice.session import checkpoint_base, use_utc
 from sluice.sources.files import read_table
@@ -19,6 +19,8 @@ from sluice.sources.files import read_table
 FEATURES = ["square_feet", "bedrooms", "bathrooms", "age_years"]
 LABEL = "price"
 EXPERIMENT = "house-price-prediction"
+#: Trees and greatest depth of the forests that are compared, the cheapest first.
+FOREST_SETTINGS = [(trees, depth) for trees in (10, 50) for depth in (3, 5, 8)]
 
 
 def model_root(spark: SparkSession, tables_dir: str) -> str:
@@ -70,6 +72,30 @@ def house_price_scoring(spark: SparkSession, tables_dir: str, root: str | None =
     return scored.select("id", "prediction")
 
 
+def house_price_model_choice(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Compare forest settings by cross-validation, record a run for each and save the best one's model.
+
+    The setting with the smallest error on unseen rows is refitted on all rows; with equal errors the
+    cheaper one wins. Models and runs lie in a folder of their own, so daily scoring keeps its model
+    until someone passes that folder to :func:`house_price_scoring`. Only the run with a saved model
+    has a ``run_id``.
+    """
+    use_utc(spark)
+    root = root or f"{model_root(spark, tables_dir)}/choice"
+    rows = _training_rows(spark, tables_dir)
+    measured = cross_validate_forests(rows, FEATURES, LABEL, "id", FOREST_SETTINGS)
+    trees, depth = min(measured, key=lambda m: m[3])[:2]
+    run_id = uuid.uuid4().hex
+    ml_train_forest(rows, FEATURES, LABEL, trees, depth).write().save(f"{root}/models/{run_id}")
+    runs = spark.createDataFrame(measured, "num_trees int, max_depth int, rows bigint, rmse double")
+    chosen = (F.col("num_trees") == trees) & (F.col("max_depth") == depth)
+    runs = runs.withColumn("chosen", chosen)
+    (runs.select(F.lit(EXPERIMENT).alias("experiment"), F.when(F.col("chosen"), F.lit(run_id)).alias("run_id"), "num_trees", "max_depth",
+                 F.col("rows").alias("train_rows"), "rmse", F.current_timestamp().alias("run_at"))
+     .coalesce(1).write.mode("append").parquet(f"{root}/runs"))
+    return runs
+
+
 def ml_holdout_eval(spark: SparkSession, tables_dir: str, test_percent: int = 20) -> DataFrame:
     """Fit on an md5-of-id 80 percent split and report rows, R² and RMSE on both parts."""
     use_utc(spark)

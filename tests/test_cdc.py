@@ -24,6 +24,7 @@ ORACLE_CASES = [
     (cdc.customer_history, cdc.CUSTOMER_HISTORY_SQL),
     (cdc.capture_snapshot_changes, cdc.CAPTURE_SNAPSHOT_CHANGES_SQL),
     (cdc.snapshot_churn_summary, cdc.SNAPSHOT_CHURN_SUMMARY_SQL),
+    (cdc.snapshot_range_digests, cdc.SNAPSHOT_RANGE_DIGESTS_SQL),
     (cdc.reprice_products, cdc.REPRICE_PRODUCTS_SQL),
     (streams.cdc_products_stream, cdc.CDC_PRODUCTS_STREAM_SQL),
     (streams.cdc_replica_incremental, cdc.CDC_PRODUCTS_REPLICA_SQL),

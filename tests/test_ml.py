@@ -1,7 +1,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from sluice.operators.ml import complete_rows, ml_evaluate, ml_score
+from sluice.operators.ml import complete_rows, cross_validate_forests, ml_evaluate, ml_score
 from sluice.plans import ml
 
 
@@ -61,3 +61,23 @@ def test_evaluate_formula(spark):
     sse = 1 + 0 + 4
     sst = 2.0
     assert abs(r["rmse"] - (sse / 3) ** 0.5) < 1e-12 and abs(r["r2"] - (1 - sse / sst)) < 1e-12
+
+
+def test_every_row_is_predicted_once_by_a_forest_that_never_saw_it(spark):
+    # the label is noise tied to the row, so that only a forest that saw a row can predict it well
+    rows = spark.range(400).select("id", (F.xxhash64("id") % 1000 / 1000).alias("x"), (F.xxhash64("id", F.lit(1)) % 1000).cast("double").alias("y"))
+    spread = rows.agg(F.stddev_pop("y")).first()[0]
+    out = cross_validate_forests(rows, ["x"], "y", "id", [(5, 8), (5, 2)])
+    assert [o[:3] for o in out] == [(5, 8, 400), (5, 2, 400)] and all(o[3] > 0.95 * spread for o in out)
+
+
+def test_model_choice_saves_the_best_setting(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.01"
+    runs = ml.house_price_model_choice(spark, tables, root=scratch).collect()
+    rows = complete_rows(spark.read.parquet(f"{tables}/house_prices.parquet"), [*ml.FEATURES, ml.LABEL])
+    best = min(runs, key=lambda r: (r["rmse"], r["num_trees"], r["max_depth"]))
+    assert [r for r in runs if r["chosen"]] == [best] and {(r["num_trees"], r["max_depth"]) for r in runs} == set(ml.FOREST_SETTINGS)
+    assert {r["rows"] for r in runs} == {rows.count()} and best["rmse"] < rows.agg(F.stddev_pop(F.col("price").cast("double"))).first()[0]
+    assert spark.read.parquet(f"{scratch}/runs").count() == len(runs)
+    forest = PipelineModel.load(ml.latest_model_path(spark, scratch)).stages[-1]
+    assert forest.getNumTrees == best["num_trees"] and ml.house_price_scoring(spark, tables, root=scratch).count() > 0
