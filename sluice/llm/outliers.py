@@ -3,7 +3,8 @@
 Every document gets a vector of transformed text statistics. For each language and source the
 minimum covariance determinant (MCD) estimate finds the centre and covariance of the most compact
 half of the documents, which odd documents can't pull away while they are fewer than the others, and
-documents with a large Mahalanobis distance from it are rejected. All of it is DataFrame work.
+documents with a large Mahalanobis distance from it are rejected. The fewer documents a group has, the
+more its estimate leans on that of its language. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ CORE_SHARE = 0.5
 STEPS = 4
 #: What makes the covariance of the nearest half of five normal statistics that of all.
 CORE_SCALE = 1.91
-#: Groups with fewer documents share one estimate.
-MIN_GROUP = 100
+#: What all documents of a language say about one of its sources counts as much as so many of the
+#: source's own documents; the same holds for the whole table and a language. It is high enough that a
+#: document alone in its group can be rejected.
+PRIOR_DOCS = 100
 #: The transformed statistics, each with the least standard deviation that counts as spread. The
 #: floors keep a statistic that is nearly constant in a group from rejecting small departures.
 FEATURES = {"log_words": 0.5, "word_length": 0.4, "symbol_share": 0.05, "dup_line_share": 0.08, "repeat_share": 0.08}
@@ -112,7 +115,7 @@ def _shortest_half(percentiles: str) -> Column:
 
 
 def mcd_estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``c_i`` and covariance factor ``l_i_j`` of the features for each ``_group`` of ``rows``.
+    """Size ``n``, centre ``c_i`` and covariance ``v_i_j`` of the features for each ``_group`` of ``rows``.
 
     It starts from the shortest interval that holds half of each statistic's values, which lies among
     the usual documents even where a large minority is odd in the same way. Each step then takes the mean and covariance of the
@@ -124,11 +127,30 @@ def mcd_estimates(rows: DataFrame) -> DataFrame:
     params = halves.select("_group", *[(F.col(n)["low"] + F.col(n)["length"] / 2).alias(f"c_{i}") for i, n in enumerate(names)], *[
         (F.pow(F.col(n)["length"] / 1.35, 2) if i == j else F.lit(0.0)).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)])
     for _ in range(STEPS):
-        near = _with_distance(rows.join(stage(_factors(params), "mcd"), "_group"))
-        cuts = stage(near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut")), "mcd")
-        params = near.join(cuts, "_group").filter("distance <= _cut").groupBy("_group").agg(*[F.avg(n).alias(f"c_{i}") for i, n in enumerate(names)], *[
-            (CORE_SCALE * F.covar_pop(names[i], names[j])).alias(f"v_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
-    return stage(_factors(params), "mcd")
+        near = _with_distance(rows.join(stage(_factors(params.drop("n")), "mcd"), "_group"))
+        cuts = stage(near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut"), F.count("*").alias("n")), "mcd")
+        params = near.join(cuts, "_group").filter("distance <= _cut").groupBy("_group").agg(
+            F.first("n").alias("n"), *[F.avg(n).alias(f"c_{i}") for i, n in enumerate(names)],
+            *[(CORE_SCALE * F.covar_pop(names[i], names[j])).alias(f"v_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
+    return stage(params, "mcd")
+
+
+def _leaning(groups: DataFrame, estimates: DataFrame, by: str) -> DataFrame:
+    """``groups`` with their estimates so far (or none yet) as the prior of those of the groups named in column ``by``.
+
+    Centre and covariance are those of a mixture of both, so the distance between the two centres
+    counts as spread: a small source that is unusual as a whole is not rejected for it.
+    """
+    size = len(FEATURES)
+    own = estimates.select(F.col("_group").alias(by), *[F.col(c).alias(f"own_{c}") for c in estimates.columns if c != "_group"])
+    both = groups.join(own, by)
+    if "c_0" not in groups.columns:
+        return both.select(*groups.columns, *[F.col(f"own_{c}").alias(c) for c in estimates.columns if c not in ("_group", "n")])
+    share = F.col("own_n") / (F.col("own_n") + PRIOR_DOCS)
+    mixed = lambda c: share * F.col(f"own_{c}") + (1 - share) * F.col(c)
+    apart = [F.col(f"own_c_{i}") - F.col(f"c_{i}") for i in range(size)]
+    return both.select(*[c for c in groups.columns if c[:2] not in ("c_", "v_")], *[mixed(f"c_{i}").alias(f"c_{i}") for i in range(size)],
+                       *[(mixed(f"v_{i}_{j}") + share * (1 - share) * apart[i] * apart[j]).alias(f"v_{i}_{j}") for i in range(size) for j in range(i + 1)])
 
 
 def quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -136,20 +158,21 @@ def quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words in repeated 5-word windows.
     ``kept``: passed the base rules and lies within ``cutoff`` of its group's centre (``distance``,
-    squared). A null language or source is a value of its own. Groups under ``MIN_GROUP`` documents
-    share one estimate; if even that has too few, the base rules alone decide and ``distance`` is
-    null. Repeated rows are repeated in the result; an empty table gives no rows.
+    squared). A group is a language and source, of which null is a value of its own. Every group has an
+    estimate, which leans on that of its language, and this on that of the whole table, by
+    ``PRIOR_DOCS``. ``distance`` is null only where no document of the group passes the base rules.
+    Repeated rows are repeated in the result; an empty table gives no rows.
     """
-    counted = text_statistics(docs.select("doc_id", "text", F.to_json(F.struct(F.col("lang"), F.col("source"))).alias("_own")))
+    own, lang = F.to_json(F.struct(F.col("lang"), F.col("source"))), F.to_json(F.struct(F.col("lang").alias("all_of")))
+    counted = text_statistics(docs.select("doc_id", "text", own.alias("_own"), lang.alias("_lang")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stage(counted.withColumn("base_failed", failed).withColumns(_transformed()), "text-statistics")
-    passed = stats.filter("not base_failed")
-    sizes = passed.groupBy("_own").count()
-    large = stage(sizes.filter(F.col("count") >= MIN_GROUP).select(F.col("_own").alias("_group")), "groups")
-    grouped = stats.join(large, F.col("_own") == F.col("_group"), "left").withColumn("_group", F.coalesce("_group", F.lit("others")))
-    estimates = mcd_estimates(grouped.filter("not base_failed"))
-    others = sizes.filter(F.col("count") < MIN_GROUP).agg(F.sum("count")).first()[0] or 0
-    enough = estimates if others >= MIN_GROUP else estimates.filter("_group <> 'others'")
-    judged = _with_distance(grouped.join(enough, "_group", "left"))
+    passed = stats.filter("not base_failed").withColumn("_all", F.lit("all"))
+    levels = ["_all", "_lang", "_own"]
+    estimates = mcd_estimates(passed.select(F.explode(F.array(*levels)).alias("_group"), *FEATURES))
+    groups = passed.select(*levels).distinct()
+    for level in levels:
+        groups = _leaning(groups, estimates, level)
+    judged = _with_distance(stats.drop("_lang").join(stage(_factors(groups.drop("_all", "_lang")), "groups"), "_own", "left"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept"), "distance")
