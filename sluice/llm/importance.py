@@ -79,13 +79,14 @@ def kth_largest(values: DataFrame, k: int) -> float | None:
     return low
 
 
-def resample(docs: DataFrame, targets: DataFrame, share: float) -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, share: float, length_power: float = 0.0) -> DataFrame:
     """``(doc_id, log_importance, draw, kept)`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``targets`` holds the ``doc_id`` of target documents, of which ``TARGET_DOCS`` at most are learnt
-    from; the raw model counts all of ``docs``. Both count every n-gram of their whole texts. ``log_importance`` is the mean log ratio over the
-    document's n-grams times the square root of their number: with their plain sum, length would
-    outweigh both content and noise. ``draw`` adds Gumbel noise, fixed for each ``doc_id``; the
+    from; the raw model counts all of ``docs``. Both count every n-gram of their whole texts. ``log_importance`` is the log of the
+    likelihood ratio, summed over the document's n-grams, so that documents are drawn in proportion to the ratio.
+    It grows with length; a ``length_power`` above 0 divides it by that power of the number of n-grams
+    (1: their mean), which gives noise more weight in long texts. ``draw`` adds Gumbel noise, fixed for each ``doc_id``; the
     largest ``share`` of the rows are ``kept``, those that tie with the last included. Texts without words
     have importance 0; with no target at all, so has every text but for smoothing. An empty table gives no rows.
     """
@@ -100,7 +101,7 @@ def resample(docs: DataFrame, targets: DataFrame, share: float) -> DataFrame:
                 size = int(rows.max()) + 1 if len(rows) else 0
                 total[first : first + size] = np.bincount(rows, ratios.value[buckets], size)
                 n[first : first + size] = np.bincount(rows, minlength=size)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total / np.sqrt(np.maximum(n, 1)))], names=["doc_id", "log_importance"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total / np.maximum(n, 1) ** length_power)], names=["doc_id", "log_importance"])
 
     scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, log_importance double")
     chance = (F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
