@@ -50,10 +50,25 @@ MALE += ("Adam Alain Albert Alberto Alexander Alfred Álvaro Andrew André Ánge
              "Αλέξανδρος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος").split()
 TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
 
+#: Months and weekdays that are also surnames or begin a sentence: alone they are no mention of a person.
+CALENDAR = frozenset("january march april may june july august monday friday sunday januar märz mai juni juli montag freitag sonntag "
+                     "janvier mars avril juin juillet août lundi marzo abril mayo junio julio agosto lunes domingo".split())
+
+
+def _without_marks(text: str) -> str:
+    """``text`` without the accents of its Latin letters, as many people type it."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c)) if text[:1] < "\u0370" else text
+
+
 _GENDER = dict.fromkeys(FEMALE, "given_f") | dict.fromkeys(MALE, "given_m")
-_HINTS = frozenset([*_GENDER, *TITLES])
+#: The given names as they are written: also without accents, and in capitals.
+_WRITTEN = {form: kind for name, kind in _GENDER.items() for plain in (_without_marks(name), name) for form in (plain.upper(), plain)}
+_HINTS = frozenset([*_WRITTEN, *TITLES])
 _WORD = re.compile(r"[^\W\d_]+")
 _NAME = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\b\.?[  ]+)?(?P<names>[^\W\d_]+(?:['’-][^\W\d_]+)*(?:[  ]+[^\W\d_]+(?:['’-][^\W\d_]+)*){{0,2}})")
+_CAPITALISED = re.compile(r"(?<![^\W\d_])[^\W\d_a-z][^\W\d_]+(?=[  ]+([^\W\d_a-z][^\W\d_]+))")
+#: What stands before a version or section number that looks like a network address.
+_VERSION = re.compile(r"(?i:(?<![^\W\d_])(?:v|ver|version|release|build|section|abschnitt|kapitel|chapter|chapitre|capítulo)\.?[  ]?)\Z")
 _EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERS = re.compile(
@@ -63,9 +78,10 @@ _NUMBERS = re.compile(
     rf"|(?<![\w.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?![\w]|\.\d)"
     r"|\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
     r"|(?<![\w+])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?<![\w+])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?<![\w+])(?P<phone>(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|0[1-9](?:[ .-]?\d{2}){4}|(?:\(0\d{2,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{1,5}){0,3}|[6-9]\d{2}(?: \d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})(?!\w)")
+    r"|(?<![\w+])(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,4}(?:(?P=gap)\d{1,3})?|\d{4}(?P<gap2>[ -])\d{6}(?P=gap2)\d{4,5})(?![\w-])"
+    r"|(?<![\w+])(?<!\d[./-])(?<![€$£])(?<![€$£] )(?P<phone>(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|0[1-9](?:[ .-]?\d{2}){4}|(?:\(0\d{2,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{1,5}){0,3}|[6-9]\d{2}(?: \d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})"
+    r"(?!\w|[./-]\d|[  ]?(?:[€$£%]|(?:EUR|USD|GBP|CHF|[Ee]uros?|[Dd]ollars?|[Pp]ounds?|[Pp]esos?|[Ff]rancs?|[Ff]ranken)\b))")
 #: What every match of ``_NUMBERS`` holds.
 _NUMBER_HINT = re.compile(r"\d|(?i:token|secret|passw|pwd|kennwort|mot de passe|contraseña|key)|gh[pousr]_|sk-")
 
@@ -73,6 +89,17 @@ _ONSETS, _VOWELS, _ENDINGS = "b br d dr f fr g gr h k kl l m n p r s st t tr v w
 _MAX_DRAWS = 50
 
 
+def _is_private(kind: str, plain: str, text: str, start: int) -> bool:
+    """Whether a number that looks like private data is: cards and accounts have valid check digits."""
+    if kind == "card":
+        return _luhn(plain) == 0 and not (len(plain) == 13 and plain.startswith(("978", "979")))  # book numbers
+    if kind == "iban":
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    if kind == "phone":
+        return not plain.endswith("000000")  # a round amount
+    return kind != "ip" or not _VERSION.search(text, max(0, start - 12), start)
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of each entity in order; spellings of one entity share the value."""
     found = []
@@ -82,9 +109,13 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         for m in _NUMBERS.finditer(text):
             kind = m.lastgroup
             start, end = m.span("value") if m["value"] else m.span("password") if m["password"] else m.span()
-            found.append((start, end, kind, m[0].lower() if kind == "ip" else text[start:end] if kind == "secret" else re.sub(r"[^0-9A-Za-z]", "", m[0])))
+            value = m[0].lower() if kind == "ip" else text[start:end] if kind == "secret" else re.sub(r"[^0-9A-Za-z]", "", m[0])
+            if _is_private(kind, value, text, start):
+                found.append((start, end, kind, value))
+    names = _addressed(text, [value for _, _, kind, value in found if kind == "email"])
     if not _HINTS.isdisjoint(_WORD.findall(text)):
-        names = list(_names(text))
+        names += _names(text)
+    if names:
         found += names + _further_mentions(text, names)
     out, at = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
@@ -94,17 +125,31 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     return out
 
 
+def _addressed(text: str, emails: list[str]) -> list[tuple[int, int, str, str]]:
+    """Two capitalised words that a mail address in the text is made of: its owner's name."""
+    owners = {frozenset(parts) for e in emails if len(parts := re.findall(r"[^\W\d_]{2,}", e.partition("@")[0])) == 2}
+    out = []
+    for m in _CAPITALISED.finditer(text) if owners else ():
+        if frozenset(_without_marks(w).lower() for w in (m[0], m[1])) in owners:
+            given = _WRITTEN.get(m[0], "given_x")
+            out += [(*m.span(), given, m[0].casefold()), (*m.span(1), "surname", m[1].casefold())]
+    return out
+
+
 def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Given names and surnames after a title, or a common given name with a surname."""
     at = 0
     while m := _NAME.search(text, at):
         words = [w for w in re.finditer(r"[^\s]+", m["names"])]
         start, taken = m.start("names"), []
-        for w in words:
-            if not w[0][0].isupper() or w[0].isupper() and len(w[0]) > 1 or w[0] in TITLES:
+        # a name in capitals stands out from its sentence; in a text of capitals nothing tells where it ends
+        loud = len(words) > 1 and words[0][0] in _WRITTEN and words[0][0].isupper() and words[1][0].isupper() and len(words[1][0]) > 1 and not any(
+            w.isupper() for w in _WORD.findall(text[max(0, start - 15) : start])[-1:] + _WORD.findall(text[start + words[1].end() :][:15])[:1])
+        for w in words[:2] if loud else words:
+            if not w[0][0].isupper() or w[0].isupper() and len(w[0]) > 1 and not loud or w[0] in TITLES:
                 break
             taken.append(w)
-        known = _GENDER.get(taken[0][0].partition("-")[0]) if taken else None
+        known = _WRITTEN.get(taken[0][0].partition("-")[0]) if taken else None
         at = start + (taken[-1].end() if taken and (m["title"] or known) else words[0].end())
         if not taken or not m["title"] and (not known or len(taken) < 2):
             continue
@@ -118,7 +163,7 @@ def _further_mentions(text: str, names: list[tuple[int, int, str, str]]) -> list
     """Every place of the names found in a text, also where one stands alone."""
     kinds: dict[str, str] = {}
     for _, _, kind, value in names:
-        if len(value) > 1:
+        if len(value) > 1 and value not in CALENDAR:
             kinds.setdefault(value, kind)
     known = {(start, end) for start, end, _, _ in names}
     spelled = sorted({text[a:b] for a, b, _, value in names if value in kinds}, key=len, reverse=True)

@@ -182,6 +182,18 @@ def test_a_large_minority_of_junk_is_rejected(spark):
     assert not any(r["base_failed"] for r in found) and {r["doc_id"] for r in found if r["kept"]} == set(range(300))
 
 
+def test_small_groups_have_estimates_of_their_own(spark):
+    rng = random.Random(9)
+    junk = lambda: " ".join("".join(rng.choices("#*$%&|<>", k=5)) for _ in range(100))  # made-up junk
+    rows = [(i, _made_up_text(rng, words=rng.randrange(80, 200)), "en", "a") for i in range(200)]
+    rows += [(i, _made_up_text(rng, words=rng.randrange(80, 200)), "en", "b") for i in range(200, 229)] + [(229, junk(), "en", "b")]
+    # a small source of long words, unusual only for other sources
+    rows += [(i, " ".join(a + b + c for a, b, c in zip(*[_made_up_text(rng).split() for _ in range(3)])), "de", "c") for i in range(300, 325)]
+    rows += [(400, junk(), "fr", None), (401, _made_up_text(rng), None, None), (402, "too short", "xx", "y")]
+    found = {r["doc_id"]: r for r in outliers.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, r in found.items() if not r["kept"]} == {229, 400, 402} and found[402]["distance"] is None
+
+
 def test_pieces_put_together_give_the_tokens(docs, plain):
     from tokenizers import Tokenizer
 
@@ -265,6 +277,24 @@ def test_national_numbers_and_short_passwords_are_replaced():
         assert n == 1 and out.startswith(marker) and private not in out, private
 
 
+def test_numbers_and_words_that_are_not_private_stay():
+    # the card number is made up and has a wrong check digit
+    for text in ("It cost 750 000 000 euros.", "From 2019-01-01 2019-12-31.", "Version 10.2.3.4 is out.", "ISBN 978-3-16-148410-0", "ISBN 9783161484100",
+                 "Order 4111 1111 1111 1112", "We paid 612 345 678 EUR", "See GB00 WEST 1234 5698 7654 32", "THE MARIA WENT HOME"):
+        assert surrogates.replace_entities(text, b"k", {}) == (text, 0)
+    out, n = surrogates.replace_entities("Anna May sang. In May we left.", b"k", {})
+    assert n == 2 and out.endswith(" sang. In May we left.") and "Anna May" not in out
+    out, n = surrogates.replace_entities("Pay to GB82 WEST 1234 5698 7654 32 from 10.2.3.4", b"k", {})
+    assert n == 2 and "5698" not in out and "10.2.3.4" not in out
+
+
+def test_names_without_accents_in_capitals_and_beside_their_address():
+    # invented persons
+    for text in ("Then Jose Garcia came.", "signed by JOHN SMITH in person", "Priya Raman (priya.raman@mail.example) asked. Later Raman left."):
+        out, _ = surrogates.replace_entities(text, b"k", {})
+        assert not re.search("jose|garcia|john|smith|priya|raman", out, re.I), out
+
+
 def test_given_names_have_distinct_surrogates_other_than_themselves():
     for key in (b"k", b"l", b"m"):
         for kind in ("given_f", "given_m"):
