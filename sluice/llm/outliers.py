@@ -29,6 +29,8 @@ CORE_SCALE = 1.91
 #: source's own documents; the same holds for the whole table and a language. It is high enough that a
 #: document alone in its group can be rejected.
 PRIOR_DOCS = 100
+#: Parts that the documents of a group are joined with its estimate in, so that none fills one task.
+PARTS = 64
 #: The transformed statistics, each with the least standard deviation that counts as spread. The
 #: floors keep a statistic that is nearly constant in a group from rejecting small departures.
 FEATURES = {"log_words": 0.5, "word_length": 0.4, "symbol_share": 0.05, "dup_line_share": 0.08, "repeat_share": 0.08}
@@ -108,6 +110,11 @@ def _factors(params: DataFrame) -> DataFrame:
     return params.drop(*[f"v_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)])
 
 
+def _in_parts(groups: DataFrame) -> DataFrame:
+    """Each row of ``groups`` once for each part of its documents."""
+    return groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<long>")))
+
+
 def _shortest_half(percentiles: str) -> Column:
     """``length`` and ``low`` end of the shortest interval with half of the values, from percentiles 0 to 100."""
     at = lambda i: F.get(F.col(percentiles), i)
@@ -115,7 +122,7 @@ def _shortest_half(percentiles: str) -> Column:
 
 
 def mcd_estimates(rows: DataFrame) -> DataFrame:
-    """Size ``n``, centre ``c_i`` and covariance ``v_i_j`` of the features for each ``_group`` of ``rows``.
+    """Size ``n``, centre ``c_i`` and covariance ``v_i_j`` of the features for each ``_group`` of ``rows``, which come with their ``_part``.
 
     It starts from the shortest interval that holds half of each statistic's values, which lies among
     the usual documents even where a large minority is odd in the same way. Each step then takes the mean and covariance of the
@@ -127,9 +134,9 @@ def mcd_estimates(rows: DataFrame) -> DataFrame:
     params = halves.select("_group", *[(F.col(n)["low"] + F.col(n)["length"] / 2).alias(f"c_{i}") for i, n in enumerate(names)], *[
         (F.pow(F.col(n)["length"] / 1.35, 2) if i == j else F.lit(0.0)).alias(f"v_{i}_{j}") for i, n in enumerate(names) for j in range(i + 1)])
     for _ in range(STEPS):
-        near = _with_distance(rows.join(stage(_factors(params.drop("n")), "mcd"), "_group"))
+        near = _with_distance(rows.join(_in_parts(stage(_factors(params.drop("n")), "mcd")), ["_group", "_part"]))
         cuts = stage(near.groupBy("_group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("_cut"), F.count("*").alias("n")), "mcd")
-        params = near.join(cuts, "_group").filter("distance <= _cut").groupBy("_group").agg(
+        params = near.join(_in_parts(cuts), ["_group", "_part"]).filter("distance <= _cut").groupBy("_group").agg(
             F.first("n").alias("n"), *[F.avg(n).alias(f"c_{i}") for i, n in enumerate(names)],
             *[(CORE_SCALE * F.covar_pop(names[i], names[j])).alias(f"v_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
     return stage(params, "mcd")
@@ -164,15 +171,16 @@ def quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     Repeated rows are repeated in the result; an empty table gives no rows.
     """
     own, lang = F.to_json(F.struct(F.col("lang"), F.col("source"))), F.to_json(F.struct(F.col("lang").alias("all_of")))
-    counted = text_statistics(docs.select("doc_id", "text", own.alias("_own"), lang.alias("_lang")))
+    counted = text_statistics(docs.select("doc_id", "text", own.alias("_own"), lang.alias("_lang"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("_part")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stage(counted.withColumn("base_failed", failed).withColumns(_transformed()), "text-statistics")
     passed = stats.filter("not base_failed").withColumn("_all", F.lit("all"))
     levels = ["_all", "_lang", "_own"]
-    estimates = mcd_estimates(passed.select(F.explode(F.array(*levels)).alias("_group"), *FEATURES))
+    estimates = mcd_estimates(passed.select(F.explode(F.array(*levels)).alias("_group"), "_part", *FEATURES))
     groups = passed.select(*levels).distinct()
     for level in levels:
         groups = _leaning(groups, estimates, level)
-    judged = _with_distance(stats.drop("_lang").join(stage(_factors(groups.drop("_all", "_lang")), "groups"), "_own", "left"))
+    factors = _in_parts(stage(_factors(groups.drop("_all", "_lang")), "groups"))
+    judged = _with_distance(stats.drop("_lang").join(factors, ["_own", "_part"], "left"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept"), "distance")
