@@ -1,9 +1,9 @@
 """Streaming jobs over the topic tables of a folder, each run to the end of its input.
 
-The topic records are read with the streaming file source (one table file is
-one micro-batch); the same jobs take a Kafka subscription unchanged.  Sinks,
-state and checkpoints live below a fresh run folder.  Each function returns
-what the job wrote, read back.
+The topic records are read with the streaming file source (a table is one
+micro-batch, unless ``max_files`` splits it); the same jobs take a Kafka
+subscription unchanged.  Sinks, state and checkpoints live below a fresh run
+folder.  Each function returns what the job wrote, read back.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ A topic source is either a mapping of Kafka options (``kafka.bootstrap.servers``
 and friends), read with Spark's Kafka connector, or a folder of Parquet files
 holding records in the Kafka source schema (an archive, or a landed export),
 read with the file source.  Either way the records have ``TOPIC_SCHEMA``.
+``file_glob`` picks tables in the folder by name; each may be one file or a
+folder of files.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from sluice.sources.files import matching
+
 TOPIC_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -47,10 +51,7 @@ def scan_topic_batch(spark: SparkSession, source: TopicSource, topic: str | None
         if topic:
             reader = reader.option("subscribe", topic)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    df = reader.parquet(source)
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(matching(source, file_glob) if file_glob else source)
     return df.filter(F.col("topic") == topic) if topic else df
 
 
@@ -81,13 +82,11 @@ def scan_topic_stream(spark: SparkSession, source: TopicSource, topic: str | Non
             reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     if start != "earliest":
         raise ValueError("a Parquet topic folder is always read from its first file")
-    df = reader.parquet(source)
+    df = reader.parquet(matching(source, file_glob) if file_glob else source)
     if topic:
         df = df.filter(F.col("topic") == topic)
     return df.repartition(min_partitions) if min_partitions else df
