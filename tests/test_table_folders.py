@@ -35,6 +35,8 @@ def _tables(spark, folder):
 
 @pytest.mark.parametrize("job", [
     "approx_distinct_users_per_window",
+    "cdc_products_stream",
+    "cdc_replica_incremental",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
