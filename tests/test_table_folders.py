@@ -37,6 +37,7 @@ def _tables(spark, folder):
     "approx_distinct_users_per_window",
     "cdc_products_stream",
     "cdc_replica_incremental",
+    "events_archive_stream",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
