@@ -38,6 +38,7 @@ def _tables(spark, folder):
     "cdc_products_stream",
     "cdc_replica_incremental",
     "events_archive_stream",
+    "events_dedup_stream",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
