@@ -39,6 +39,7 @@ def _tables(spark, folder):
     "cdc_replica_incremental",
     "events_archive_stream",
     "events_dedup_stream",
+    "realtime_event_windows",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
