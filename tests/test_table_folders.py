@@ -41,6 +41,7 @@ def _tables(spark, folder):
     "events_dedup_stream",
     "realtime_event_windows",
     "silent_event_types",
+    "user_session_windows",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
