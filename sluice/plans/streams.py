@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.operators import replica
 from sluice.plans.events import EVENTS_DECODE_SQL
 from sluice.session import new_run_folder, use_utc
+from sluice.sources.files import matching
 from sluice.sources.topics import scan_topic_stream
 from sluice.streaming import alerts, jobs
 from sluice.streaming.runner import run_available
@@ -102,8 +103,8 @@ def events_load_alerts(spark: SparkSession, tables_dir: str, root: str | None =
     """An alert for every event that the warehouse did not have an hour after it was recorded."""
     use_utc(spark)
     root = root or new_run_folder(spark, "events_load_alerts")
-    reader = spark.readStream.schema("event_id string, loaded_at timestamp").option("pathGlobFilter", "warehouse_facts.parquet")
-    facts = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(tables_dir)
+    reader = spark.readStream.schema("event_id string, loaded_at timestamp")
+    facts = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(matching(tables_dir, "warehouse_facts.parquet"))
     run_available(alerts.load_alerts(_stream(spark, tables_dir, "event_records", max_files=max_files), facts, root, f"{root}/checkpoint"))
     return alerts.read_alerts(spark, root)
 

@@ -42,6 +42,7 @@ def _tables(spark, folder):
     "realtime_event_windows",
     "silent_event_types",
     "user_session_windows",
+    "events_load_alerts",
 ])
 def test_a_table_of_several_files_is_read_whole(spark, scratch, job):
     _tables(spark, scratch)
