@@ -2,57 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cache, reduce
+from itertools import compress
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.session import stage
+from sluice.sources.files import spread
+
+#: About so many rows are searched for keys and dependencies before the whole table is.
+PART_ROWS = 50_000
+
+
+def _agreements(rows: DataFrame, names: list[str], sets: Iterable[frozenset[str]]) -> set[frozenset[str]]:
+    """For each group of rows that agree on one of ``sets`` and differ elsewhere: all columns on which the group agrees."""
+    # two 64-bit hashes stand for the values of each set; a null hashes like no value
+    keys = [F.struct(F.lit(i).alias("at"), *[
+        F.xxhash64(F.lit(seed), *[F.xxhash64(F.lit(seed), c) for c in sorted(s)]).alias(f"h{seed}") for seed in (1, 2)]) for i, s in enumerate(sets)]
+    values = [F.xxhash64(F.lit(3), c).alias(f"v{i}") for i, c in enumerate(names)]
+    same = F.array(*[F.min(f"v{i}") == F.max(f"v{i}") for i in range(len(names))]).alias("same")
+    groups = rows.select(*values, F.inline(F.array(*keys))).groupBy("at", "h1", "h2").agg(same)
+    found = groups.filter(F.array_contains("same", False)).select("same").distinct().collect()
+    return {frozenset(compress(names, r["same"])) for r in found}
+
+
+def _least_sets(names: list[str], agreed: set[frozenset[str]], column: str | None) -> list[frozenset[str]]:
+    """The minimal column sets that may determine ``column`` (None: the whole row): no rows in ``agreed`` agree on them but not on it."""
+    found = [frozenset()]
+    for same in agreed:
+        if column not in same:
+            kept = [s for s in found if not s <= same]
+            wider = [s | {c} for s in found if s <= same for c in names if c not in same and c != column]
+            found = kept + [s for s in wider if not any(k <= s for k in kept)]
+    return found
 
 
 def keys_and_dependencies(table: DataFrame) -> DataFrame:
     """The minimal keys of ``table`` and its minimal column dependencies, as ``(rule, columns, determines)``.
 
-    Works on the distinct rows; nulls equal each other. Column sets are counted level by level, one job for
-    each size. A set is not counted if its number of distinct values follows: one that holds a key has as
-    many as there are rows, and one with a column that others in it determine has as many as without it.
-    The number of sets grows as a power of two of the columns, whatever the number of rows.
+    Repeated rows count once; nulls equal each other. Rows that agree on some columns and differ in others rule out
+    sets of columns, and the minimal sets left over are tested until none fails. This is done on a small part
+    of the rows first, which only saves work: it rules out most sets, and whatever is left is tested on all rows.
+    Sets with a column of mostly different values are tested on the rows that share their value of it with
+    other rows, since no others can break a rule. ``table`` is read several times.
     """
     names = table.columns
-    rows = stage(table.distinct(), "profile")
-    total = rows.count()
-    size: dict[frozenset[str], int] = {frozenset(): min(total, 1)}
-    keys: list[frozenset[str]] = [frozenset()] if total <= 1 else []
-    rules: list[tuple[frozenset[str], str]] = []
-
-    def counted(columns: frozenset[str]) -> int | None:
-        if any(k <= columns for k in keys):
-            return total
-        return next((size[columns - {b}] for a, b in rules if b in columns and a <= columns - {b}), None)
-
-    for width in range(1, len(names) + 1):
-        sets = [frozenset(c) for c in combinations(names, width)]
-        open_sets = []
-        for columns in sets:
-            size[columns] = counted(columns)
-            if size[columns] is None:
-                open_sets.append(columns)
-        if open_sets:
-            # two 64-bit hashes stand for the values of each set; a null hashes like no value
-            hashed = [F.struct(F.lit(i).alias("at"), *[
-                F.xxhash64(F.lit(seed), *[F.xxhash64(F.lit(seed), c) for c in sorted(s)]).alias(f"h{seed}") for seed in (1, 2)]) for i, s in enumerate(open_sets)]
-            counts = rows.select(F.inline(F.array(*hashed))).distinct().groupBy("at").count().collect()
-            size |= {open_sets[r["at"]]: r["count"] for r in counts}
-        for columns in sets:
-            for b in names:
-                rest = columns - {b}
-                if b in columns and size[rest] == size[columns] and not any(c == b and a <= rest for a, c in rules):
-                    rules.append((rest, b))
-        keys += [s for s in sets if size[s] == total and not any(k <= s for k in keys)]
-    found = [("key", k, None) for k in keys] + [("dependency", a, b) for a, b in rules]
+    total, *counts = table.select(F.count("*"), *[F.approx_count_distinct(c) for c in names]).first()
+    distinct = dict(zip(names, counts, strict=True))
+    share = max(1, total * len(names) // PART_ROWS)
+    # all rows of some values of each column, so that many rows of the part agree on something
+    picked = [F.xxhash64(c) % share == 0 for c in names if distinct[c] >= share]
+    part = stage(spread(table.filter(reduce(or_, picked, F.xxhash64(*names) % share == 0)).limit(4 * PART_ROWS)), "profile")
+
+    @cache
+    def sharing(column: str | None) -> DataFrame:
+        if column is None or 2 * distinct[column] < total:
+            return table
+        row = F.xxhash64(*names)
+        shared = table.groupBy(F.col(column).alias("shared_value")).agg((F.min(row) != F.max(row)).alias("differ")).filter("differ")
+        return stage(table.join(shared, table[column].eqNullSafe(shared["shared_value"]), "left_semi"), "profile")
+
+    agreed: set[frozenset[str]] = set()
+    for rows_with in (lambda column: part, sharing):
+        tested: set[frozenset[str]] = set()
+        while sets := {s for c in [*names, None] for s in _least_sets(names, agreed, c)} - tested:
+            by_rows = defaultdict(list)
+            for s in sets:
+                by_rows[rows_with(max(s, key=distinct.get, default=None))].append(s)
+            for rows, some in by_rows.items():
+                agreed |= _agreements(rows, names, some)
+            tested |= sets
+    found = [("dependency" if c else "key", s, c) for c in [None, *names] for s in _least_sets(names, agreed, c)]
     return table.sparkSession.createDataFrame(
-        [(rule, ",".join(n for n in names if n in s), b) for rule, s, b in found], "rule string, columns string, determines string")
+        [(rule, ",".join(n for n in names if n in s), c) for rule, s, c in found], "rule string, columns string, determines string")
 
 
 def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:

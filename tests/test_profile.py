@@ -8,6 +8,7 @@ from statistics import median
 
 import pytest
 
+from sluice.operators import profile
 from sluice.operators.profile import feature_drift, keys_and_dependencies
 from sluice.operators.topics import catch_up
 from sluice.plans import events, ml
@@ -51,6 +52,21 @@ def test_keys_and_dependencies_match_every_subset(spark):
         assert {tuple(r) for r in keys_and_dependencies(table).collect()} == _plain_rules(names, rows), n
 
 
+def test_few_column_sets_are_tested_on_the_whole_table(spark, monkeypatch):
+    """Made-up loads: each code has one day but for a single row, and few ids repeat."""
+    rng = random.Random(3)
+    names = ["id", "code", "day", "user", "kind", "amount"]
+    rows = [(i - i % 50 // 49, i // 20, i // 400, rng.randrange(900), rng.randrange(5), rng.randrange(300)) for i in range(20000)]
+    rows[12345] = (12345, 617, 3, *rows[12345][3:])
+    tested, search = [], profile._agreements
+    monkeypatch.setattr(profile, "PART_ROWS", 2000)
+    monkeypatch.setattr(profile, "_agreements", lambda table, columns, sets: tested.append(table.count() * len(sets)) or search(table, columns, sets))
+    got = keys_and_dependencies(spark.createDataFrame(rows, ", ".join(f"{c} long" for c in names)))
+    assert {tuple(r) for r in got.collect()} == _plain_rules(names, rows)
+    large = sum(n for n in tested if n >= len(rows))
+    assert large <= 12 * len(rows), tested
+
+
 def test_drift_is_the_exact_distance(spark, data_root):
     tables = f"{data_root}/odd"
     old, new = (spark.read.parquet(f"{tables}/{t}.parquet").collect() for t in ("house_prices", "new_houses"))
