@@ -1,5 +1,6 @@
 import math
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,17 @@ def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, tables), sql, tables)
 
 
+def test_session_sql_keeps_events_of_the_same_time_together(scratch):
+    # made-up events: each user has two at the same moment, every hour; so many that equal times change places in a sort
+    duckdb.execute(f"""COPY (
+        SELECT i AS "offset", 0 AS partition, 'events' AS topic, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS timestamp,
+          encode(json_object('event_id', 'e' || i, 'user_id', 'u' || (i // 2) % 40000, 'event_type', 'view', 'amount', 1.5,
+            'timestamp', strftime(TIMESTAMP '2026-03-01' + to_hours(CAST(i // 80000 AS INT)), '%Y-%m-%dT%H:%M:%SZ'))) AS value
+        FROM range(1000000) t(i)) TO '{scratch}/event_records.parquet' (FORMAT parquet)""")
+    sessions = duck_rows(f"SELECT events, count(*) FROM ({events.USER_SESSION_WINDOWS_SQL}) GROUP BY events", scratch)[1]
+    assert sessions == [(2, 500000)]
+
+
 def _exact(sql_body, tables):
     return dict(duck_rows(events.DECODED_EVENTS_CTE + sql_body, tables)[1])
 
